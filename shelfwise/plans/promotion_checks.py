@@ -81,3 +81,60 @@ def events_unknown_references(p: PromotionTables) -> DataFrame:
         .unionByName(missing("campaign_id", p.campaigns))
         .unionByName(missing("product_code", p.products))
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names);
+# tests compare each check with it.
+def _constraint_rows_sql() -> str:
+    parts = []
+    for table, rules in PROMOTION_CONSTRAINTS.items():
+        for key in rules.primary_key:
+            parts.append(
+                f"SELECT '{table}' AS table_name, 'primary_key' AS rule, '{key}' AS column_name, "
+                f"(SELECT coalesce(sum(n), 0) FROM (SELECT {key} AS k, count(*) AS n FROM {table} GROUP BY 1) "
+                f"WHERE k IS NULL OR n > 1)::BIGINT AS violations"
+            )
+        for col in rules.not_null:
+            parts.append(
+                f"SELECT '{table}', 'not_null', '{col}', "
+                f"(SELECT count(*) FROM {table} WHERE {col} IS NULL)::BIGINT"
+            )
+        for col, limit in rules.max_length.items():
+            parts.append(
+                f"SELECT '{table}', 'max_length', '{col}', "
+                f"(SELECT count(*) FROM {table} WHERE length({col}) > {limit})::BIGINT"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_PROMOTION_CONSTRAINTS_SQL = _constraint_rows_sql()
+
+EVENTS_MALFORMED_IDS_SQL = """
+SELECT event_id, count(*) AS event_rows FROM fact_events
+WHERE event_id IS NULL OR NOT regexp_full_match(event_id, '[0-9a-fA-F]{1,10}')
+GROUP BY event_id
+"""
+
+EVENTS_REPEATED_COMBINATIONS_SQL = """
+WITH r AS (SELECT *, count(*) AS n FROM fact_events GROUP BY ALL)
+SELECT store_id, campaign_id, product_code, sum(n)::BIGINT AS event_rows, count(*) AS distinct_rows
+FROM r GROUP BY 1, 2, 3 HAVING sum(n) > 1
+"""
+
+
+def _unknown_sql(col: str, dim: str) -> str:
+    key = "lower(strip_accents({}))"
+    return (
+        f"SELECT '{col}' AS reference, count(*) AS missing_rows, count(DISTINCT e.{col}) AS missing_values "
+        f"FROM fact_events e WHERE NOT EXISTS (SELECT 1 FROM {dim} d "
+        f"WHERE {key.format('d.' + col)} = {key.format('e.' + col)})"
+    )
+
+
+EVENTS_UNKNOWN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        _unknown_sql("store_id", "dim_stores"),
+        _unknown_sql("campaign_id", "dim_campaigns"),
+        _unknown_sql("product_code", "dim_products"),
+    ]
+)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import ci_ai, in_units_of, percent_change, units
+from shelfwise.functions.sql_text import ci_key_sql, ratio_sql
 from shelfwise.operators.ranking import merge_names, top_k, top_k_with_ties, with_rank
 from shelfwise.sources.tables import PromotionTables, publish_view
 
@@ -267,3 +268,140 @@ def product_price_changes(p: PromotionTables) -> DataFrame:
     return changed.join(p.products.select("product_code", "product_name"), "product_code").select(
         "product_code", "product_name", "min_price", "max_price", "price_count", "campaign_count"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the default parameters; tests compare each report with it.  Names merge
+# on lower-cased, accent-stripped text and are shown as their smallest
+# spelling.
+_B = "e.quantity_sold_before_promo::BIGINT"
+_A = "e.quantity_sold_after_promo::BIGINT"
+_P = "e.base_price::BIGINT"
+
+HIGH_VALUE_PROMOTIONS_SQL = f"""
+SELECT p.product_name, e.base_price, e.promo_type
+FROM fact_events e JOIN dim_products p ON e.product_code = p.product_code
+WHERE e.base_price > 500 AND {ci_key_sql('e.promo_type')} = 'bogof'
+ORDER BY e.base_price DESC, p.product_name
+"""
+
+CITY_STORE_COUNTS_SQL = f"""
+SELECT min(city) AS city, count(store_id) AS store_count FROM dim_stores
+GROUP BY {ci_key_sql('city')} ORDER BY store_count DESC, city
+"""
+
+CAMPAIGN_REVENUE_MILLIONS_SQL = f"""
+WITH t AS (
+  SELECT min(c.campaign_name) AS campaign_name, sum({_B} * {_P}) AS rb, sum({_A} * {_P}) AS ra
+  FROM fact_events e JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+  GROUP BY {ci_key_sql('c.campaign_name')})
+SELECT campaign_name, {ratio_sql('rb', '1000000')} AS total_revenue_before_promotion,
+       {ratio_sql('ra', '1000000')} AS total_revenue_after_promotion
+FROM t
+"""
+
+
+def _category_isu_sql(campaign: str) -> str:
+    return f"""
+WITH t AS (
+  SELECT min(p.category) AS category, min(c.campaign_name) AS campaign_name,
+         sum({_B}) AS b, sum({_A}) AS a
+  FROM fact_events e
+  JOIN dim_products p ON e.product_code = p.product_code
+  JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+  WHERE {ci_key_sql('c.campaign_name')} = {ci_key_sql(repr(campaign))}
+  GROUP BY {ci_key_sql('p.category')})
+SELECT category, campaign_name, {ratio_sql('(a - b) * 100', 'b')} AS "isu%",
+       rank() OVER (ORDER BY (a - b) / NULLIF(b, 0) DESC NULLS LAST)::INTEGER AS rank_order
+FROM t ORDER BY rank_order, category
+"""
+
+
+CATEGORY_ISU_SQL = _category_isu_sql("Festival of Lights")
+CATEGORY_ISU_SECOND_SQL = _category_isu_sql("Harvest Fest")
+
+TOP_PRODUCTS_BY_IR_SQL = f"""
+WITH t AS (
+  SELECT min(p.product_name) AS product_name, min(p.category) AS category,
+         sum({_B} * {_P}) AS rb, sum({_A} * {_P}) AS ra
+  FROM fact_events e JOIN dim_products p ON e.product_code = p.product_code
+  GROUP BY {ci_key_sql('p.product_name')}, {ci_key_sql('p.category')})
+SELECT product_name, category, {ratio_sql('(ra - rb) * 100', 'rb')} AS "ir%"
+FROM t ORDER BY 3 DESC NULLS LAST, 1, 2 LIMIT 5
+"""
+
+CAMPAIGN_UPLIFT_SQL = f"""
+SELECT min(c.campaign_name) AS campaign_name, sum({_B})::BIGINT AS total_before,
+       sum({_A})::BIGINT AS total_after, (sum({_A}) - sum({_B}))::BIGINT AS uplift
+FROM fact_events e JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+GROUP BY {ci_key_sql('c.campaign_name')}
+"""
+
+PROMO_TYPE_UPLIFT_SQL = f"""
+SELECT min(e.promo_type) AS promo_type, (sum({_A}) - sum({_B}))::BIGINT AS total_uplift
+FROM fact_events e GROUP BY {ci_key_sql('e.promo_type')}
+ORDER BY total_uplift DESC NULLS LAST, promo_type NULLS FIRST
+"""
+
+TOP_CATEGORIES_AFTER_PROMO_SQL = f"""
+SELECT min(p.category) AS category, sum({_A})::BIGINT AS total_after
+FROM fact_events e JOIN dim_products p ON e.product_code = p.product_code
+GROUP BY {ci_key_sql('p.category')} ORDER BY total_after DESC NULLS LAST, category LIMIT 5
+"""
+
+CITY_UPLIFT_SQL = f"""
+SELECT min(s.city) AS city, (sum({_A}) - sum({_B}))::BIGINT AS uplift
+FROM fact_events e JOIN dim_stores s ON e.store_id = s.store_id
+GROUP BY {ci_key_sql('s.city')} ORDER BY uplift DESC NULLS LAST, city
+"""
+
+CAMPAIGN_REVENUE_UPLIFT_SQL = f"""
+SELECT min(c.campaign_name) AS campaign_name,
+       CAST(sum({_P} * {_A}) AS DECIMAL(38,2)) AS revenue_after,
+       CAST(sum({_P} * {_B}) AS DECIMAL(38,2)) AS revenue_before,
+       CAST(sum({_P} * {_A} - {_B}) AS DECIMAL(38,2)) AS revenue_uplift
+FROM fact_events e JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+GROUP BY {ci_key_sql('c.campaign_name')}
+"""
+
+_PRODUCT_CAMPAIGN = f"""
+  SELECT min(p.product_name) AS product_name, min(c.campaign_name) AS campaign_name,
+         sum({_B})::BIGINT AS before_qty, sum({_A})::BIGINT AS after_qty, sum({_P} * {_A}) AS rev_after
+  FROM fact_events e
+  JOIN dim_products p ON e.product_code = p.product_code
+  JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+  GROUP BY {ci_key_sql('p.product_name')}, {ci_key_sql('c.campaign_name')}"""
+
+PRODUCT_CAMPAIGN_SUMMARY_SQL = f"""
+WITH t AS ({_PRODUCT_CAMPAIGN})
+SELECT product_name, campaign_name, before_qty, after_qty, after_qty - before_qty AS uplift,
+       CAST(rev_after AS DECIMAL(38,2)) AS revenue_after
+FROM t
+"""
+
+CAMPAIGN_TOP_PRODUCTS_SQL = f"""
+WITH t AS ({_PRODUCT_CAMPAIGN}),
+r AS (
+  SELECT product_name, campaign_name, before_qty AS total_qty,
+         rank() OVER (PARTITION BY {ci_key_sql('campaign_name')} ORDER BY after_qty DESC NULLS LAST)::INTEGER AS rnk
+  FROM t)
+SELECT * FROM r WHERE rnk <= 5
+"""
+
+STORE_IR_RANKING_SQL = f"""
+WITH t AS (
+  SELECT e.store_id, s.city, sum({_P} * ({_A} - {_B}))::BIGINT AS incremental_revenue
+  FROM fact_events e JOIN dim_stores s ON e.store_id = s.store_id
+  GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (ORDER BY incremental_revenue DESC NULLS LAST)::INTEGER AS rank_order FROM t)
+SELECT * FROM r WHERE rank_order <= 10
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH t AS (
+  SELECT product_code, min(base_price) AS min_price, max(base_price) AS max_price,
+         count(DISTINCT base_price) AS price_count, count(DISTINCT campaign_id) AS campaign_count
+  FROM fact_events GROUP BY product_code HAVING count(DISTINCT base_price) > 1)
+SELECT t.product_code, p.product_name, t.min_price, t.max_price, t.price_count, t.campaign_count
+FROM t JOIN dim_products p ON t.product_code = p.product_code
+"""

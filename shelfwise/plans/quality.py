@@ -214,3 +214,92 @@ def customer_name_variants(t: SalesTables) -> DataFrame:
         F.count_distinct("customer_code").alias("codes"),
     )
     return per_norm.where(F.col("spellings") > 1)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the default parameters; tests compare each check with it.
+_SALES_COLS = "date, product_code, customer_code, sold_quantity, fiscal_year"
+
+SALES_DUPLICATE_ROWS_SQL = f"""
+SELECT {_SALES_COLS}, count(*) AS cnt FROM fact_sales_monthly
+GROUP BY {_SALES_COLS} HAVING count(*) > 1
+"""
+
+CUSTOMER_NULL_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE customer_code IS NULL OR customer IS NULL) AS null_count FROM dim_customer
+"""
+
+PRODUCT_NULL_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE product_code IS NULL OR product IS NULL) AS null_count FROM dim_product
+"""
+
+SALES_NULL_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE date IS NULL OR product_code IS NULL OR customer_code IS NULL) AS null_count
+FROM fact_sales_monthly
+"""
+
+SALES_OUT_OF_RANGE_ROWS_SQL = f"""
+SELECT {_SALES_COLS} FROM fact_sales_monthly
+WHERE date NOT BETWEEN DATE '2019-09-01' AND DATE '2021-08-31'
+"""
+
+SALES_NON_POSITIVE_ROWS_SQL = f"""
+SELECT {_SALES_COLS} FROM fact_sales_monthly WHERE sold_quantity <= 0
+"""
+
+SALES_ORPHAN_PRODUCTS_SQL = """
+SELECT DISTINCT product_code FROM fact_sales_monthly
+WHERE product_code NOT IN (SELECT product_code FROM dim_product)
+"""
+
+SALES_QUALITY_SUMMARY_SQL = f"""
+SELECT 'duplicate_rows' AS check_name,
+       (SELECT coalesce(sum(cnt - 1), 0) FROM ({SALES_DUPLICATE_ROWS_SQL}))::BIGINT AS violations
+UNION ALL SELECT 'customer_nulls', ({CUSTOMER_NULL_COUNT_SQL})
+UNION ALL SELECT 'product_nulls', ({PRODUCT_NULL_COUNT_SQL})
+UNION ALL SELECT 'sales_nulls', ({SALES_NULL_COUNT_SQL})
+UNION ALL SELECT 'out_of_range', (SELECT count(*) FROM ({SALES_OUT_OF_RANGE_ROWS_SQL}))
+UNION ALL SELECT 'non_positive', (SELECT count(*) FROM ({SALES_NON_POSITIVE_ROWS_SQL}))
+UNION ALL SELECT 'orphan_products', (SELECT count(*) FROM ({SALES_ORPHAN_PRODUCTS_SQL}))
+"""
+
+SALES_FISCAL_YEAR_CHECK_SQL = f"""
+SELECT * FROM (
+  SELECT {_SALES_COLS},
+         CAST(year(date) + CASE WHEN month(date) >= 9 THEN 1 ELSE 0 END AS INTEGER) AS expected_fiscal_year
+  FROM fact_sales_monthly WHERE date IS NOT NULL)
+WHERE fiscal_year IS DISTINCT FROM expected_fiscal_year
+"""
+
+RATE_KEY_DUPLICATES_SQL = """
+SELECT 'fact_gross_price' AS table_name, product_code AS entity_code, fiscal_year AS year,
+       count(*) AS row_count, count(DISTINCT gross_price) AS distinct_values
+FROM fact_gross_price GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_manufacturing_cost', product_code, cost_year, count(*), count(DISTINCT manufacturing_cost)
+FROM fact_manufacturing_cost GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_pre_invoice_deductions', CAST(customer_code AS VARCHAR), fiscal_year, count(*),
+       count(DISTINCT pre_invoice_discount_pct)
+FROM fact_pre_invoice_deductions GROUP BY 2, 3 HAVING count(*) > 1
+"""
+
+SALES_MISSING_RATES_SQL = """
+SELECT s.fiscal_year, count(*) AS sales_rows,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fact_gross_price g WHERE g.product_code = s.product_code
+                   AND g.fiscal_year = s.fiscal_year AND g.gross_price IS NOT NULL)) AS missing_price,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fact_manufacturing_cost m WHERE m.product_code = s.product_code
+                   AND m.cost_year = s.fiscal_year AND m.manufacturing_cost IS NOT NULL)) AS missing_cost,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fact_pre_invoice_deductions d
+                   WHERE d.customer_code = s.customer_code AND d.fiscal_year = s.fiscal_year
+                   AND d.pre_invoice_discount_pct IS NOT NULL)) AS missing_discount
+FROM fact_sales_monthly s WHERE s.fiscal_year IS NOT NULL
+GROUP BY s.fiscal_year
+"""
+
+CUSTOMER_NAME_VARIANTS_SQL = r"""
+SELECT lower(regexp_replace(customer, '^\s+|\s+$', '', 'g')) AS normal_name,
+       count(DISTINCT customer) AS spellings, count(DISTINCT customer_code) AS codes
+FROM dim_customer WHERE customer IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT customer) > 1
+"""

@@ -99,3 +99,45 @@ def promotion_report_run(
 ) -> DataFrame:
     """The thirteen promotion reports, each written as a named table."""
     return run_reports(spark, p, PROMOTION_REPORTS, names, params, database, root)
+
+
+def _run_counts_sql(reports: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql.strip()})) AS rows_written"
+        for name, sql in reports.items()
+    )
+
+
+# Reference SQL (DuckDB dialect): the row count each runner writes per report.
+SALES_ADHOC_REPORT_RUN_SQL = _run_counts_sql(
+    {
+        "customer_markets": Q.CUSTOMER_MARKETS_SQL,
+        "product_count_growth": Q.PRODUCT_COUNT_GROWTH_SQL,
+        "segment_product_counts": Q.SEGMENT_PRODUCT_COUNTS_SQL,
+        "top_segment_growth": Q.TOP_SEGMENT_GROWTH_SQL,
+        "cost_extremes": Q.COST_EXTREMES_SQL,
+        "top_discount_customers": Q.TOP_DISCOUNT_CUSTOMERS_SQL,
+        "customer_monthly_gross_sales": Q.CUSTOMER_MONTHLY_GROSS_SALES_SQL,
+        "fiscal_quarter_units": Q.FISCAL_QUARTER_UNITS_SQL,
+        "channel_sales_share": Q.CHANNEL_SALES_SHARE_SQL,
+        "division_top_products": Q.DIVISION_TOP_PRODUCTS_SQL,
+    }
+)
+
+PROMOTION_REPORT_RUN_SQL = _run_counts_sql(
+    {
+        "high_value_promotions": P.HIGH_VALUE_PROMOTIONS_SQL,
+        "city_store_counts": P.CITY_STORE_COUNTS_SQL,
+        "campaign_revenue_millions": P.CAMPAIGN_REVENUE_MILLIONS_SQL,
+        "category_isu": P.CATEGORY_ISU_SQL,
+        "category_isu_second": P.CATEGORY_ISU_SECOND_SQL,
+        "top_products_by_ir": P.TOP_PRODUCTS_BY_IR_SQL,
+        "campaign_uplift": P.CAMPAIGN_UPLIFT_SQL,
+        "promo_type_uplift": P.PROMO_TYPE_UPLIFT_SQL,
+        "top_categories_after_promo": P.TOP_CATEGORIES_AFTER_PROMO_SQL,
+        "city_uplift": P.CITY_UPLIFT_SQL,
+        "campaign_revenue_uplift": P.CAMPAIGN_REVENUE_UPLIFT_SQL,
+        "product_campaign_summary": P.PRODUCT_CAMPAIGN_SUMMARY_SQL,
+        "campaign_top_products": P.CAMPAIGN_TOP_PRODUCTS_SQL,
+    }
+)

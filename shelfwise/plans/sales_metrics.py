@@ -20,6 +20,7 @@ from shelfwise.functions.columns import (
     units,
     year_month,
 )
+from shelfwise.functions.sql_text import ratio_sql
 from shelfwise.operators.pricing import join_rate_totals, sum_quantities
 from shelfwise.operators.ranking import top_k_with_ties
 from shelfwise.sources.tables import SalesTables
@@ -216,3 +217,116 @@ def approx_heavy_customers(t: SalesTables, min_share: float = 0.02) -> DataFrame
     total = t.sales.agg(F.sum(units()).alias("t")).select("t").scalar()
     heavy = per_code.where(F.col("qty") >= total * F.lit(min_share))
     return heavy.select("customer_code", F.col("qty").cast("double").alias("approx_units"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the default parameters; tests compare each report with it.  The
+# approximate reports have none: tests check them against exact figures.
+_SALES_PRICE = """fact_sales_monthly s
+JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year"""
+
+CUSTOMER_NET_INVOICE_SALES_SQL = f"""
+SELECT s.customer_code, s.fiscal_year,
+       CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS gross_sales,
+       CAST(sum(s.sold_quantity * g.gross_price * (1 - d.pre_invoice_discount_pct)) AS DECIMAL(38,8))
+         AS net_invoice_sales
+FROM {_SALES_PRICE}
+JOIN fact_pre_invoice_deductions d ON s.customer_code = d.customer_code AND s.fiscal_year = d.fiscal_year
+GROUP BY 1, 2
+"""
+
+MARKET_FISCAL_REVENUE_SQL = f"""
+SELECT c.market, s.fiscal_year, sum(s.sold_quantity)::BIGINT AS units,
+       CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+FROM {_SALES_PRICE}
+JOIN dim_customer c ON s.customer_code = c.customer_code
+GROUP BY 1, 2
+"""
+
+PRODUCT_YEARLY_MARGIN_SQL = f"""
+WITH t AS (
+  SELECT s.product_code, s.fiscal_year,
+         CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue,
+         CAST(sum(s.sold_quantity * m.manufacturing_cost) AS DECIMAL(38,4)) AS cost
+  FROM {_SALES_PRICE}
+  JOIN fact_manufacturing_cost m ON s.product_code = m.product_code AND s.fiscal_year = m.cost_year
+  GROUP BY 1, 2)
+SELECT product_code, fiscal_year, revenue, cost,
+       {ratio_sql('(revenue - cost) * 100', 'revenue')} AS margin_pct
+FROM t
+"""
+
+CHANNEL_QUARTER_REVENUE_SQL = f"""
+SELECT c.channel, s.fiscal_year,
+       'Q' || CAST((month(s.date) + 3) % 12 // 3 + 1 AS VARCHAR) AS fiscal_quarter,
+       CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+FROM {_SALES_PRICE}
+JOIN dim_customer c ON s.customer_code = c.customer_code
+WHERE s.date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_UNITS_GROWTH_SQL = f"""
+WITH t AS (
+  SELECT customer_code,
+         sum(sold_quantity) FILTER (WHERE fiscal_year = 2020) AS u0,
+         sum(sold_quantity) FILTER (WHERE fiscal_year = 2021) AS u1
+  FROM fact_sales_monthly
+  WHERE customer_code IS NOT NULL AND fiscal_year IN (2020, 2021)
+  GROUP BY customer_code
+  HAVING count(*) FILTER (WHERE fiscal_year = 2020) > 0 AND count(*) FILTER (WHERE fiscal_year = 2021) > 0)
+SELECT customer_code, u0::BIGINT AS units_2020, u1::BIGINT AS units_2021,
+       {ratio_sql('(u1 - u0) * 100', 'u0')} AS growth_pct
+FROM t
+"""
+
+DIVISION_MARKET_SHARE_SQL = f"""
+WITH r AS (
+  SELECT c.market, p.division, CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+  FROM {_SALES_PRICE}
+  JOIN dim_customer c ON s.customer_code = c.customer_code
+  JOIN dim_product p ON s.product_code = p.product_code
+  WHERE s.fiscal_year = 2021
+  GROUP BY 1, 2),
+w AS (SELECT *, sum(revenue) OVER (PARTITION BY market) AS total FROM r)
+SELECT market, division, revenue, {ratio_sql('revenue * 100', 'total')} AS share_pct FROM w
+"""
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH m AS (
+  SELECT s.fiscal_year, strftime(s.date, '%Y-%m') AS month,
+         CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+  FROM {_SALES_PRICE}
+  WHERE s.date IS NOT NULL AND s.fiscal_year IS NOT NULL
+  GROUP BY 1, 2)
+SELECT fiscal_year, month, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY fiscal_year ORDER BY month) AS DECIMAL(38,4)) AS ytd_revenue
+FROM m ORDER BY fiscal_year, month
+"""
+
+MARKET_TOP_CUSTOMERS_SQL = f"""
+WITH r AS (
+  SELECT s.customer_code, CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+  FROM {_SALES_PRICE}
+  WHERE s.fiscal_year = 2021
+  GROUP BY 1),
+n AS (
+  SELECT c.market, r.customer_code, c.customer, r.revenue,
+         rank() OVER (PARTITION BY c.market ORDER BY r.revenue DESC NULLS LAST)::INTEGER AS rank_order
+  FROM r JOIN dim_customer c ON r.customer_code = c.customer_code)
+SELECT * FROM n WHERE rank_order <= 3
+"""
+
+CUSTOMER_DISCOUNT_CHANGE_SQL = f"""
+WITH t AS (
+  SELECT customer_code,
+         {ratio_sql('sum(pre_invoice_discount_pct) FILTER (WHERE fiscal_year = 2020)',
+                    'count(pre_invoice_discount_pct) FILTER (WHERE fiscal_year = 2020)', 8)} AS d0,
+         {ratio_sql('sum(pre_invoice_discount_pct) FILTER (WHERE fiscal_year = 2021)',
+                    'count(pre_invoice_discount_pct) FILTER (WHERE fiscal_year = 2021)', 8)} AS d1
+  FROM fact_pre_invoice_deductions WHERE fiscal_year IN (2020, 2021)
+  GROUP BY customer_code)
+SELECT customer_code, CAST(d0 AS DOUBLE) AS discount_2020, CAST(d1 AS DOUBLE) AS discount_2021,
+       CAST((d1 - d0) * 100 AS DOUBLE) AS change_points
+FROM t WHERE d0 IS NOT NULL AND d1 IS NOT NULL
+"""

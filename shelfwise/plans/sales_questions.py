@@ -24,6 +24,7 @@ from shelfwise.functions.columns import (
     percent_of,
     units,
 )
+from shelfwise.functions.sql_text import ratio_sql
 from shelfwise.operators.pricing import join_rate_totals, sum_quantities
 from shelfwise.operators.ranking import share_of_total, top_k, top_k_with_ties
 from shelfwise.sources.tables import SalesTables
@@ -239,3 +240,104 @@ def division_top_products(t: SalesTables, fy: int = 2021, n: int = 3) -> DataFra
         joined, [F.desc_nulls_last("total_sold_quantity")], n, "rank_order", partition=["division"]
     )
     return ranked.select("division", "product_code", "product", "total_sold_quantity", "rank_order")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the default parameters; tests compare each report with it.
+CUSTOMER_MARKETS_SQL = """
+SELECT DISTINCT market FROM dim_customer
+WHERE customer = 'Vistamart' AND region = 'APAC'
+"""
+
+PRODUCT_COUNT_GROWTH_SQL = f"""
+WITH c AS (
+  SELECT count(DISTINCT product_code) FILTER (WHERE fiscal_year = 2020) AS n0,
+         count(DISTINCT product_code) FILTER (WHERE fiscal_year = 2021) AS n1
+  FROM fact_sales_monthly)
+SELECT n0 AS unique_products_2020, n1 AS unique_products_2021,
+       {ratio_sql('(n1 - n0) * 100', 'n0')} AS pct_change
+FROM c
+"""
+
+SEGMENT_PRODUCT_COUNTS_SQL = """
+SELECT segment, count(product) AS product_count FROM dim_product
+GROUP BY segment ORDER BY product_count DESC, segment NULLS FIRST
+"""
+
+TOP_SEGMENT_GROWTH_SQL = """
+WITH s AS (
+  SELECT p.segment,
+         count(DISTINCT f.product_code) FILTER (WHERE f.fiscal_year = 2020) AS c0,
+         count(DISTINCT f.product_code) FILTER (WHERE f.fiscal_year = 2021) AS c1
+  FROM fact_sales_monthly f JOIN dim_product p ON f.product_code = p.product_code
+  GROUP BY p.segment)
+SELECT segment, c0 AS product_count_2020, c1 AS product_count_2021, c1 - c0 AS difference
+FROM s WHERE c0 > 0 AND c1 > 0 AND segment IS NOT NULL
+ORDER BY difference DESC, segment LIMIT 1
+"""
+
+COST_EXTREMES_SQL = """
+WITH j AS (
+  SELECT c.product_code, p.product, c.manufacturing_cost
+  FROM fact_manufacturing_cost c JOIN dim_product p ON c.product_code = p.product_code)
+(SELECT * FROM j ORDER BY manufacturing_cost DESC NULLS LAST, product_code, product NULLS FIRST LIMIT 1)
+UNION
+(SELECT * FROM j ORDER BY manufacturing_cost ASC NULLS FIRST, product_code, product NULLS FIRST LIMIT 1)
+"""
+
+TOP_DISCOUNT_CUSTOMERS_SQL = """
+SELECT d.customer_code, c.customer, d.pre_invoice_discount_pct AS average_discount_percentage
+FROM fact_pre_invoice_deductions d JOIN dim_customer c ON d.customer_code = c.customer_code
+WHERE c.market = 'India'
+  AND d.pre_invoice_discount_pct > (SELECT avg(pre_invoice_discount_pct) FROM fact_pre_invoice_deductions)
+ORDER BY d.pre_invoice_discount_pct DESC, d.customer_code, c.customer NULLS FIRST
+LIMIT 5
+"""
+
+CUSTOMER_MONTHLY_GROSS_SALES_SQL = """
+SELECT strftime(s.date, '%B (%Y)') AS month, s.fiscal_year,
+       round(sum(s.sold_quantity * g.gross_price), 2) AS gross_sales_amount
+FROM fact_sales_monthly s
+JOIN dim_customer c ON s.customer_code = c.customer_code
+JOIN fact_gross_price g ON s.product_code = g.product_code
+WHERE c.customer = 'Vistamart'
+GROUP BY 1, 2
+ORDER BY s.fiscal_year NULLS FIRST, min(s.date) NULLS FIRST
+"""
+
+FISCAL_QUARTER_UNITS_SQL = f"""
+SELECT CASE
+         WHEN date BETWEEN DATE '2019-09-01' AND DATE '2019-11-01' THEN 'Q1'
+         WHEN date BETWEEN DATE '2019-12-01' AND DATE '2020-02-01' THEN 'Q2'
+         WHEN date BETWEEN DATE '2020-03-01' AND DATE '2020-05-01' THEN 'Q3'
+         WHEN date BETWEEN DATE '2020-06-01' AND DATE '2020-08-01' THEN 'Q4'
+       END AS quarters,
+       {ratio_sql('sum(sold_quantity)', '1000000')} AS total_sold_quantity_in_mln
+FROM fact_sales_monthly WHERE fiscal_year = 2020
+GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS FIRST
+"""
+
+CHANNEL_SALES_SHARE_SQL = f"""
+WITH t AS (
+  SELECT c.channel, sum(s.sold_quantity * g.gross_price) AS total
+  FROM fact_sales_monthly s
+  JOIN dim_customer c ON s.customer_code = c.customer_code
+  JOIN fact_gross_price g ON s.product_code = g.product_code
+  WHERE s.fiscal_year = 2021
+  GROUP BY c.channel)
+SELECT channel, {ratio_sql('total', '1000000')} AS gross_sales_in_mln,
+       {ratio_sql('total * 100', '(SELECT sum(total) FROM t)')} AS percentage
+FROM t ORDER BY total DESC NULLS LAST, channel NULLS FIRST
+"""
+
+DIVISION_TOP_PRODUCTS_SQL = """
+WITH u AS (
+  SELECT p.division, s.product_code, p.product, sum(s.sold_quantity)::BIGINT AS total_sold_quantity
+  FROM fact_sales_monthly s JOIN dim_product p ON s.product_code = p.product_code
+  WHERE s.fiscal_year = 2021
+  GROUP BY p.division, s.product_code, p.product),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY division ORDER BY total_sold_quantity DESC NULLS LAST)::INTEGER AS rank_order
+  FROM u)
+SELECT * FROM r WHERE rank_order <= 3
+"""

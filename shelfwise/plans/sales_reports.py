@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import exact_ratio, units, year_month
+from shelfwise.functions.sql_text import ratio_sql
 from shelfwise.operators.joins import hot_key_join
 from shelfwise.operators.pricing import join_rate_totals, sum_quantities
 from shelfwise.operators.ranking import top_k
@@ -261,3 +262,123 @@ def customer_discount_summary(
         avg.cast(T.DecimalType(38, 1)).alias("avg_discount"),
     )
     return snapshot_table(out, snapshot_name) if snapshot_name else out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the default parameters; tests compare each report with it.
+_SALES_PRICE = """fact_sales_monthly s
+JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year"""
+
+MONTHLY_UNITS_TREND_SQL = """
+SELECT strftime(date, '%Y-%m') AS month, sum(sold_quantity)::BIGINT AS total_units_sold
+FROM fact_sales_monthly GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+TOP_CUSTOMERS_BY_UNITS_SQL = """
+SELECT c.customer, sum(s.sold_quantity)::BIGINT AS total_units
+FROM fact_sales_monthly s JOIN dim_customer c ON s.customer_code = c.customer_code
+GROUP BY c.customer ORDER BY total_units DESC NULLS LAST, c.customer NULLS FIRST LIMIT 5
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT p.product, CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS estimated_revenue
+FROM {_SALES_PRICE}
+JOIN dim_product p ON s.product_code = p.product_code
+GROUP BY p.product ORDER BY estimated_revenue DESC NULLS LAST, p.product NULLS FIRST LIMIT 10
+"""
+
+DIVISION_AVG_COST_SQL = f"""
+SELECT p.division,
+       CAST({ratio_sql('sum(c.manufacturing_cost)', 'count(c.manufacturing_cost)', 8)} AS DOUBLE) AS avg_cost
+FROM fact_manufacturing_cost c JOIN dim_product p ON c.product_code = p.product_code
+GROUP BY p.division
+"""
+
+CUSTOMER_AVG_DISCOUNT_SQL = f"""
+SELECT c.customer,
+       CAST({ratio_sql('sum(d.pre_invoice_discount_pct)', 'count(d.pre_invoice_discount_pct)', 8)} AS DOUBLE)
+         AS avg_discount
+FROM fact_pre_invoice_deductions d JOIN dim_customer c ON d.customer_code = c.customer_code
+GROUP BY c.customer ORDER BY avg_discount DESC NULLS LAST, c.customer NULLS FIRST
+"""
+
+PRODUCT_PROFIT_SQL = f"""
+WITH t AS (
+  SELECT p.product,
+         CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS total_revenue,
+         CAST(sum(s.sold_quantity * m.manufacturing_cost) AS DECIMAL(38,4)) AS total_cost
+  FROM {_SALES_PRICE}
+  JOIN fact_manufacturing_cost m ON s.product_code = m.product_code AND s.fiscal_year = m.cost_year
+  JOIN dim_product p ON s.product_code = p.product_code
+  GROUP BY p.product)
+SELECT product, total_revenue, total_cost, CAST(total_revenue - total_cost AS DECIMAL(38,4)) AS profit
+FROM t ORDER BY profit DESC NULLS LAST, product NULLS FIRST
+"""
+
+GROSS_PROFIT_SQL = """
+SELECT round(sum(s.sold_quantity * g.gross_price), 2) AS total_revenue,
+       round(sum(s.sold_quantity * m.manufacturing_cost), 2) AS total_cost,
+       round(sum(s.sold_quantity * g.gross_price - s.sold_quantity * m.manufacturing_cost), 2) AS gross_profit
+FROM fact_sales_monthly s
+JOIN fact_gross_price g ON s.product_code = g.product_code
+JOIN fact_manufacturing_cost m ON s.product_code = m.product_code
+"""
+
+TOP_MARKETS_BY_UNITS_SQL = """
+SELECT c.market, sum(s.sold_quantity)::BIGINT AS total_units
+FROM fact_sales_monthly s JOIN dim_customer c ON s.customer_code = c.customer_code
+GROUP BY c.market ORDER BY total_units DESC NULLS LAST, c.market NULLS FIRST LIMIT 5
+"""
+
+DECLINING_PRODUCTS_SQL = """
+SELECT product_code,
+       sum(sold_quantity) FILTER (WHERE fiscal_year = 2020)::BIGINT AS sales_2020,
+       sum(sold_quantity) FILTER (WHERE fiscal_year = 2021)::BIGINT AS sales_2021
+FROM fact_sales_monthly WHERE fiscal_year IN (2020, 2021)
+GROUP BY product_code
+HAVING count(*) FILTER (WHERE fiscal_year = 2020) > 0
+   AND count(*) FILTER (WHERE fiscal_year = 2021) > 0
+   AND sales_2021 < sales_2020
+"""
+
+MONTHLY_PRODUCT_REVENUE_SQL = f"""
+SELECT s.date, s.product_code, p.product,
+       CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+FROM {_SALES_PRICE}
+JOIN dim_product p ON s.product_code = p.product_code
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SALES_REGION_SQL = """
+SELECT s.date, c.customer, c.market, c.region, s.product_code, s.sold_quantity
+FROM fact_sales_monthly s JOIN dim_customer c ON s.customer_code = c.customer_code
+"""
+
+TOP_PRODUCTS_BY_SALES_SQL = """
+SELECT p.product, sum(s.sold_quantity)::BIGINT AS total_units
+FROM fact_sales_monthly s JOIN dim_product p ON s.product_code = p.product_code
+GROUP BY p.product ORDER BY total_units DESC NULLS LAST, p.product NULLS FIRST LIMIT 10
+"""
+
+REGION_SALES_SUMMARY_SQL = """
+SELECT c.region, sum(s.sold_quantity)::BIGINT AS total_units
+FROM fact_sales_monthly s JOIN dim_customer c ON s.customer_code = c.customer_code
+WHERE c.region = 'APAC' GROUP BY c.region
+"""
+
+TOP_PRODUCT_CODES_BY_REVENUE_SQL = f"""
+SELECT s.product_code, p.product, CAST(sum(s.sold_quantity * g.gross_price) AS DECIMAL(38,4)) AS revenue
+FROM {_SALES_PRICE}
+JOIN dim_product p ON s.product_code = p.product_code
+GROUP BY 1, 2 ORDER BY revenue DESC NULLS LAST, s.product_code LIMIT 10
+"""
+
+CUSTOMER_DISCOUNT_SUMMARY_SQL = f"""
+SELECT s.customer_code, c.customer, sum(s.sold_quantity)::BIGINT AS total_units,
+       CAST({ratio_sql('sum(d.pre_invoice_discount_pct)', 'count(d.pre_invoice_discount_pct)', 1)} * 100
+            AS DECIMAL(38,1)) AS avg_discount
+FROM fact_sales_monthly s
+JOIN dim_customer c ON s.customer_code = c.customer_code
+JOIN fact_pre_invoice_deductions d ON s.customer_code = d.customer_code AND s.fiscal_year = d.fiscal_year
+GROUP BY 1, 2
+"""

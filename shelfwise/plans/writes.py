@@ -291,3 +291,66 @@ def rate_table_upsert(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the rows each job writes; tests compare the written tables with it.
+def _counts_sql(names: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {n}" for n in names
+    )
+
+
+LOAD_SALES_TABLES_SQL = _counts_sql(
+    [
+        "dim_customer",
+        "dim_product",
+        "fact_sales_monthly",
+        "fact_gross_price",
+        "fact_manufacturing_cost",
+        "fact_pre_invoice_deductions",
+    ]
+)
+
+LOAD_PROMOTION_TABLES_SQL = _counts_sql(["dim_campaigns", "dim_products", "dim_stores", "fact_events"])
+
+SALES_ENRICHED_WRITE_SQL = """
+SELECT s.date, s.product_code, s.customer_code, s.sold_quantity, s.fiscal_year,
+       c.customer, c.channel, c.market, p.product, p.division, p.segment,
+       g.gross_price, m.manufacturing_cost, d.pre_invoice_discount_pct,
+       CAST(s.sold_quantity * g.gross_price AS DECIMAL(27,4)) AS gross_sales_amount
+FROM fact_sales_monthly s
+LEFT JOIN dim_customer c ON s.customer_code = c.customer_code
+LEFT JOIN dim_product p ON s.product_code = p.product_code
+LEFT JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year
+LEFT JOIN fact_manufacturing_cost m ON s.product_code = m.product_code AND s.fiscal_year = m.cost_year
+LEFT JOIN fact_pre_invoice_deductions d ON s.customer_code = d.customer_code AND s.fiscal_year = d.fiscal_year
+"""
+
+EVENTS_ENRICHED_WRITE_SQL = """
+SELECT e.*, s.city, c.campaign_name, c.start_date, c.end_date, p.product_name, p.category,
+       e.base_price::BIGINT * e.quantity_sold_before_promo AS revenue_before,
+       e.base_price::BIGINT * e.quantity_sold_after_promo AS revenue_after
+FROM fact_events e
+LEFT JOIN dim_stores s ON e.store_id = s.store_id
+LEFT JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+LEFT JOIN dim_products p ON e.product_code = p.product_code
+"""
+
+EVENTS_DEDUP_WRITE_SQL = "SELECT DISTINCT * FROM fact_events"
+
+SALES_MONTHLY_GRAIN_ROLLUP_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, product_code, customer_code, fiscal_year,
+       sum(sold_quantity)::BIGINT AS sold_quantity, count(*) AS source_rows
+FROM fact_sales_monthly GROUP BY 1, 2, 3, 4
+"""
+
+SALES_CLEAN_WRITE_SQL = """
+SELECT DISTINCT date, product_code, customer_code, sold_quantity, fiscal_year
+FROM fact_sales_monthly
+WHERE date IS NOT NULL AND product_code IS NOT NULL AND customer_code IS NOT NULL
+  AND sold_quantity IS NOT NULL AND fiscal_year IS NOT NULL
+  AND date BETWEEN DATE '2019-09-01' AND DATE '2021-08-31'
+  AND sold_quantity > 0
+  AND product_code IN (SELECT product_code FROM dim_product)
+"""

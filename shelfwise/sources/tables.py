@@ -147,7 +147,8 @@ def replace_table(
     if root:
         writer = writer.option("path", f"{root.rstrip('/')}/{db}/{name}")
     writer.saveAsTable(full)
-    return spark.table(full)
+    # Partition columns are stored last; read back in the frame's own order.
+    return spark.table(full).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def default_table_root(spark: SparkSession) -> str:

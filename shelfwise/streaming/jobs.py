@@ -198,3 +198,26 @@ def run_to_end(query: StreamingQuery, spark: SparkSession, database: str, table:
     """Wait for an ``availableNow`` query to drain its input; return the table it writes."""
     query.awaitTermination()
     return spark.table(f"`{database}`.`{table}`")
+
+
+# Reference SQL (DuckDB dialect) for the final table of each stream once
+# every input row has arrived; tests compare the drained tables with it.
+INCREMENTAL_SALES_LOAD_SQL = """
+SELECT date, product_code, customer_code, sold_quantity, fiscal_year FROM fact_sales_monthly
+"""
+
+STREAMING_MONTHLY_UNITS_SQL = """
+SELECT strftime(date, '%Y-%m') AS month, sum(sold_quantity)::BIGINT AS total_units_sold
+FROM fact_sales_monthly GROUP BY 1
+"""
+
+STREAMING_CAMPAIGN_UPLIFT_SQL = """
+SELECT campaign_id, sum(quantity_sold_before_promo)::BIGINT AS total_before,
+       sum(quantity_sold_after_promo)::BIGINT AS total_after,
+       (sum(quantity_sold_after_promo) - sum(quantity_sold_before_promo))::BIGINT AS uplift
+FROM fact_events GROUP BY campaign_id
+"""
+
+STREAMING_SALES_DEDUP_SQL = """
+SELECT DISTINCT date, product_code, customer_code, sold_quantity, fiscal_year FROM fact_sales_monthly
+"""
