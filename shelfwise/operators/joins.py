@@ -4,6 +4,8 @@
 * ``hot_key_join``    - an equi-join that splits out keys holding a large
                         share of the rows and broadcasts only their
                         (bounded) matches
+* ``broadcast_if_small`` - a broadcast hint given only after the side's row
+                        count has been measured under a bound
 """
 
 from __future__ import annotations
@@ -47,6 +49,23 @@ def hot_keys(fact: DataFrame, keys: Sequence[str], min_share: float) -> DataFram
     return counted.where(F.col("_rows") >= total * F.lit(min_share)).select(*keys)
 
 
+# Largest side, in rows, that the jobs broadcast after measuring it.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one job over ``df``; call it on sides that are already
+    cut down (for example to a handful of keys).  Beyond the bound no hint
+    is given and the join stays a shuffle join, where adaptive execution
+    still splits skewed partitions and broadcasts by measured size.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def hot_key_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -60,9 +79,10 @@ def hot_key_join(
     fact rows join a broadcast of just the matching dimension rows, so the
     hot rows are never shuffled to one task.  The other rows take the
     ordinary shuffle (or size-checked broadcast) join.  The union is the
-    same bag of rows as the plain join.  ``dim`` must have few rows per key
-    (a dimension or a keyed rate table), which bounds the broadcast at
-    ``1 / min_share`` keys times that multiplicity.
+    same bag of rows as the plain join.  There are at most ``1 / min_share``
+    hot keys; their dimension rows are counted before they are broadcast
+    (``broadcast_if_small``), so a dimension with many rows per key falls
+    back to a shuffle join instead of an unbounded broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
@@ -70,6 +90,6 @@ def hot_key_join(
     fact_hot = fact.join(hot, on=list(keys), how="left_semi")
     fact_cold = fact.join(hot, on=list(keys), how="left_anti")
     dim_hot = dim.join(hot, on=list(keys), how="left_semi")
-    joined_hot = fact_hot.join(F.broadcast(dim_hot), on=list(keys), how=how)
+    joined_hot = fact_hot.join(broadcast_if_small(dim_hot), on=list(keys), how=how)
     joined_cold = fact_cold.join(dim, on=list(keys), how=how)
     return joined_hot.unionByName(joined_cold)

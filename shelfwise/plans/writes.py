@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import any_null, month_start, units
-from shelfwise.operators.joins import hot_keys
+from shelfwise.operators.joins import broadcast_if_small, hot_keys
 from shelfwise.plans.promotion_checks import EVENT_COLUMNS, check_promotion_constraints
 from shelfwise.plans.quality import SALES_COLUMNS, SPAN_END, SPAN_START
 from shelfwise.sources.tables import (
@@ -81,8 +81,8 @@ def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
     Left joins keep every sale; a rate key with k rows repeats the sale k
     times.  Accounts holding at least ``hot_share`` of the rows are split
     off first: their rows meet a broadcast of just their customer and
-    discount rows, so one huge account never lands in a single task of a
-    customer-keyed shuffle.
+    discount rows (counted first, see ``broadcast_if_small``), so one huge
+    account never lands in a single task of a customer-keyed shuffle.
     """
     cust = t.customer.select("customer_code", "customer", "channel", "market")
     prod = t.product.select("product_code", "product", "division", "segment")
@@ -103,8 +103,8 @@ def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
 
     hot_rows = attach(
         t.sales.join(hot, "customer_code", "left_semi"),
-        F.broadcast(cust.join(hot, "customer_code", "left_semi")),
-        F.broadcast(disc.join(hot, "customer_code", "left_semi")),
+        broadcast_if_small(cust.join(hot, "customer_code", "left_semi")),
+        broadcast_if_small(disc.join(hot, "customer_code", "left_semi")),
     )
     cold_rows = attach(t.sales.join(hot, "customer_code", "left_anti"), cust, disc)
     joined = hot_rows.unionByName(cold_rows)
