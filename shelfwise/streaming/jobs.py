@@ -195,9 +195,21 @@ def start_sales_dedup(
 
 
 def run_to_end(query: StreamingQuery, spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Wait for an ``availableNow`` query to drain its input; return the table it writes."""
+    """Wait for an ``availableNow`` query to drain its input; return the table it writes.
+
+    The table is read from its folder rather than through the catalog: a
+    streaming file sink records its committed files in ``_spark_metadata``,
+    and a read by path lists exactly those, so files left by a batch that
+    failed part-way are never counted.  (A catalog read of a partitioned
+    table would also see only the partitions registered at creation.)
+    """
     query.awaitTermination()
-    return spark.table(f"`{database}`.`{table}`")
+    full = f"`{database}`.`{table}`"
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+    location = next((r.data_type for r in details if r.col_name == "Location"), None)
+    if location is None:
+        return spark.table(full)
+    return spark.read.parquet(location)
 
 
 # Reference SQL (DuckDB dialect) for the final table of each stream once

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ def _rows(spark, rows):
 
 
 def _drop(spark, df, folder, name):
-    df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Land ``df`` as one Parquet file ``name.parquet`` directly in ``folder``.
+
+    Spark writes a folder of part files; the single part file is copied into
+    the watched folder, the way an upstream system drops a finished file.
+    """
+    stage = os.path.join(os.path.dirname(folder), "stage", name)
+    df.coalesce(1).write.parquet(stage)
+    (part,) = [f for f in os.listdir(stage) if f.endswith(".parquet")]
+    os.makedirs(folder, exist_ok=True)
+    shutil.copyfile(os.path.join(stage, part), os.path.join(folder, f"{name}.parquet"))
 
 
 def _bag(df):
