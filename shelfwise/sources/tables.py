@@ -13,7 +13,7 @@ projection on top of the scan, which Catalyst keeps after pruning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +34,20 @@ def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def load_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the Parquet data at ``path`` and cast it to ``schema``.
+def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool = False) -> DataFrame:
+    """Read the Parquet data at ``path`` under the declared ``schema``.
 
-    Columns are matched by name and cast to the declared types; a declared
-    column missing from the files reads as NULL.  Nothing is dropped,
-    trimmed or deduplicated.
+    By default the schema is handed to the reader, so no file footer is read
+    on the driver to infer one; columns are matched by name and a declared
+    column missing from the files reads as NULL.  The Parquet reader widens
+    compatible physical types (int to bigint, narrower decimals to wider).
+    With ``cast=True`` the file schema is inferred and every column is cast
+    to its declared type instead, for files written with other types.
+    Nothing is dropped, trimmed or deduplicated either way.
     """
-    return _cast_to(spark.read.parquet(path), schema)
+    if cast:
+        return _cast_to(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,70 +55,79 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-@dataclass(frozen=True)
-class SalesTables:
-    """The six tables of the hardware sales schema."""
+class _TableBundle:
+    """A fixed set of named tables, each read on first use.
 
-    customer: DataFrame
-    product: DataFrame
-    sales: DataFrame
-    price: DataFrame
-    cost: DataFrame
-    discount: DataFrame
+    Tables are given as DataFrames by keyword, or read from a folder by
+    ``read``; a report that touches two of the tables lists and opens only
+    those two.
+    """
+
+    _TABLES: dict[str, str] = {}
+    _SCHEMAS: dict[str, T.StructType] = {}
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame) -> None:
+        unknown = set(frames) - set(self._TABLES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames: dict[str, DataFrame] = dict(frames)
+        self._loader = loader
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        tables = type(self)._TABLES
+        if attr.startswith("_") or attr not in tables:
+            raise AttributeError(attr)
+        if attr not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"table {tables[attr]} was not given")
+            self._frames[attr] = self._loader(tables[attr])
+        return self._frames[attr]
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "SalesTables":
+    def read(cls, spark: SparkSession, root: str, cast: bool = False):
+        """The bundle of tables stored as ``root/<table>.parquet``, read lazily."""
+
         def load(name: str) -> DataFrame:
-            return load_typed(spark, table_path(root, name), S.SALES_SCHEMAS[name])
+            return load_typed(spark, table_path(root, name), cls._SCHEMAS[name], cast)
 
-        return cls(
-            customer=load("dim_customer"),
-            product=load("dim_product"),
-            sales=load("fact_sales_monthly"),
-            price=load("fact_gross_price"),
-            cost=load("fact_manufacturing_cost"),
-            discount=load("fact_pre_invoice_deductions"),
-        )
+        return cls(loader=load)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customer": self.customer,
-            "dim_product": self.product,
-            "fact_sales_monthly": self.sales,
-            "fact_gross_price": self.price,
-            "fact_manufacturing_cost": self.cost,
-            "fact_pre_invoice_deductions": self.discount,
-        }
+        """Every table by its table name."""
+        return {name: getattr(self, attr) for attr, name in self._TABLES.items()}
 
 
-@dataclass(frozen=True)
-class PromotionTables:
-    """The four tables of the retail promotion schema."""
+class SalesTables(_TableBundle):
+    """The six tables of the hardware sales schema.
 
-    campaigns: DataFrame
-    products: DataFrame
-    stores: DataFrame
-    events: DataFrame
+    Attributes: ``customer``, ``product``, ``sales``, ``price``, ``cost``,
+    ``discount``.
+    """
 
-    @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "PromotionTables":
-        def load(name: str) -> DataFrame:
-            return load_typed(spark, table_path(root, name), S.PROMOTION_SCHEMAS[name])
+    _TABLES = {
+        "customer": "dim_customer",
+        "product": "dim_product",
+        "sales": "fact_sales_monthly",
+        "price": "fact_gross_price",
+        "cost": "fact_manufacturing_cost",
+        "discount": "fact_pre_invoice_deductions",
+    }
+    _SCHEMAS = S.SALES_SCHEMAS
 
-        return cls(
-            campaigns=load("dim_campaigns"),
-            products=load("dim_products"),
-            stores=load("dim_stores"),
-            events=load("fact_events"),
-        )
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "dim_campaigns": self.campaigns,
-            "dim_products": self.products,
-            "dim_stores": self.stores,
-            "fact_events": self.events,
-        }
+class PromotionTables(_TableBundle):
+    """The four tables of the retail promotion schema.
+
+    Attributes: ``campaigns``, ``products``, ``stores``, ``events``.
+    """
+
+    _TABLES = {
+        "campaigns": "dim_campaigns",
+        "products": "dim_products",
+        "stores": "dim_stores",
+        "events": "fact_events",
+    }
+    _SCHEMAS = S.PROMOTION_SCHEMAS
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
