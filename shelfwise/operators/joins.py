@@ -11,8 +11,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,14 +42,38 @@ def hot_keys(fact: DataFrame, keys: Sequence[str], min_share: float) -> DataFram
     """Key values holding at least ``min_share`` of the fact's rows.
 
     At most ``1 / min_share`` rows come back, which is the size bound that
-    makes them safe to broadcast.  One aggregation pass with map-side
-    combining; nothing reaches the driver.
+    makes them safe to broadcast or collect.  One aggregation pass with
+    map-side combining plus one row count.
     """
     counted = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = fact.agg(F.count(F.lit(1)).alias("_total")).select("_total").scalar()
     return counted.where(F.col("_rows") >= total * F.lit(min_share)).select(*keys)
 
 
+def hot_key_values(fact: DataFrame, keys: Sequence[str], min_share: float) -> list[tuple]:
+    """The non-NULL ``hot_keys`` as tuples, for use as literal filters.
+
+    Collecting is bounded: no more than ``1 / min_share`` keys can each hold
+    ``min_share`` of the rows.  NULL keys are left out because they never
+    match in an equi-join.
+    """
+    found = hot_keys(fact, keys, min_share).where(~reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
+    rows = found.limit(int(1 / min_share) + 1).collect()
+    return [tuple(r) for r in rows]
+
+
+def key_in(keys: Sequence[str], values: Sequence[tuple]) -> Column:
+    """True where the ``keys`` columns equal one of ``values``, never NULL."""
+    if len(keys) == 1:
+        match = F.col(keys[0]).isin([v[0] for v in values])
+    else:
+        match = reduce(
+            lambda a, b: a | b,
+            [reduce(lambda a, b: a & b, [F.col(k) == F.lit(x) for k, x in zip(keys, v)]) for v in values],
+        )
+    return F.coalesce(match, F.lit(False))
+
+
 # Largest side, in rows, that the jobs broadcast after measuring it.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -80,16 +105,18 @@ def hot_key_join(
     hot rows are never shuffled to one task.  The other rows take the
     ordinary shuffle (or size-checked broadcast) join.  The union is the
     same bag of rows as the plain join.  There are at most ``1 / min_share``
-    hot keys; their dimension rows are counted before they are broadcast
+    hot keys; they are applied as a literal filter (pushed into the scan),
+    and their dimension rows are counted before they are broadcast
     (``broadcast_if_small``), so a dimension with many rows per key falls
-    back to a shuffle join instead of an unbounded broadcast.
+    back to a shuffle join instead of an unbounded broadcast.  With no hot
+    key this is the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(fact, keys, min_share))
-    fact_hot = fact.join(hot, on=list(keys), how="left_semi")
-    fact_cold = fact.join(hot, on=list(keys), how="left_anti")
-    dim_hot = dim.join(hot, on=list(keys), how="left_semi")
-    joined_hot = fact_hot.join(broadcast_if_small(dim_hot), on=list(keys), how=how)
-    joined_cold = fact_cold.join(dim, on=list(keys), how=how)
+    values = hot_key_values(fact, keys, min_share)
+    if not values:
+        return fact.join(dim, on=list(keys), how=how)
+    hot = key_in(keys, values)
+    joined_hot = fact.where(hot).join(broadcast_if_small(dim.where(hot)), on=list(keys), how=how)
+    joined_cold = fact.where(~hot).join(dim, on=list(keys), how=how)
     return joined_hot.unionByName(joined_cold)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import any_null, month_start, units
-from shelfwise.operators.joins import broadcast_if_small, hot_keys
+from shelfwise.operators.joins import broadcast_if_small, hot_key_values, key_in
 from shelfwise.plans.promotion_checks import EVENT_COLUMNS, check_promotion_constraints
 from shelfwise.plans.quality import SALES_COLUMNS, SPAN_END, SPAN_START
 from shelfwise.sources.tables import (
@@ -90,8 +90,6 @@ def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
     cost = t.cost.select("product_code", F.col("cost_year").alias("fiscal_year"), "manufacturing_cost")
     disc = t.discount.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
 
-    hot = F.broadcast(hot_keys(t.sales, ["customer_code"], hot_share))
-
     def attach(sales: DataFrame, c: DataFrame, d: DataFrame) -> DataFrame:
         return (
             sales.join(c, "customer_code", "left")
@@ -101,13 +99,16 @@ def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
             .join(d, ["customer_code", "fiscal_year"], "left")
         )
 
-    hot_rows = attach(
-        t.sales.join(hot, "customer_code", "left_semi"),
-        broadcast_if_small(cust.join(hot, "customer_code", "left_semi")),
-        broadcast_if_small(disc.join(hot, "customer_code", "left_semi")),
-    )
-    cold_rows = attach(t.sales.join(hot, "customer_code", "left_anti"), cust, disc)
-    joined = hot_rows.unionByName(cold_rows)
+    values = hot_key_values(t.sales, ["customer_code"], hot_share)
+    if values:
+        hot = key_in(["customer_code"], values)
+        hot_rows = attach(
+            t.sales.where(hot), broadcast_if_small(cust.where(hot)), broadcast_if_small(disc.where(hot))
+        )
+        cold_rows = attach(t.sales.where(~hot), cust, disc)
+        joined = hot_rows.unionByName(cold_rows)
+    else:
+        joined = attach(t.sales, cust, disc)
     return joined.select(
         *SALES_COLUMNS,
         "customer",
