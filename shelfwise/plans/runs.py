@@ -10,6 +10,7 @@ the run; rerunning replaces every output.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,16 @@ def run_reports(
     params: Mapping[str, Mapping[str, Any]] | None = None,
     database: str = "reports",
     root: str | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run ``names`` (default: all of ``catalog``) and write each as ``database.name``.
 
-    Returns ``(report_name, rows_written)``, one row per report.
+    Up to ``parallel`` reports are built and written at once from driver
+    threads, so the many short jobs of small reports overlap instead of
+    queueing behind one another; each write is still one Spark job over the
+    whole input.  Returns ``(report_name, rows_written)``, one row per
+    report, in the order of ``names``.  If any report fails, the run raises
+    once every started write has finished.
     """
     names = list(names or catalog)
     params = params or {}
@@ -68,11 +75,17 @@ def run_reports(
     unknown = [n for n in names if n not in catalog]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
-    out = None
-    for name in names:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def write(name: str) -> DataFrame:
         result = catalog[name](tables, **dict(params.get(name, {})))
-        written = replace_table(result, name, database, root)
-        part = written.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("rows_written"))
+        return replace_table(result, name, database, root)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, names))
+    out = None
+    for name, table in zip(names, written):
+        part = table.agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("rows_written"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -23,6 +23,7 @@ from shelfwise.sources.tables import (
     SalesTables,
     default_table_root,
     replace_table,
+    spread,
 )
 
 
@@ -100,15 +101,16 @@ def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
         )
 
     values = hot_key_values(t.sales, ["customer_code"], hot_share)
+    sales = spread(t.sales)
     if values:
         hot = key_in(["customer_code"], values)
         hot_rows = attach(
-            t.sales.where(hot), broadcast_if_small(cust.where(hot)), broadcast_if_small(disc.where(hot))
+            sales.where(hot), broadcast_if_small(cust.where(hot)), broadcast_if_small(disc.where(hot))
         )
-        cold_rows = attach(t.sales.where(~hot), cust, disc)
+        cold_rows = attach(sales.where(~hot), cust, disc)
         joined = hot_rows.unionByName(cold_rows)
     else:
-        joined = attach(t.sales, cust, disc)
+        joined = attach(sales, cust, disc)
     return joined.select(
         *SALES_COLUMNS,
         "customer",

@@ -130,6 +130,21 @@ class PromotionTables(_TableBundle):
     _SCHEMAS = S.PROMOTION_SCHEMAS
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the default parallelism).
+
+    A row-preserving job (an enrichment or a copy) runs one task per input
+    split, so a table stored as a few large row groups would be processed by
+    a few cores.  Only then is it spread round-robin; a table that already
+    has enough splits, as any large table on a cluster does, is returned
+    unchanged and no shuffle is added.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every row and column of one table under its declared schema."""
     schema = {**S.SALES_SCHEMAS, **S.PROMOTION_SCHEMAS}[name]
