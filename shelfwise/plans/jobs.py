@@ -66,6 +66,11 @@ def customer_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     return Q.customer_monthly_gross_sales(_sales(spark, root))
 
 
+def customer_monthly_gross_sales_year_matched(spark: SparkSession, root: str) -> DataFrame:
+    """A named customer's monthly gross sales at the price of each sale's own fiscal year."""
+    return Q.customer_monthly_gross_sales(_sales(spark, root), match_year=True)
+
+
 def fiscal_quarter_units(spark: SparkSession, root: str) -> DataFrame:
     return Q.fiscal_quarter_units(_sales(spark, root))
 
@@ -74,6 +79,11 @@ def channel_sales_share(spark: SparkSession, root: str) -> DataFrame:
     return Q.channel_sales_share(_sales(spark, root))
 
 
+def channel_sales_share_year_matched(spark: SparkSession, root: str) -> DataFrame:
+    """Channel share of one fiscal year's gross sales, priced at that year's rates."""
+    return Q.channel_sales_share(_sales(spark, root), match_year=True)
+
+
 def division_top_products(spark: SparkSession, root: str) -> DataFrame:
     return Q.division_top_products(_sales(spark, root))
 
@@ -107,6 +117,11 @@ def gross_profit(spark: SparkSession, root: str) -> DataFrame:
     return D.gross_profit(_sales(spark, root))
 
 
+def gross_profit_year_matched(spark: SparkSession, root: str) -> DataFrame:
+    """Company-wide revenue, cost and profit with both rates of the sale's own fiscal year."""
+    return D.gross_profit(_sales(spark, root), match_year=True)
+
+
 def top_markets_by_units(spark: SparkSession, root: str) -> DataFrame:
     return D.top_markets_by_units(_sales(spark, root))
 
@@ -293,6 +308,11 @@ def campaign_revenue_uplift(spark: SparkSession, root: str) -> DataFrame:
     return P.campaign_revenue_uplift(_promo(spark, root))
 
 
+def campaign_revenue_uplift_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue during and before each campaign, and their difference as the uplift."""
+    return P.campaign_revenue_uplift(_promo(spark, root), fix_uplift=True)
+
+
 def product_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.product_campaign_summary(_promo(spark, root), view_name="product_campaign_summary")
 
@@ -301,6 +321,11 @@ def campaign_top_products(spark: SparkSession, root: str) -> DataFrame:
     return P.campaign_top_products(_promo(spark, root))
 
 
+def campaign_top_products_units_after(spark: SparkSession, root: str) -> DataFrame:
+    """Top products per campaign, ranked and shown by units sold during the campaign."""
+    return P.campaign_top_products(_promo(spark, root), show_after=True)
+
+
 def store_ir_ranking(spark: SparkSession, root: str) -> DataFrame:
     return P.store_ir_ranking(_promo(spark, root))
 

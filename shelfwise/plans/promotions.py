@@ -364,6 +364,15 @@ FROM fact_events e JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
 GROUP BY {ci_key_sql('c.campaign_name')}
 """
 
+CAMPAIGN_REVENUE_UPLIFT_CORRECTED_SQL = f"""
+SELECT min(c.campaign_name) AS campaign_name,
+       CAST(sum({_P} * {_A}) AS DECIMAL(38,2)) AS revenue_after,
+       CAST(sum({_P} * {_B}) AS DECIMAL(38,2)) AS revenue_before,
+       CAST(sum({_P} * ({_A} - {_B})) AS DECIMAL(38,2)) AS revenue_uplift
+FROM fact_events e JOIN dim_campaigns c ON e.campaign_id = c.campaign_id
+GROUP BY {ci_key_sql('c.campaign_name')}
+"""
+
 _PRODUCT_CAMPAIGN = f"""
   SELECT min(p.product_name) AS product_name, min(c.campaign_name) AS campaign_name,
          sum({_B})::BIGINT AS before_qty, sum({_A})::BIGINT AS after_qty, sum({_P} * {_A}) AS rev_after
@@ -388,6 +397,15 @@ r AS (
 SELECT * FROM r WHERE rnk <= 5
 """
 
+CAMPAIGN_TOP_PRODUCTS_UNITS_AFTER_SQL = f"""
+WITH t AS ({_PRODUCT_CAMPAIGN}),
+r AS (
+  SELECT product_name, campaign_name, after_qty AS total_qty,
+         rank() OVER (PARTITION BY {ci_key_sql('campaign_name')} ORDER BY after_qty DESC NULLS LAST)::INTEGER AS rnk
+  FROM t)
+SELECT * FROM r WHERE rnk <= 5
+"""
+
 STORE_IR_RANKING_SQL = f"""
 WITH t AS (
   SELECT e.store_id, s.city, sum({_P} * ({_A} - {_B}))::BIGINT AS incremental_revenue

@@ -305,6 +305,17 @@ GROUP BY 1, 2
 ORDER BY s.fiscal_year NULLS FIRST, min(s.date) NULLS FIRST
 """
 
+CUSTOMER_MONTHLY_GROSS_SALES_YEAR_MATCHED_SQL = """
+SELECT strftime(s.date, '%B (%Y)') AS month, s.fiscal_year,
+       round(sum(s.sold_quantity * g.gross_price), 2) AS gross_sales_amount
+FROM fact_sales_monthly s
+JOIN dim_customer c ON s.customer_code = c.customer_code
+JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year
+WHERE c.customer = 'Vistamart'
+GROUP BY 1, 2
+ORDER BY s.fiscal_year NULLS FIRST, min(s.date) NULLS FIRST
+"""
+
 FISCAL_QUARTER_UNITS_SQL = f"""
 SELECT CASE
          WHEN date BETWEEN DATE '2019-09-01' AND DATE '2019-11-01' THEN 'Q1'
@@ -330,6 +341,19 @@ SELECT channel, {ratio_sql('total', '1000000')} AS gross_sales_in_mln,
 FROM t ORDER BY total DESC NULLS LAST, channel NULLS FIRST
 """
 
+CHANNEL_SALES_SHARE_YEAR_MATCHED_SQL = f"""
+WITH t AS (
+  SELECT c.channel, sum(s.sold_quantity * g.gross_price) AS total
+  FROM fact_sales_monthly s
+  JOIN dim_customer c ON s.customer_code = c.customer_code
+  JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year
+  WHERE s.fiscal_year = 2021
+  GROUP BY c.channel)
+SELECT channel, {ratio_sql('total', '1000000')} AS gross_sales_in_mln,
+       {ratio_sql('total * 100', '(SELECT sum(total) FROM t)')} AS percentage
+FROM t ORDER BY total DESC NULLS LAST, channel NULLS FIRST
+"""
+
 DIVISION_TOP_PRODUCTS_SQL = """
 WITH u AS (
   SELECT p.division, s.product_code, p.product, sum(s.sold_quantity)::BIGINT AS total_sold_quantity

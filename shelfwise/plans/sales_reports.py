@@ -324,6 +324,15 @@ JOIN fact_gross_price g ON s.product_code = g.product_code
 JOIN fact_manufacturing_cost m ON s.product_code = m.product_code
 """
 
+GROSS_PROFIT_YEAR_MATCHED_SQL = """
+SELECT round(sum(s.sold_quantity * g.gross_price), 2) AS total_revenue,
+       round(sum(s.sold_quantity * m.manufacturing_cost), 2) AS total_cost,
+       round(sum(s.sold_quantity * g.gross_price - s.sold_quantity * m.manufacturing_cost), 2) AS gross_profit
+FROM fact_sales_monthly s
+JOIN fact_gross_price g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year
+JOIN fact_manufacturing_cost m ON s.product_code = m.product_code AND s.fiscal_year = m.cost_year
+"""
+
 TOP_MARKETS_BY_UNITS_SQL = """
 SELECT c.market, sum(s.sold_quantity)::BIGINT AS total_units
 FROM fact_sales_monthly s JOIN dim_customer c ON s.customer_code = c.customer_code
