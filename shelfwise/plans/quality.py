@@ -105,13 +105,15 @@ def sales_quality_summary(
     def one(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"), F.col(name).cast(T.LongType()).alias("violations"))
 
+    # The three row-level counts come from one scan, turned into three rows.
+    row_parts = row_checks.unpivot(
+        [], ["sales_nulls", "out_of_range", "non_positive"], "check_name", "violations"
+    ).select("check_name", F.col("violations").cast(T.LongType()).alias("violations"))
     parts = [
         one(dups, "duplicate_rows"),
         one(cust, "customer_nulls"),
         one(prod, "product_nulls"),
-        one(row_checks, "sales_nulls"),
-        one(row_checks, "out_of_range"),
-        one(row_checks, "non_positive"),
+        row_parts,
         one(orphans, "orphan_products"),
     ]
     out = parts[0]
