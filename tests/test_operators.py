@@ -19,7 +19,9 @@ from shelfwise.operators import (
     top_k,
     top_k_with_ties,
 )
+from shelfwise.operators.joins import hot_key_values, key_in
 from shelfwise.operators.ranking import merge_names
+from shelfwise.sources.tables import SalesTables, spread
 
 
 def _bag(df):
@@ -130,3 +132,51 @@ def test_hex_ids_reject_mangled_numbers(spark):
     df = spark.createDataFrame([("00ab12cd34",), ("4.07E+31",), ("00ab12cd34ff",), ("",), (None,)], "id string")
     out = [r.ok for r in df.select(C.is_hex_id("id").alias("ok")).collect()]
     assert out == [True, False, False, False, None]
+
+
+def test_hot_key_join_on_two_keys_is_the_plain_join(spark):
+    # (1, 2020) holds half of the rows; NULLs in either key column never match
+    fact_rows = [(1, 2020, i) for i in range(40)] + [(k % 5, 2019 + k % 3, k) for k in range(40)]
+    fact_rows += [(None, 2020, -1), (1, None, -2), (None, None, -3)]
+    fact = spark.createDataFrame(fact_rows, "k int, y int, v int")
+    dim = spark.createDataFrame(
+        [(1, 2020, 0.1), (1, 2020, 0.2), (2, 2021, 0.3), (None, 2020, 0.4), (1, None, 0.5)],
+        "k int, y int, rate double",
+    )
+    for how in ("inner", "left"):
+        want = _bag(fact.join(dim, ["k", "y"], how))
+        got = _bag(hot_key_join(fact, dim, ["k", "y"], how=how, min_share=0.2))
+        assert got == want, how
+
+
+def test_hot_key_values_leave_out_null_keys(spark):
+    fact = spark.createDataFrame([(None,)] * 30 + [(5,)] * 30 + [(i,) for i in range(40)], "k int")
+    assert hot_key_values(fact, ["k"], 0.2) == [(5,)]
+    match = key_in(["k"], [(5,)])
+    assert _bag(fact.where(match)) == Counter({(5,): 31})
+    assert fact.where(~match).count() == 69
+
+
+def test_spread_keeps_every_row(spark):
+    df = spark.createDataFrame([(i % 7, None if i % 11 == 0 else i) for i in range(200)], "k int, v int").coalesce(1)
+    spread_out = spread(df, 4)
+    assert spread_out.rdd.getNumPartitions() >= 4
+    assert _bag(spread_out) == _bag(df)
+    wide = df.repartition(6)
+    assert spread(wide, 4) is wide
+
+
+def test_table_bundle_reads_only_the_tables_it_is_asked_for(spark, small_dir, tmp_path):
+    # a folder holding only the product table: reports on it still run
+    only = tmp_path / "only_product"
+    spark.read.parquet(f"{small_dir}/dim_product.parquet").write.parquet(str(only / "dim_product.parquet"))
+    t = SalesTables.read(spark, str(only))
+    assert t.product.count() == spark.read.parquet(f"{small_dir}/dim_product.parquet").count()
+    given = SalesTables(product=t.product)
+    assert given.product is t.product
+    try:
+        given.sales
+    except AttributeError:
+        pass
+    else:
+        raise AssertionError("a table that was not given must not be read")
