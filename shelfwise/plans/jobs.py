@@ -62,6 +62,11 @@ def top_discount_customers(spark: SparkSession, root: str) -> DataFrame:
     return Q.top_discount_customers(_sales(spark, root))
 
 
+def top_discount_customers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Highest discount rows of a market's customers in one fiscal year above that year's mean."""
+    return Q.top_discount_customers(_sales(spark, root), fy=2021)
+
+
 def customer_monthly_gross_sales(spark: SparkSession, root: str) -> DataFrame:
     return Q.customer_monthly_gross_sales(_sales(spark, root))
 
@@ -75,6 +80,11 @@ def fiscal_quarter_units(spark: SparkSession, root: str) -> DataFrame:
     return Q.fiscal_quarter_units(_sales(spark, root))
 
 
+def fiscal_quarter_units_whole_months(spark: SparkSession, root: str) -> DataFrame:
+    """Units per fiscal quarter of one fiscal year, every day of a month in its quarter."""
+    return Q.fiscal_quarter_units(_sales(spark, root), whole_months=True)
+
+
 def channel_sales_share(spark: SparkSession, root: str) -> DataFrame:
     return Q.channel_sales_share(_sales(spark, root))
 

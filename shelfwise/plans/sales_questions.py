@@ -294,6 +294,16 @@ ORDER BY d.pre_invoice_discount_pct DESC, d.customer_code, c.customer NULLS FIRS
 LIMIT 5
 """
 
+TOP_DISCOUNT_CUSTOMERS_BY_YEAR_SQL = """
+SELECT d.customer_code, c.customer, d.pre_invoice_discount_pct AS average_discount_percentage
+FROM fact_pre_invoice_deductions d JOIN dim_customer c ON d.customer_code = c.customer_code
+WHERE c.market = 'India' AND d.fiscal_year = 2021
+  AND d.pre_invoice_discount_pct > (
+    SELECT avg(pre_invoice_discount_pct) FROM fact_pre_invoice_deductions WHERE fiscal_year = 2021)
+ORDER BY d.pre_invoice_discount_pct DESC, d.customer_code, c.customer NULLS FIRST
+LIMIT 5
+"""
+
 CUSTOMER_MONTHLY_GROSS_SALES_SQL = """
 SELECT strftime(s.date, '%B (%Y)') AS month, s.fiscal_year,
        round(sum(s.sold_quantity * g.gross_price), 2) AS gross_sales_amount
@@ -328,6 +338,13 @@ FROM fact_sales_monthly WHERE fiscal_year = 2020
 GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS FIRST
 """
 
+FISCAL_QUARTER_UNITS_WHOLE_MONTHS_SQL = f"""
+SELECT 'Q' || CAST(quarter(date + INTERVAL 4 MONTH) AS VARCHAR) AS quarters,
+       {ratio_sql('sum(sold_quantity)', '1000000')} AS total_sold_quantity_in_mln
+FROM fact_sales_monthly WHERE fiscal_year = 2020
+GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS FIRST
+"""
+
 CHANNEL_SALES_SHARE_SQL = f"""
 WITH t AS (
   SELECT c.channel, sum(s.sold_quantity * g.gross_price) AS total
