@@ -62,6 +62,11 @@ def top_discount_customers(spark: SparkSession, root: str) -> DataFrame:
     return Q.top_discount_customers(_sales(spark, root))
 
 
+def top_mean_discount_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customers of a market with the highest mean pre-invoice discount in one fiscal year."""
+    return Q.top_mean_discount_customers(_sales(spark, root))
+
+
 def top_discount_customers_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Highest discount rows of a market's customers in one fiscal year above that year's mean."""
     return Q.top_discount_customers(_sales(spark, root), fy=2021)

@@ -146,6 +146,25 @@ def top_discount_customers(
     )
 
 
+def top_mean_discount_customers(t: SalesTables, market: str = "India", fy: int = 2021, n: int = 5) -> DataFrame:
+    """The ``n`` customers of a market with the highest mean discount in one fiscal year.
+
+    The mean is over each customer's deduction rows of that year (NULL
+    discounts skipped), so every customer appears once; ties go to the
+    smaller customer code.
+    """
+    disc = t.discount.where(F.col("fiscal_year") == fy)
+    local = t.customer.where(F.col("market") == market).select("customer_code", "customer")
+    per_customer = disc.join(local, "customer_code").groupBy("customer_code", "customer").agg(
+        F.avg("pre_invoice_discount_pct").alias("average_discount_percentage")
+    )
+    return top_k(
+        per_customer,
+        [F.desc_nulls_last("average_discount_percentage"), F.asc("customer_code"), F.asc_nulls_first("customer")],
+        n,
+    )
+
+
 def customer_monthly_gross_sales(
     t: SalesTables, customer: str = "Vistamart", match_year: bool = False
 ) -> DataFrame:
@@ -304,6 +323,15 @@ ORDER BY d.pre_invoice_discount_pct DESC, d.customer_code, c.customer NULLS FIRS
 LIMIT 5
 """
 
+TOP_MEAN_DISCOUNT_CUSTOMERS_SQL = """
+SELECT d.customer_code, c.customer, avg(d.pre_invoice_discount_pct) AS average_discount_percentage
+FROM fact_pre_invoice_deductions d JOIN dim_customer c ON d.customer_code = c.customer_code
+WHERE c.market = 'India' AND d.fiscal_year = 2021
+GROUP BY d.customer_code, c.customer
+ORDER BY average_discount_percentage DESC NULLS LAST, d.customer_code, c.customer NULLS FIRST
+LIMIT 5
+"""
+
 CUSTOMER_MONTHLY_GROSS_SALES_SQL = """
 SELECT strftime(s.date, '%B (%Y)') AS month, s.fiscal_year,
        round(sum(s.sold_quantity * g.gross_price), 2) AS gross_sales_amount
