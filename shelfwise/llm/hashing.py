@@ -75,21 +75,25 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0] : starts[-1]], starts - starts[0]
 
 
+def range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each byte range of ``data``; ``fold_case`` treats A-Z as a-z."""
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
 def words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start byte and end byte of each word, and each text's first word number (one more entry than texts).
 
-    Byte positions are those of ``joined_bytes``.  ``fold_case`` treats A-Z as a-z.
+    Byte positions are those of ``joined_bytes``.
     """
     data, starts = joined_bytes(texts)
     inside = np.zeros(len(data) + 1, np.int8)
     inside[1:] = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
     begin, end = edges[0::2], edges[1::2]
-    up, down = _POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * up[:-1], out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
-    return hashes, begin, end, np.searchsorted(begin, starts)
+    return range_hashes(data, begin, end, fold_case), begin, end, np.searchsorted(begin, starts)
 
 
 def shingles(hashes: np.ndarray, first_word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.hashing import text_slices
 from shelfwise.llm.staging import read_table
-from shelfwise.llm.word_batches import WordCache, ranges, split_words
+from shelfwise.llm.word_batches import WordCache, ranges, space_separated
 from shelfwise.session import new_run_dir
 
 END_ID = 2
@@ -38,7 +38,7 @@ class ByteLevelEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._inner = WordCache(lambda words: self._ids([f" {w}" for w in words]))
+        self._words = WordCache(lambda words, first: self._ids([w if f else f" {w}" for w, f in zip(words, first)]))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -46,27 +46,18 @@ class ByteLevelEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids of each text), each text closed by ``END_ID``; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
-        codes, words, bounds = split_words(pc.if_else(pa.array(whole), "", texts))
-        flat, starts, lengths = self._inner(words)
-        # The first word of a text has no space before it; its ids replace those found above.
-        heads = [t if w else words[c] for t, w, c in zip(self._texts_where(texts, whole), whole, codes[bounds[:-1]])]
-        head_ids = self._ids(heads)
-        head_lengths = np.fromiter(map(len, head_ids), np.int64, len(head_ids))
-        end = len(flat) + int(head_lengths.sum())
-        flat = np.concatenate([flat, *[np.array(x, np.int32) for x in head_ids], [END_ID]]).astype(np.int32)
-        n = np.diff(bounds)
-        row = np.repeat(np.arange(len(texts)), n)
-        at = np.arange(len(codes)) + row
-        word_starts, word_lengths = np.full(len(codes) + len(texts), end), np.ones(len(codes) + len(texts), np.int64)
-        word_starts[at], word_lengths[at] = starts[codes], lengths[codes]
-        first = bounds[:-1] + np.arange(len(texts))
-        word_starts[first], word_lengths[first] = end - head_lengths.sum() + np.cumsum(head_lengths) - head_lengths, head_lengths
-        return flat[ranges(word_starts, word_lengths)], np.add.reduceat(word_lengths, first)
-
-    @staticmethod
-    def _texts_where(texts: pa.Array, chosen: np.ndarray) -> list[str | None]:
-        return pc.if_else(pa.array(chosen), texts, None).to_pylist()
+        whole = pc.match_substring_regex(texts, SPACE_RUN)
+        words = space_separated(pc.if_else(whole, "", texts))
+        flat, starts, lengths = self._words(words)
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        apart = self._ids(texts.filter(whole).to_pylist()) if len(rows) else []
+        apart_lengths = np.fromiter(map(len, apart), np.int64, len(apart))
+        starts[words.bounds[rows]] = len(flat) + np.cumsum(apart_lengths) - apart_lengths
+        lengths[words.bounds[rows]] = apart_lengths
+        flat = np.concatenate([flat, *(np.array(ids, np.int32) for ids in apart), np.array([END_ID], np.int32)])
+        starts = np.insert(starts, words.bounds[1:], len(flat) - 1)
+        lengths = np.insert(lengths, words.bounds[1:], 1)
+        return flat[ranges(starts, lengths)], np.add.reduceat(lengths, words.bounds[:-1] + np.arange(len(texts)))
 
 
 @lru_cache(maxsize=2)
