@@ -51,7 +51,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
     )
-    sorted_windows = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    sorted_windows = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = counted.withColumn("sorted", F.when(some_repeat, sorted_windows)).drop("windows")
     same = lambda w, i: (w["hash"] == F.get("sorted", i - 1)["hash"]) | (w["hash"] == F.get("sorted", i + 1)["hash"])

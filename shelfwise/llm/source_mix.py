@@ -81,7 +81,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     All quotas travel as one array per tree node, one entry per source.
     """
-    colours = F.transform(F.array_sort(F.collect_list(F.struct("rank", "blocks"))), lambda q: q["blocks"])
+    colours = F.transform(F.sort_array(F.collect_list(F.struct("rank", "blocks"))), lambda q: q["blocks"])
     nodes = quotas.agg(colours.alias("quota")).select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "quota")
     for _ in range(max(shards - 1, 0).bit_length()):
         everything = F.aggregate("quota", F.lit(0).cast("long"), lambda s, q: s + q)
@@ -122,7 +122,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, shards: int
     running = F.sum("words").over(Window.partitionBy("rank").orderBy("block")) - F.col("words")
     last = blocks.withColumn("before", running).where("before <= rest AND before + words > rest").select("rank", F.col("block").alias("last_block"), (F.col("rest") - F.col("before")).alias("room"))
     inner = keyed.withColumn("block", block).join(last, "rank").where("block = last_block")
-    waiting = F.array_sort(F.collect_list(F.struct(F.xxhash64("doc_id", F.lit(seed + 1)).alias("turn"), "doc_id", "size")))
+    waiting = F.sort_array(F.collect_list(F.struct(F.xxhash64("doc_id", F.lit(seed + 1)).alias("turn"), "doc_id", "size")))
     start = F.struct(F.first("room").alias("room"), F.array().cast("array<bigint>").alias("taken"))
     fit = lambda s, d: F.when(d["size"] <= s["room"], F.struct((s["room"] - d["size"]).alias("room"), F.concat(s["taken"], F.array(d["doc_id"])).alias("taken"))).otherwise(s)
     chosen = inner.groupBy("rank", "last_block").agg(waiting.alias("waiting"), start.alias("start")).select("rank", "last_block", F.aggregate("waiting", F.col("start"), fit, lambda s: s["taken"]).alias("last_taken"))
@@ -131,7 +131,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, shards: int
 
     split = split_quotas(plan.select("rank", "blocks"), shards, seed)
     ends = F.sum("blocks").over(Window.partitionBy("rank").orderBy("shard"))
-    by_source = split.select("rank", "shard", ends.alias("end")).groupBy("rank").agg(F.array_sort(F.collect_list("end")).alias("shard_ends"))
+    by_source = split.select("rank", "shard", ends.alias("end")).groupBy("rank").agg(F.sort_array(F.collect_list("end")).alias("shard_ends"))
     return stage(plan.join(by_source, "rank"), "mix-plan")
 
 

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,11 @@ SPACE_RUN = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}
 
 
 class ByteLevelEncoder:
-    """Ids of whole texts under a byte-level BPE tokenizer file whose pieces never cross into a space."""
+    """Ids of whole texts under a byte-level BPE tokenizer (its JSON definition) whose pieces never cross into a space."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._words = WordCache(lambda words, first: self._ids([w if f else f" {w}" for w, f in zip(words, first)]))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -61,9 +62,9 @@ class ByteLevelEncoder:
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(path: str) -> ByteLevelEncoder:
-    """One encoder per Python worker and file, with its word cache."""
-    return ByteLevelEncoder(path)
+def byte_level_encoder(definition: str) -> ByteLevelEncoder:
+    """One encoder per Python worker and tokenizer, with its word cache."""
+    return ByteLevelEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
@@ -72,11 +73,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     Columns: doc_id, part (number of the file's range), start (ids of earlier
     documents in the same part) and ids, which end in ``END_ID``.  A NULL
     text counts as empty.  Rows without a ``doc_id`` come first; rows that
-    share one follow each other in the order of their texts.
+    share one follow each other in the order of their texts.  The file
+    ``tokenizer`` is read here and sent to the tasks.
     """
+    definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, part = byte_level_encoder(tokenizer), 0, TaskContext.get().partitionId()
+        encoder, before, part = byte_level_encoder(definition), 0, TaskContext.get().partitionId()
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 ids, lengths = encoder(texts)
