@@ -49,9 +49,7 @@ def profile_texts(docs: DataFrame, width: int) -> DataFrame:
                 hashes, _, _, first_word = H.words(texts, fold_case=True)
                 values, bounds = H.distinct(*H.shingles(hashes, first_word, width))
                 set_a, set_b = H.set_fingerprints(values, bounds)
-                places = H.mix(H.superminhash(values, bounds, SIGNATURE_SIZE)).astype(np.uint8)
-                signature = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SIGNATURE_SIZE), len(texts), [None, pa.py_buffer(places.tobytes())])
-                columns = [batch.column(0).slice(first, len(texts)), np.diff(bounds), set_a, set_b, signature.cast(pa.binary())]
+                columns = [batch.column(0).slice(first, len(texts)), np.diff(bounds), set_a, set_b, _signature_bytes(values, bounds)]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
 
     names = ["doc_id", "n_shingles", "set_a", "set_b", "signature"]
@@ -63,16 +61,23 @@ def _pairs_within(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
 
-def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool) -> DataFrame:
+def _signature_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One byte of each of the ``SIGNATURE_SIZE`` SuperMinHash places of every set."""
+    places = H.mix(H.superminhash(values, bounds, SIGNATURE_SIZE)).astype(np.uint8)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(SIGNATURE_SIZE), len(places), [None, pa.py_buffer(places.tobytes())]).cast(pa.binary())
+
+
+def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool, size: int = SIGNATURE_SIZE) -> DataFrame:
     """Distinct candidate pairs (a, b) of ``classes`` (id, n, signature, component) that share a band.
 
     Pairs inside one component are left out.  ``hubs_only`` keeps, for each
     class of a bucket, only the partner with the most partners of its own.
     The whole-signature test lets a pair pass from 4.5 standard errors below
     ``percent`` on, so it loses about one link in 300,000 at the threshold.
+    Signatures have ``size`` places, of which the first ``SIGNATURE_SIZE`` are banded.
     """
     share = percent / 100
-    enough = SIGNATURE_SIZE * (share - 4.5 * (share * (1 - share) / SIGNATURE_SIZE) ** 0.5)
+    enough = size * (share - 4.5 * (share * (1 - share) / size) ** 0.5)
     n_bands = SIGNATURE_SIZE // rows
     keys = F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda k: F.substring(F.col("signature"), k * rows + 1, F.lit(rows)))
     members = classes.select("id", F.posexplode(keys).alias("band", "key"))
@@ -99,7 +104,7 @@ def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool
         starts = np.concatenate([[0], np.cumsum(sizes)])
         ids, n, component, block, signature = lists.flatten().flatten()
         ids, n, component, block = (x.to_numpy() for x in (ids, n, component, block))
-        places = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, SIGNATURE_SIZE)
+        places = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, size)
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -148,7 +153,7 @@ def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(id, shingles): the sorted distinct shingle hashes of each row's ``text``."""
+    """(id, shingles, more): the distinct shingle hashes of each row's ``text``, and a second signature independent of the first."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,9 +161,10 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 hashes, _, _, first_word = H.words(texts, fold_case=True)
                 values, bounds = H.distinct(*H.shingles(hashes, first_word, width))
                 shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), shingles], names=["id", "shingles"])
+                more = _signature_bytes(H.mix(values + np.uint64(1)), bounds)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), shingles, more], names=["id", "shingles", "more"])
 
-    return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(sets, "id long, shingles array<long>")
+    return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(sets, "id long, shingles array<long>, more binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,9 +202,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, rows: in
     sets = stage(shingle_sets(texts, width).dropDuplicates(["id", "shingles"]), "sets")
     joined = connected_components(confirmed(first, sets, percent))
 
-    grouped = classes.drop("component").join(similar, "id", "left_semi").join(joined.withColumnRenamed("node", "id"), "id", "left")
+    # The fewer classes left carry two signatures, which halves the pairs that pass without being links.
+    longer = classes.drop("component").join(sets.select("id", F.size("shingles").cast("long").alias("n"), "more").dropDuplicates(["id", "n"]), ["id", "n"])
+    grouped = longer.select("id", "n", F.concat("signature", "more").alias("signature")).join(joined.withColumnRenamed("node", "id"), "id", "left")
     grouped = stage(grouped.withColumn("component", F.coalesce("component", "id")), "classes")
-    rest = confirmed(candidate_pairs(grouped, percent, rows, hubs_only=False), sets, percent)
+    rest = confirmed(candidate_pairs(grouped, percent, rows, hubs_only=False, size=2 * SIGNATURE_SIZE), sets, percent)
     known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
     component = connected_components(known.unionByName(rest)).withColumnRenamed("node", "id")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from shelfwise.llm import hashing as H
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 
 
 class Words(NamedTuple):
