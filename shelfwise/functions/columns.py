@@ -86,7 +86,7 @@ def month_start(date: str | Column) -> Column:
 
 def is_hex_id(c: str | Column, max_len: int = 10) -> Column:
     """True for 1 to ``max_len`` characters, each a hexadecimal digit."""
-    return col(c).rlike(f"^[0-9a-fA-F]{{1,{max_len}}}$")
+    return col(c).rlike(f"^[0-9a-fA-F]{{1,{max_len}}}\\z")
 
 
 def any_null(*cols: str | Column) -> Column:

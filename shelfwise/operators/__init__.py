@@ -1,15 +1,13 @@
 """Reusable DataFrame shapes used by the reports."""
 
 from shelfwise.operators.constraints import check_constraints, key_violations
-from shelfwise.operators.joins import broadcast_if_small, hot_key_join, hot_keys, not_in
+from shelfwise.operators.joins import not_in, salted_join
 from shelfwise.operators.pricing import join_rate_totals, rate_totals, sum_quantities
 from shelfwise.operators.ranking import share_of_total, top_k, top_k_with_ties, with_rank
 
 __all__ = [
-    "broadcast_if_small",
     "check_constraints",
-    "hot_key_join",
-    "hot_keys",
+    "salted_join",
     "join_rate_totals",
     "key_violations",
     "not_in",

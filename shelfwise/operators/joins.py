@@ -1,19 +1,14 @@
 """Join shapes the standard operators do not give directly.
 
-* ``not_in``          - SQL ``NOT IN`` (null-aware) as a shuffle anti join
-* ``hot_key_join``    - an equi-join that splits out keys holding a large
-                        share of the rows and broadcasts only their
-                        (bounded) matches
-* ``broadcast_if_small`` - a broadcast hint given only after the side's row
-                        count has been measured under a bound
+* ``not_in``      - SQL ``NOT IN`` (null-aware) as a shuffle anti join
+* ``salted_join`` - a left join that spreads the rows of each key over several tasks
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,85 +33,14 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
     return anti.where((null_keys == 0) & (F.col(key).isNotNull() | (rows == 0)))
 
 
-def hot_keys(fact: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """Key values holding at least ``min_share`` of the fact's rows.
+def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int = 8) -> DataFrame:
+    """``fact.join(dim, keys, "left")`` with each key's rows spread over ``salts`` tasks.
 
-    At most ``1 / min_share`` rows come back, which is the size bound that
-    makes them safe to broadcast or collect.  One aggregation pass with
-    map-side combining plus one row count.
+    Each fact row gets a salt from its ``spread_by`` columns, and each ``dim``
+    row is repeated once per salt, so every pair meets exactly once.  A
+    dominant key, or the rows without one, then never land in a single task.
+    Meant for a ``dim`` that is much smaller than ``fact``.
     """
-    counted = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = fact.agg(F.count(F.lit(1)).alias("_total")).select("_total").scalar()
-    return counted.where(F.col("_rows") >= total * F.lit(min_share)).select(*keys)
-
-
-def hot_key_values(fact: DataFrame, keys: Sequence[str], min_share: float) -> list[tuple]:
-    """The non-NULL ``hot_keys`` as tuples, for use as literal filters.
-
-    Collecting is bounded: no more than ``1 / min_share`` keys can each hold
-    ``min_share`` of the rows.  NULL keys are left out because they never
-    match in an equi-join.
-    """
-    found = hot_keys(fact, keys, min_share).where(~reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
-    rows = found.limit(int(1 / min_share) + 1).collect()
-    return [tuple(r) for r in rows]
-
-
-def key_in(keys: Sequence[str], values: Sequence[tuple]) -> Column:
-    """True where the ``keys`` columns equal one of ``values``, never NULL."""
-    if len(keys) == 1:
-        match = F.col(keys[0]).isin([v[0] for v in values])
-    else:
-        match = reduce(
-            lambda a, b: a | b,
-            [reduce(lambda a, b: a & b, [F.col(k) == F.lit(x) for k, x in zip(keys, v)]) for v in values],
-        )
-    return F.coalesce(match, F.lit(False))
-
-
-# Largest side, in rows, that the jobs broadcast after measuring it.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count is one job over ``df``; call it on sides that are already
-    cut down (for example to a handful of keys).  Beyond the bound no hint
-    is given and the join stays a shuffle join, where adaptive execution
-    still splits skewed partitions and broadcasts by measured size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def hot_key_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    min_share: float = 0.01,
-) -> DataFrame:
-    """``fact.join(dim, keys, how)`` that stays balanced when a few keys are huge.
-
-    Keys holding at least ``min_share`` of the fact rows are split off: their
-    fact rows join a broadcast of just the matching dimension rows, so the
-    hot rows are never shuffled to one task.  The other rows take the
-    ordinary shuffle (or size-checked broadcast) join.  The union is the
-    same bag of rows as the plain join.  There are at most ``1 / min_share``
-    hot keys; they are applied as a literal filter (pushed into the scan),
-    and their dimension rows are counted before they are broadcast
-    (``broadcast_if_small``), so a dimension with many rows per key falls
-    back to a shuffle join instead of an unbounded broadcast.  With no hot
-    key this is the plain join.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("hot_key_join supports inner and left joins")
-    values = hot_key_values(fact, keys, min_share)
-    if not values:
-        return fact.join(dim, on=list(keys), how=how)
-    hot = key_in(keys, values)
-    joined_hot = fact.where(hot).join(broadcast_if_small(dim.where(hot)), on=list(keys), how=how)
-    joined_cold = fact.where(~hot).join(dim, on=list(keys), how=how)
-    return joined_hot.unionByName(joined_cold)
+    salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")

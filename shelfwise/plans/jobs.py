@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.plans import promotion_checks as PC
 from shelfwise.plans import promotions as P
 from shelfwise.plans import quality as QC
-from shelfwise.plans import runs
+from shelfwise.plans import report_views, runs
 from shelfwise.plans import sales_metrics as M
 from shelfwise.plans import sales_questions as Q
 from shelfwise.plans import sales_reports as D
@@ -146,11 +146,11 @@ def declining_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return D.monthly_product_revenue(_sales(spark, root), view_name="monthly_product_revenue")
+    return report_views.monthly_product_revenue_view(tune(spark), root)
 
 
 def customer_sales_region(spark: SparkSession, root: str) -> DataFrame:
-    return D.customer_sales_region(_sales(spark, root), view_name="customer_sales_region")
+    return report_views.customer_sales_region_view(tune(spark), root)
 
 
 SALES_PROCEDURES: dict[str, Callable[..., DataFrame]] = {
@@ -329,7 +329,7 @@ def campaign_revenue_uplift_corrected(spark: SparkSession, root: str) -> DataFra
 
 
 def product_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
-    return P.product_campaign_summary(_promo(spark, root), view_name="product_campaign_summary")
+    return report_views.product_campaign_summary_view(tune(spark), root)
 
 
 def campaign_top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -413,29 +413,25 @@ def _fresh_stream(spark: SparkSession, database: str, table: str) -> tuple[str,
     return f"{run}/tables", f"{run}/checkpoint"
 
 
-SALES_FILES = "fact_sales_monthly*.parquet"
-EVENT_FILES = "fact_events*.parquet"
-
-
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
     tables, ck = _fresh_stream(spark, "sales", "fact_sales_monthly_stream")
-    q = S.start_sales_load(spark, root, SALES_FILES, root=tables, checkpoint=ck)
+    q = S.start_sales_load(spark, *S.table_source(spark, root, "fact_sales_monthly"), root=tables, checkpoint=ck)
     return S.run_to_end(q, spark, "sales", "fact_sales_monthly_stream")
 
 
 def streaming_monthly_units(spark: SparkSession, root: str) -> DataFrame:
     tables, ck = _fresh_stream(spark, "sales", "monthly_units_live")
-    q = S.start_monthly_units(spark, root, SALES_FILES, root=tables, checkpoint=ck)
+    q = S.start_monthly_units(spark, *S.table_source(spark, root, "fact_sales_monthly"), root=tables, checkpoint=ck)
     return S.run_to_end(q, spark, "sales", "monthly_units_live")
 
 
 def streaming_campaign_uplift(spark: SparkSession, root: str) -> DataFrame:
     tables, ck = _fresh_stream(spark, "retail_events", "campaign_uplift_live")
-    q = S.start_campaign_uplift(spark, root, EVENT_FILES, root=tables, checkpoint=ck)
+    q = S.start_campaign_uplift(spark, *S.table_source(spark, root, "fact_events"), root=tables, checkpoint=ck)
     return S.run_to_end(q, spark, "retail_events", "campaign_uplift_live")
 
 
 def streaming_sales_dedup(spark: SparkSession, root: str) -> DataFrame:
     tables, ck = _fresh_stream(spark, "sales", "fact_sales_distinct")
-    q = S.start_sales_dedup(spark, root, SALES_FILES, root=tables, checkpoint=ck)
+    q = S.start_sales_dedup(spark, *S.table_source(spark, root, "fact_sales_monthly"), root=tables, checkpoint=ck)
     return S.run_to_end(q, spark, "sales", "fact_sales_distinct")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.columns import ci_ai, in_units_of, percent_change, units
 from shelfwise.functions.sql_text import ci_key_sql, ratio_sql
 from shelfwise.operators.ranking import merge_names, top_k, top_k_with_ties, with_rank
-from shelfwise.sources.tables import PromotionTables, publish_view
+from shelfwise.sources.tables import PromotionTables
 
 DEC2 = T.DecimalType(38, 2)
 BEFORE = "quantity_sold_before_promo"
@@ -216,12 +216,9 @@ def _per_product_campaign(p: PromotionTables) -> DataFrame:
     )
 
 
-def product_campaign_summary(p: PromotionTables, view_name: str | None = None) -> DataFrame:
-    """Units before, during, uplift and revenue during, per product name and campaign.
-
-    With ``view_name`` it is published as a session view re-evaluated on each read.
-    """
-    out = _per_product_campaign(p).select(
+def product_campaign_summary(p: PromotionTables) -> DataFrame:
+    """Units before, during, uplift and revenue during, per product name and campaign."""
+    return _per_product_campaign(p).select(
         "product_name",
         "campaign_name",
         "before_qty",
@@ -229,7 +226,6 @@ def product_campaign_summary(p: PromotionTables, view_name: str | None = None) -
         (F.col("after_qty") - F.col("before_qty")).alias("uplift"),
         F.col("rev_after").cast(DEC2).alias("revenue_after"),
     )
-    return publish_view(out, view_name) if view_name else out
 
 
 def campaign_top_products(p: PromotionTables, n: int = 5, show_after: bool = False) -> DataFrame:

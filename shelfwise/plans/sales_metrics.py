@@ -69,9 +69,8 @@ def customer_net_invoice_sales(t: SalesTables) -> DataFrame:
 
 def market_fiscal_revenue(t: SalesTables) -> DataFrame:
     """Units and revenue per market and fiscal year; repeated price rows pair twice."""
-    per_code = sum_quantities(t.sales, ["customer_code", "product_code", "fiscal_year"])
-    with_market = per_code.join(t.customer.select("customer_code", "market"), "customer_code")
-    per_market = sum_quantities(with_market, ["market", "product_code", "fiscal_year"], qty="qty")
+    with_market = t.sales.join(t.customer.select("customer_code", "market"), "customer_code")
+    per_market = sum_quantities(with_market, ["market", "product_code", "fiscal_year"])
     return (
         _priced(per_market, t)
         .groupBy("market", "fiscal_year")
@@ -97,11 +96,8 @@ def product_yearly_margin(t: SalesTables) -> DataFrame:
 def channel_quarter_revenue(t: SalesTables) -> DataFrame:
     """Revenue per channel, fiscal year and fiscal quarter (whole months)."""
     sales = t.sales.where(F.col("date").isNotNull()).withColumn("fiscal_quarter", fiscal_quarter_of("date"))
-    per_code = sum_quantities(sales, ["customer_code", "product_code", "fiscal_year", "fiscal_quarter"])
-    with_channel = per_code.join(t.customer.select("customer_code", "channel"), "customer_code")
-    per_channel = sum_quantities(
-        with_channel, ["channel", "product_code", "fiscal_year", "fiscal_quarter"], qty="qty"
-    )
+    with_channel = sales.join(t.customer.select("customer_code", "channel"), "customer_code")
+    per_channel = sum_quantities(with_channel, ["channel", "product_code", "fiscal_year", "fiscal_quarter"])
     return (
         _priced(per_channel, t)
         .groupBy("channel", "fiscal_year", "fiscal_quarter")
@@ -185,7 +181,7 @@ def customer_discount_change(t: SalesTables, y0: int = 2020, y1: int = 2021) ->
     )
 
 
-def approx_distinct_products_by_year(t: SalesTables, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_products_by_year(t: SalesTables, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct product codes sold per fiscal year.
 
     Each task keeps a fixed-size sketch per year, so memory does not grow

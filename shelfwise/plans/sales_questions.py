@@ -131,9 +131,11 @@ def top_discount_customers(
     year.  ``fy`` restricts both the rows and the threshold to one year.
     """
     disc = t.discount if fy is None else t.discount.where(F.col("fiscal_year") == fy)
-    threshold = disc.agg(F.avg("pre_invoice_discount_pct")).scalar()
+    # Compared as discount * count > sum, which is exact; a mean would be rounded.
+    given = disc.agg(F.sum("pre_invoice_discount_pct").alias("total"), F.count("pre_invoice_discount_pct").alias("n"))
+    total, n_given = given.select("total").scalar(), given.select(F.col("n").cast("decimal(18,0)")).scalar()
     local = t.customer.where(F.col("market") == market).select("customer_code", "customer")
-    rows = disc.join(local, "customer_code").where(F.col("pre_invoice_discount_pct") > threshold)
+    rows = disc.join(local, "customer_code").where(F.col("pre_invoice_discount_pct") * n_given > total)
     best = top_k(
         rows,
         [F.desc("pre_invoice_discount_pct"), F.asc("customer_code"), F.asc_nulls_first("customer")],

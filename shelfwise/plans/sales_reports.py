@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.columns import exact_ratio, units, year_month
 from shelfwise.functions.sql_text import ratio_sql
-from shelfwise.operators.joins import hot_key_join
 from shelfwise.operators.pricing import join_rate_totals, sum_quantities
 from shelfwise.operators.ranking import top_k
-from shelfwise.sources.tables import SalesTables, publish_view, snapshot_table
+from shelfwise.sources.tables import SalesTables, snapshot_table
 
 DEC2 = T.DecimalType(38, 2)
 DEC4 = T.DecimalType(38, 4)
@@ -163,32 +162,20 @@ def declining_products(t: SalesTables, y0: int = 2020, y1: int = 2021) -> DataFr
     ).select("product_code", f"sales_{y0}", f"sales_{y1}")
 
 
-def monthly_product_revenue(t: SalesTables, view_name: str | None = None) -> DataFrame:
-    """Revenue per stored sales date and product code at year-matched price.
-
-    With ``view_name`` the result is published as a session view that is
-    re-evaluated against the current tables on every read.
-    """
+def monthly_product_revenue(t: SalesTables) -> DataFrame:
+    """Revenue per stored sales date and product code at year-matched price."""
     per_key = sum_quantities(t.sales, ["date", "product_code", "fiscal_year"])
     priced = join_rate_totals(per_key, t.price, YEAR, "gross_price", "price")
     named = priced.join(t.product.select("product_code", "product"), "product_code")
-    out = named.groupBy("date", "product_code", "product").agg(
+    return named.groupBy("date", "product_code", "product").agg(
         F.sum(F.col("qty") * F.col("price_sum")).cast(DEC4).alias("revenue")
     )
-    return publish_view(out, view_name) if view_name else out
 
 
-def customer_sales_region(t: SalesTables, view_name: str | None = None) -> DataFrame:
-    """Every sales row that has a customer, with its name, market and region.
-
-    Not aggregated.  The customer join splits off accounts holding a large
-    share of the rows (``hot_key_join``) so that no single task receives
-    one giant account.  With ``view_name`` it is published as a view.
-    """
+def customer_sales_region(t: SalesTables) -> DataFrame:
+    """Every sales row that has a customer, with its name, market and region; not aggregated."""
     cust = t.customer.select("customer_code", "customer", "market", "region")
-    joined = hot_key_join(t.sales, cust, ["customer_code"], how="inner")
-    out = joined.select("date", "customer", "market", "region", "product_code", "sold_quantity")
-    return publish_view(out, view_name) if view_name else out
+    return t.sales.join(cust, "customer_code").select("date", "customer", "market", "region", "product_code", "sold_quantity")
 
 
 def top_products_by_sales(t: SalesTables, n: int = 10) -> DataFrame:

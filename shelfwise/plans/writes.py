@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import any_null, month_start, units
-from shelfwise.operators.joins import broadcast_if_small, hot_key_values, key_in
+from shelfwise.operators.joins import salted_join
 from shelfwise.plans.promotion_checks import EVENT_COLUMNS, check_promotion_constraints
 from shelfwise.plans.quality import SALES_COLUMNS, SPAN_END, SPAN_START
 from shelfwise.sources.tables import (
@@ -23,7 +23,6 @@ from shelfwise.sources.tables import (
     SalesTables,
     default_table_root,
     replace_table,
-    spread,
 )
 
 
@@ -71,46 +70,26 @@ def load_promotion_tables(
         raise ConstraintViolation(f"promotion tables break declared rules: {detail}")
     root = root or default_table_root(spark)
     for name, df in p.as_dict().items():
-        part = ("campaign_id",) if name == "fact_events" else ()
-        replace_table(df, name, database, root, partition_by=part)
+        replace_table(df, name, database, root)
     return _row_counts(spark, database, list(p.as_dict()), "table_name")
 
 
-def enrich_sales(t: SalesTables, hot_share: float = 0.01) -> DataFrame:
+def enrich_sales(t: SalesTables) -> DataFrame:
     """Every sales row with customer, product and year-matched rates attached.
 
     Left joins keep every sale; a rate key with k rows repeats the sale k
-    times.  Accounts holding at least ``hot_share`` of the rows are split
-    off first: their rows meet a broadcast of just their customer and
-    discount rows (counted first, see ``broadcast_if_small``), so one huge
-    account never lands in a single task of a customer-keyed shuffle.
+    times.  All joins are salted, because one account or product may hold a
+    large share of the rows.
     """
-    cust = t.customer.select("customer_code", "customer", "channel", "market")
-    prod = t.product.select("product_code", "product", "division", "segment")
-    price = t.price.select("product_code", "fiscal_year", "gross_price")
-    cost = t.cost.select("product_code", F.col("cost_year").alias("fiscal_year"), "manufacturing_cost")
-    disc = t.discount.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
-
-    def attach(sales: DataFrame, c: DataFrame, d: DataFrame) -> DataFrame:
-        return (
-            sales.join(c, "customer_code", "left")
-            .join(prod, "product_code", "left")
-            .join(price, ["product_code", "fiscal_year"], "left")
-            .join(cost, ["product_code", "fiscal_year"], "left")
-            .join(d, ["customer_code", "fiscal_year"], "left")
-        )
-
-    values = hot_key_values(t.sales, ["customer_code"], hot_share)
-    sales = spread(t.sales)
-    if values:
-        hot = key_in(["customer_code"], values)
-        hot_rows = attach(
-            sales.where(hot), broadcast_if_small(cust.where(hot)), broadcast_if_small(disc.where(hot))
-        )
-        cold_rows = attach(sales.where(~hot), cust, disc)
-        joined = hot_rows.unionByName(cold_rows)
-    else:
-        joined = attach(sales, cust, disc)
+    joined = t.sales
+    for dim, keys in (
+        (t.customer.select("customer_code", "customer", "channel", "market"), ["customer_code"]),
+        (t.product.select("product_code", "product", "division", "segment"), ["product_code"]),
+        (t.price.select("product_code", "fiscal_year", "gross_price"), ["product_code", "fiscal_year"]),
+        (t.cost.select("product_code", F.col("cost_year").alias("fiscal_year"), "manufacturing_cost"), ["product_code", "fiscal_year"]),
+        (t.discount.select("customer_code", "fiscal_year", "pre_invoice_discount_pct"), ["customer_code", "fiscal_year"]),
+    ):
+        joined = salted_join(joined, dim, keys, SALES_COLUMNS)
     return joined.select(
         *SALES_COLUMNS,
         "customer",
@@ -159,10 +138,11 @@ def enrich_events(p: PromotionTables) -> DataFrame:
 def events_enriched_write(
     spark: SparkSession, p: PromotionTables, database: str = "retail_events", root: str | None = None
 ) -> DataFrame:
-    """Write ``enrich_events`` as table ``events_enriched``, partitioned by campaign."""
-    return replace_table(
-        enrich_events(p), "events_enriched", database, root or default_table_root(spark), partition_by=("campaign_id",)
-    )
+    """Write ``enrich_events`` as table ``events_enriched``.
+
+    Not partitioned: folder names cannot tell an empty campaign id from NULL.
+    """
+    return replace_table(enrich_events(p), "events_enriched", database, root or default_table_root(spark))
 
 
 def events_dedup_write(
@@ -192,6 +172,9 @@ def sales_monthly_grain_rollup(
     )
 
 
+# Extra copies of one row that are written out at a time.
+COPIES_PER_RUN = 100_000
+
 REJECT_REASONS = ["null_field", "out_of_range", "non_positive", "unknown_product", "duplicate"]
 
 
@@ -207,7 +190,7 @@ def split_clean_sales(
     distinct list joined to the sales, never collected.
     """
     known = t.product.select("product_code").where(F.col("product_code").isNotNull()).distinct()
-    flagged = t.sales.join(known.withColumn("_known", F.lit(True)), "product_code", "left")
+    flagged = salted_join(t.sales, known.withColumn("_known", F.lit(True)), ["product_code"], SALES_COLUMNS)
     d, q = F.col("date"), F.col("sold_quantity")
     reason = (
         F.when(any_null(*SALES_COLUMNS), "null_field")
@@ -218,9 +201,10 @@ def split_clean_sales(
     tagged = flagged.withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     clean = valid.select(*SALES_COLUMNS)
-    extra = valid.where(F.col("_n") > 1).select(
-        *SALES_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy")
-    )
+    # Copies are written out in runs, so a row repeated very often needs no huge array.
+    run = F.lit(COPIES_PER_RUN)
+    runs = valid.where(F.col("_n") > 1).select(*SALES_COLUMNS, "_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") - 1, run)).alias("_from"))
+    extra = runs.select(*SALES_COLUMNS, F.explode(F.sequence("_from", F.least(F.col("_from") + run - 1, F.col("_n") - 1))).alias("_copy"))
     quarantine = (
         tagged.where(F.col("reason").isNotNull())
         .select(*SALES_COLUMNS, "reason")

@@ -3,7 +3,7 @@
 * ``load_typed``      - read a Parquet table under a declared schema
 * ``SalesTables`` / ``PromotionTables`` - the two bundles the reports take
 * ``replace_table``   - write a DataFrame as a named table, replacing it
-* ``publish_view``    - name a query that is re-evaluated on every read
+* ``publish_view``    - name SQL over the tables' places, read anew each time
 * ``snapshot_table``  - freeze a result for the rest of the session
 
 Reads go through ``spark.read.parquet`` so that column pruning and
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,30 +23,22 @@ from shelfwise.session import shared_dir
 from shelfwise.sources import schemas as S
 
 
-def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    cols: list[Column] = []
-    present = set(df.columns)
-    for f in schema.fields:
-        if f.name in present:
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool = False) -> DataFrame:
     """Read the Parquet data at ``path`` under the declared ``schema``.
 
-    By default the schema is handed to the reader, so no file footer is read
-    on the driver to infer one; columns are matched by name and a declared
-    column missing from the files reads as NULL.  The Parquet reader widens
+    A declared column that the files lack is an error, never a column of
+    NULLs; other columns of the files are not read.  The Parquet reader widens
     compatible physical types (int to bigint, narrower decimals to wider).
-    With ``cast=True`` the file schema is inferred and every column is cast
-    to its declared type instead, for files written with other types.
-    Nothing is dropped, trimmed or deduplicated either way.
+    With ``cast=True`` every column is cast to its declared type instead, for
+    files written with other types.  Nothing is dropped, trimmed or
+    deduplicated either way.
     """
+    found = spark.read.parquet(path)
+    missing = [f.name for f in schema.fields if f.name not in found.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
     if cast:
-        return _cast_to(spark.read.parquet(path), schema)
+        return found.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -130,21 +122,6 @@ class PromotionTables(_TableBundle):
     _SCHEMAS = S.PROMOTION_SCHEMAS
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` tasks (default: the default parallelism).
-
-    A row-preserving job (an enrichment or a copy) runs one task per input
-    split, so a table stored as a few large row groups would be processed by
-    a few cores.  Only then is it spread round-robin; a table that already
-    has enough splits, as any large table on a cluster does, is returned
-    unchanged and no shuffle is added.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every row and column of one table under its declared schema."""
     schema = {**S.SALES_SCHEMAS, **S.PROMOTION_SCHEMAS}[name]
@@ -186,10 +163,17 @@ def default_table_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/tables"
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name ``df`` as a session view; each read re-runs its plan on current data."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, sql: str, root: str, database: str | None = None) -> DataFrame:
+    """Name ``sql`` as a view and read it; ``{table}`` in it stands for that table in the folder ``root``.
+
+    The view names the tables' places, not their present files, so each read
+    sees rows added later.  Without ``database`` it belongs to the session;
+    with one it is permanent and replaces an earlier view of that name.
+    """
+    names = {n: f"parquet.`{table_path(root, n)}`" for n in (*S.SALES_SCHEMAS, *S.PROMOTION_SCHEMAS)}
+    full = f"`{database}`.`{name}`" if database else f"`{name}`"
+    spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW {full} AS {sql.format(**names)}")
+    return spark.table(full)
 
 
 def snapshot_table(df: DataFrame, name: str) -> DataFrame:

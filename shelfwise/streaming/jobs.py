@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.functions.columns import units, year_month
 from shelfwise.session import shared_dir
 from shelfwise.sources.schemas import FACT_EVENTS, FACT_SALES_MONTHLY
-from shelfwise.sources.tables import default_table_root
+from shelfwise.sources.tables import default_table_root, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,6 +48,18 @@ def read_arriving(
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """(folder, file filter) that stream the table ``name`` stored under ``root``.
+
+    A table kept as a folder streams all its Parquet files; one kept as a
+    single file is picked out of the folder that holds it.
+    """
+    path = table_path(root, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if store.getFileStatus(place).isDirectory() else (root, f"{name}.parquet")
+
+
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
     """A stable checkpoint folder per job and source, under the shared folder."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
@@ -177,8 +189,6 @@ def start_sales_dedup(
     partitioned by row hash across the cluster, so a copy arriving any time
     later is still recognised.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     rows = read_arriving(spark, folder, FACT_SALES_MONTHLY, file_glob, max_files_per_trigger)
     root = root or default_table_root(spark)
     checkpoint = checkpoint or stream_location(spark, f"{database}.{table}", folder + file_glob)
@@ -191,7 +201,14 @@ def start_sales_dedup(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.toTable(f"`{database}`.`{table}`")
+    # A query keeps the settings it starts with; other queries of the session keep theirs.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        return writer.toTable(f"`{database}`.`{table}`")
+    finally:
+        spark.conf.set(setting, before)
 
 
 def run_to_end(query: StreamingQuery, spark: SparkSession, database: str, table: str) -> DataFrame:

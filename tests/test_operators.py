@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import columns as C
 from shelfwise.operators import (
-    broadcast_if_small,
-    hot_key_join,
-    hot_keys,
     join_rate_totals,
     not_in,
     sum_quantities,
     top_k,
     top_k_with_ties,
 )
-from shelfwise.operators.joins import hot_key_values, key_in
+from shelfwise.operators.joins import salted_join
 from shelfwise.operators.ranking import merge_names
-from shelfwise.sources.tables import SalesTables, spread
+from shelfwise.sources.tables import SalesTables
 
 
 def _bag(df):
@@ -38,33 +35,6 @@ def test_not_in_follows_sql_null_rules(spark):
     assert _bag(not_in(left, empty, "k")) == Counter({(1,): 1, (2,): 1, (None,): 1, (3,): 1})
 
 
-def test_hot_keys_are_those_over_the_share(spark):
-    rows = [(7,)] * 40 + [(i,) for i in range(60)] + [(None,)] * 3
-    fact = spark.createDataFrame(rows, "k int")
-    assert _bag(hot_keys(fact, ["k"], 0.2)) == Counter({(7,): 1})
-
-
-def test_hot_key_join_is_the_plain_join(spark):
-    # one key holds a third of the rows; the dimension repeats a key and
-    # misses others, and the fact has NULL keys
-    fact_rows = [(1, i) for i in range(50)] + [(k % 9, k) for k in range(100)] + [(None, -1), (None, -2)]
-    fact = spark.createDataFrame(fact_rows, "k int, v int")
-    dim = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (42, "z"), (None, "n")], "k int, name string")
-    for how in ("inner", "left"):
-        want = _bag(fact.join(dim, "k", how))
-        got = _bag(hot_key_join(fact, dim, ["k"], how=how, min_share=0.1))
-        assert got == want, how
-
-
-def test_broadcast_if_small_checks_the_size(spark):
-    df = spark.range(10)
-    hinted = broadcast_if_small(df, max_rows=10)
-    unhinted = broadcast_if_small(df, max_rows=9)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString().lower()
-    assert unhinted.count() == hinted.count() == 10
-
-
 def test_rate_totals_equal_the_row_level_join(spark):
     # repeated rate rows count once per pair; a NULL rate adds nothing
     sales = spark.createDataFrame(
@@ -134,38 +104,6 @@ def test_hex_ids_reject_mangled_numbers(spark):
     assert out == [True, False, False, False, None]
 
 
-def test_hot_key_join_on_two_keys_is_the_plain_join(spark):
-    # (1, 2020) holds half of the rows; NULLs in either key column never match
-    fact_rows = [(1, 2020, i) for i in range(40)] + [(k % 5, 2019 + k % 3, k) for k in range(40)]
-    fact_rows += [(None, 2020, -1), (1, None, -2), (None, None, -3)]
-    fact = spark.createDataFrame(fact_rows, "k int, y int, v int")
-    dim = spark.createDataFrame(
-        [(1, 2020, 0.1), (1, 2020, 0.2), (2, 2021, 0.3), (None, 2020, 0.4), (1, None, 0.5)],
-        "k int, y int, rate double",
-    )
-    for how in ("inner", "left"):
-        want = _bag(fact.join(dim, ["k", "y"], how))
-        got = _bag(hot_key_join(fact, dim, ["k", "y"], how=how, min_share=0.2))
-        assert got == want, how
-
-
-def test_hot_key_values_leave_out_null_keys(spark):
-    fact = spark.createDataFrame([(None,)] * 30 + [(5,)] * 30 + [(i,) for i in range(40)], "k int")
-    assert hot_key_values(fact, ["k"], 0.2) == [(5,)]
-    match = key_in(["k"], [(5,)])
-    assert _bag(fact.where(match)) == Counter({(5,): 31})
-    assert fact.where(~match).count() == 69
-
-
-def test_spread_keeps_every_row(spark):
-    df = spark.createDataFrame([(i % 7, None if i % 11 == 0 else i) for i in range(200)], "k int, v int").coalesce(1)
-    spread_out = spread(df, 4)
-    assert spread_out.rdd.getNumPartitions() >= 4
-    assert _bag(spread_out) == _bag(df)
-    wide = df.repartition(6)
-    assert spread(wide, 4) is wide
-
-
 def test_table_bundle_reads_only_the_tables_it_is_asked_for(spark, small_dir, tmp_path):
     # a folder holding only the product table: reports on it still run
     only = tmp_path / "only_product"
