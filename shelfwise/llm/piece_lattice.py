@@ -131,7 +131,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     others = docs.select(*marks, "text").mapInArrow(rare, "_a long, _b long, word string").repartition("_a").dropDuplicates(["_a", "_b", "word"])
     by_text = encode_words(others, model).groupBy("_a", "_b").agg(F.collect_list(F.struct("word", "ids")).alias("_words"))
-    joined = docs.select("*", *marks).join(by_text, ["_a", "_b"], "left").select(*names, "_words")
+    joined = docs.select(F.struct(*names).alias("_row"), *marks).join(by_text, ["_a", "_b"], "left").select("_row.*", "_words")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -169,7 +169,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
             texts = pa.array([decode_ids(ids or [], model) for ids in batch.column(names.index("ids")).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*names, "decoded"])
 
-    return encoded.mapInArrow(decode, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
 def piece_model(path: str | None = None) -> PieceModel:
