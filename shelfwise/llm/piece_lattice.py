@@ -1,21 +1,25 @@
 """SentencePiece encoding by a relational lattice, and decoding.
 
-Words are encoded as tables: every substring up to the longest piece is
-joined to the piece table, the matches are the edges of the word's lattice,
-and a higher-order ``aggregate`` folds them to the path with the best total
-score.  Frequent words are encoded once and sent to all tasks; their number
-has a fixed bound.  All other words are encoded in the same way next to the
-document that holds them.  A text is the concatenation of its words' ids.
+Texts are cut into parts that no piece crosses, such as words and runs of
+marks.  Each distinct part is encoded once, as tables: every substring up to
+the longest piece is joined to the piece table, the matches are the edges of
+the part's lattice, and a higher-order ``aggregate`` folds them to the path
+with the best total score.  A bounded number of frequent parts is sent to all
+tasks; all others are joined to the documents that hold them.  A text is the
+concatenation of its parts' ids.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +29,17 @@ from pyspark.sql import types as T
 from shelfwise.llm.staging import read_table, stage
 
 SPACE = "▁"
-# Frequent words held by every task, and how often a batch must hold a word to propose it.
-FREQUENT_WORDS = 1 << 17
-LEAST_COUNT = 3
-# Longer words are encoded in parts of this many code points.
-LONGEST_WORD = 64
+# Letters or other characters, with the space before them: no piece mixes the two ("²" goes with the others).
+PART = re.compile(rf"{SPACE}?[^\W\d_²]+|{SPACE}?(?:[^\w{SPACE}]|[\d_²])+|{SPACE}")
+# Frequent parts held by every task.
+FREQUENT_PARTS = 1 << 17
+# Longer parts are encoded in pieces of this many code points.
+LONGEST_PART = 64
+# Parts whose lattices one task holds in memory.
+PARTS_PER_TASK = 20_000
+# Words whose ids a task remembers, and texts it handles at a time.
+REMEMBERED_WORDS = 1 << 17
+TEXTS_AT_ONCE = 500
 
 
 class PieceModel(NamedTuple):
@@ -49,13 +59,17 @@ class PieceModel(NamedTuple):
         return cls([(model.id_to_piece(i), i, model.get_score(i)) for i in normal], sorted(bytes_of, key=bytes_of.get), texts)
 
 
-def split_units(text: str) -> list[str]:
-    """Parts of ``text`` that no piece crosses: words with the space before them, and line breaks."""
-    marked = f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ")
-    units = marked.split(" ")
-    if max(map(len, units)) > LONGEST_WORD:
-        units = [u[i : i + LONGEST_WORD] for u in units for i in range(0, max(len(u), 1), LONGEST_WORD)]
-    return units
+def split_words(text: str) -> list[str]:
+    """Words of ``text`` with the space before them, and line breaks; some may be empty."""
+    return f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ")
+
+
+def split_parts(word: str) -> list[str]:
+    """The parts of ``word``, which are encoded apart."""
+    parts = PART.findall(word)
+    if len(word) > LONGEST_PART:
+        return [p[i : i + LONGEST_PART] for p in parts for i in range(0, len(p), LONGEST_PART)]
+    return parts
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -88,22 +102,21 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return lattice.select(*keys, F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
-def frequent_words(docs: DataFrame) -> DataFrame:
-    """At most ``FREQUENT_WORDS`` words that are frequent over all texts.
-
-    Which words these are only decides where a word is encoded, not how.
-    """
+def count_parts(docs: DataFrame) -> DataFrame:
+    """(word, n): every distinct part of all texts, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
+            words: Counter[str] = Counter()
             for text in batch.column(0):
-                counts.update(split_units(text.as_py() or ""))
-            often = [(w, c) for w, c in counts.items() if c >= LEAST_COUNT]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([c for _, c in often], pa.int64())], names=["word", "n"])
+                words.update(split_words(text.as_py() or ""))
+            parts: Counter[str] = Counter()
+            for word, n in words.items():
+                for part in split_parts(word):
+                    parts[part] += n
+            yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.string()), pa.array(list(parts.values()), pa.int64())], names=["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word")
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -116,42 +129,48 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     docs = docs.drop("ids")
     names, text_at = docs.columns, docs.columns.index("text")
-    encoded = encode_words(stage(frequent_words(docs), "frequent-words"), model).toArrow()
-    table = dict(zip(encoded["word"].to_pylist(), encoded["ids"].to_pylist())) | {"": []}
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    text = F.coalesce("text", F.lit(""))
-    marks = [F.xxhash64(text).alias("_a"), F.xxhash64(text, F.lit(1)).alias("_b")]
+    parts = stage(count_parts(docs), "parts")
+    encoded = stage(encode_words(parts.repartition(parts.count() // PARTS_PER_TASK + 1, "word"), model), "encoded-parts")
+    # Which parts are frequent only decides how their ids travel, not what they are.
+    frequent = encoded.orderBy(F.desc("n"), "word").limit(FREQUENT_PARTS).select("word", "ids").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast({w: _packed(ids) for w, ids in zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())})
+    # Texts whose hashes agree by chance share one list of parts, which serves both.
+    mark = F.xxhash64("text").alias("_mark")
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            found = [[w for w in dict.fromkeys(split_units(t or "")) if w not in known] for t in batch.column(2).to_pylist()]
-            at = pa.array([i for i, words in enumerate(found) for _ in words], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(list(chain.from_iterable(found)), pa.string())], names=["_a", "_b", "word"])
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(first, TEXTS_AT_ONCE)
+                found = [{p for w in set(split_words(t or "")) if w not in known for p in split_parts(w) if p not in known} for t in rows.column(1).to_pylist()]
+                at = pa.array([i for i, parts in enumerate(found) for _ in parts], pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(at), pa.array(list(chain.from_iterable(found)), pa.string())], names=["_mark", "word"])
 
-    others = docs.select(*marks, "text").mapInArrow(rare, "_a long, _b long, word string").repartition("_a").dropDuplicates(["_a", "_b", "word"])
-    by_text = encode_words(others, model).groupBy("_a", "_b").agg(F.collect_list(F.struct("word", "ids")).alias("_words"))
-    joined = docs.select(F.struct(*names).alias("_row"), *marks).join(by_text, ["_a", "_b"], "left").select("_row.*", "_words")
+    others = docs.select(mark, "text").mapInArrow(rare, "_mark long, word string")
+    by_text = others.join(encoded.drop("n"), "word").groupBy("_mark").agg(F.collect_list(F.struct("word", "ids")).alias("_parts"))
+    joined = docs.select(F.struct(*names).alias("_row"), mark).join(by_text, "_mark", "left").select("_row.*", "_parts")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, remembered = shared.value, {}
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows, ids = batch.slice(first, 500), []
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows, ids = batch.slice(first, TEXTS_AT_ONCE), []
+                if len(remembered) > REMEMBERED_WORDS:
+                    remembered.clear()
                 for text, own in zip(rows.column(text_at).to_pylist(), rows.column(len(names)).to_pylist()):
-                    table = {w["word"]: w["ids"] for w in own or ()}
-                    ids.append(pa.array(list(chain.from_iterable(table[u] if u in table else known[u] for u in split_units(text or ""))), pa.int32()))
-                lists = pa.ListArray.from_arrays(pa.array([0, *_running(map(len, ids))], pa.int32()), pa.concat_arrays(ids))
+                    table, words = {p["word"]: p["ids"] for p in own or ()}, split_words(text or "")
+                    for word in set(words).difference(remembered):
+                        remembered[word] = b"".join([known[p] if p in known else _packed(table[p]) for p in split_parts(word)])
+                    ids.append(b"".join(map(remembered.__getitem__, words)))
+                bounds = pa.array([0, *accumulate(len(packed) // 4 for packed in ids)], pa.int32())
+                lists = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([*rows.columns[: len(names)], lists], names=[*names, "ids"])
 
     return joined.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
-def _running(numbers: Iterator[int]) -> Iterator[int]:
-    total = 0
-    for n in numbers:
-        total += n
-        yield total
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def decode_ids(ids: list[int], model: PieceModel) -> str:

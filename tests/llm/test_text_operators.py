@@ -173,6 +173,12 @@ def test_pieces_decode_to_the_text(docs, empty):
     assert piece_lattice.encode_documents(empty, model).count() == 0
 
 
+def test_no_piece_crosses_parts():
+    pieces = [p for p, _, _ in piece_lattice.piece_model().pieces if p.strip(piece_lattice.SPACE)]
+    assert all(piece_lattice.split_parts(p) == [p] for p in pieces)
+    assert "".join(piece_lattice.split_parts("▁a1_▁▁.é½²\t" * 9)) == "▁a1_▁▁.é½²\t" * 9
+
+
 def test_mix_meets_the_targets(spark, docs, empty):
     rng = random.Random(5)
     rows = [(i, _prose(rng, rng.randint(1, 60)), s) for i, s in enumerate(["a"] * 400 + ["b"] * 90 + ["c"] * 60 + [None] * 50)]
