@@ -161,12 +161,10 @@ def sales_missing_rates(t: SalesTables) -> DataFrame:
     """Per fiscal year, sales rows lacking a price, a cost or a discount for their year.
 
     Rate keys holding a non-NULL rate are reduced to distinct keys and
-    left-joined to per-key sales counts, so the fact is aggregated before
-    any join and hot keys are already collapsed.
+    left-joined to sales counts per product and per customer, so the fact is
+    aggregated before any join and hot keys are already collapsed.
     """
-    per_key = t.sales.where(F.col("fiscal_year").isNotNull()).groupBy(
-        "fiscal_year", "product_code", "customer_code"
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    sales = t.sales.where(F.col("fiscal_year").isNotNull())
 
     def has(df: DataFrame, keys: dict[str, str], rate: str, flag: str) -> DataFrame:
         return (
@@ -181,11 +179,11 @@ def sales_missing_rates(t: SalesTables) -> DataFrame:
     disc = has(
         t.discount, {"customer_code": "customer_code", "fiscal_year": "fiscal_year"}, "pre_invoice_discount_pct", "_d"
     )
-    per_product = per_key.groupBy("fiscal_year", "product_code").agg(F.sum("rows").alias("rows"))
+    per_product = sales.groupBy("fiscal_year", "product_code").agg(F.count(F.lit(1)).alias("rows"))
     prod_flags = per_product.join(price, ["product_code", "fiscal_year"], "left").join(
         cost, ["product_code", "fiscal_year"], "left"
     )
-    per_customer = per_key.groupBy("fiscal_year", "customer_code").agg(F.sum("rows").alias("rows"))
+    per_customer = sales.groupBy("fiscal_year", "customer_code").agg(F.count(F.lit(1)).alias("rows"))
     cust_flags = per_customer.join(disc, ["customer_code", "fiscal_year"], "left")
     a = prod_flags.groupBy("fiscal_year").agg(
         F.sum("rows").alias("sales_rows"),

@@ -1,10 +1,11 @@
 """Further sales metrics: net invoice sales, margins, market and channel
 revenue, growth, shares, running totals and approximate aggregates.
 
-All revenue here is at year-matched list price.  Sales are summed to the
-grain of each join key before they meet a dimension or a rate table (see
-``operators.pricing``), so the fact is shuffled once, already reduced by
-map-side aggregation, and a dominant account cannot overload one task.
+All revenue here is at year-matched list price.  Where sales shrink much when
+summed by product and year, they meet the rate tables as such totals (see
+``operators.pricing``).  Reports per customer, market or channel join the
+small tables first, which Spark broadcasts while they are small, and so
+shuffle only rows already reduced to the report's own groups.
 """
 
 from __future__ import annotations
@@ -49,10 +50,8 @@ def customer_net_invoice_sales(t: SalesTables) -> DataFrame:
     year-matched revenue of the customer-year and d runs over non-NULL
     discounts.  Sales lacking either rate drop.
     """
-    per_key = sum_quantities(t.sales, ["customer_code", "product_code", "fiscal_year"])
-    per_cust = _priced(per_key, t).groupBy("customer_code", "fiscal_year").agg(
-        F.sum("revenue").alias("r")
-    )
+    priced = _priced(t.sales.withColumn("qty", units()), t)
+    per_cust = priced.groupBy("customer_code", "fiscal_year").agg(F.sum("revenue").alias("r"))
     disc = t.discount.groupBy("customer_code", "fiscal_year").agg(
         F.count(F.lit(1)).alias("d_rows"),
         (F.count("pre_invoice_discount_pct") - F.sum("pre_invoice_discount_pct")).alias("keep"),
@@ -126,9 +125,8 @@ def customer_units_growth(t: SalesTables, y0: int = 2020, y1: int = 2021) -> Dat
 def division_market_share(t: SalesTables, fy: int = 2021) -> DataFrame:
     """Each division's share of revenue within each market for one fiscal year."""
     sales = t.sales.where(F.col("fiscal_year") == fy)
-    per_code = sum_quantities(sales, ["customer_code", "product_code", "fiscal_year"])
-    with_market = per_code.join(t.customer.select("customer_code", "market"), "customer_code")
-    per_market = sum_quantities(with_market, ["market", "product_code", "fiscal_year"], qty="qty")
+    with_market = sales.join(t.customer.select("customer_code", "market"), "customer_code")
+    per_market = sum_quantities(with_market, ["market", "product_code", "fiscal_year"])
     with_div = per_market.join(t.product.select("product_code", "division"), "product_code")
     per_div = (
         _priced(with_div, t)
@@ -157,9 +155,8 @@ def monthly_revenue_trend(t: SalesTables) -> DataFrame:
 
 def market_top_customers(t: SalesTables, fy: int = 2021, n: int = 3) -> DataFrame:
     """Customer codes ranked ``n`` or better by revenue within their market; ties kept."""
-    sales = t.sales.where(F.col("fiscal_year") == fy)
-    per_key = sum_quantities(sales, ["customer_code", "product_code", "fiscal_year"])
-    per_cust = _priced(per_key, t).groupBy("customer_code").agg(F.sum("revenue").cast(DEC4).alias("revenue"))
+    sales = t.sales.where(F.col("fiscal_year") == fy).withColumn("qty", units())
+    per_cust = _priced(sales, t).groupBy("customer_code").agg(F.sum("revenue").cast(DEC4).alias("revenue"))
     named = per_cust.join(t.customer.select("customer_code", "customer", "market"), "customer_code")
     ranked = top_k_with_ties(named, [F.desc_nulls_last("revenue")], n, "rank_order", partition=["market"])
     return ranked.select("market", "customer_code", "customer", "revenue", "rank_order")

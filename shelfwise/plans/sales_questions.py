@@ -232,10 +232,9 @@ def channel_sales_share(
     year.  Sorted by unrounded sales, largest first.
     """
     sales = t.sales.where(F.col("fiscal_year") == fy)
-    per_code = sum_quantities(sales, ["customer_code", "product_code", "fiscal_year"])
-    with_channel = per_code.join(t.customer.select("customer_code", "channel"), "customer_code")
+    with_channel = sales.join(t.customer.select("customer_code", "channel"), "customer_code")
     keys = ["product_code"] + (["fiscal_year"] if match_year else [])
-    per_channel_product = sum_quantities(with_channel, ["channel", *keys], qty="qty")
+    per_channel_product = sum_quantities(with_channel, ["channel", *keys])
     priced = join_rate_totals(per_channel_product, t.price, {k: k for k in keys}, "gross_price", "price")
     totals = priced.groupBy("channel").agg(F.sum(F.col("qty") * F.col("price_sum")).alias("total_sales"))
     shared = share_of_total(totals, "total_sales", "grand_total")

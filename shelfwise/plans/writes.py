@@ -18,6 +18,7 @@ from shelfwise.functions.columns import any_null, month_start, units
 from shelfwise.operators.joins import salted_join
 from shelfwise.plans.promotion_checks import EVENT_COLUMNS, check_promotion_constraints
 from shelfwise.plans.quality import SALES_COLUMNS, SPAN_END, SPAN_START
+from shelfwise.session import new_run_dir
 from shelfwise.sources.tables import (
     PromotionTables,
     SalesTables,
@@ -178,16 +179,12 @@ COPIES_PER_RUN = 100_000
 REJECT_REASONS = ["null_field", "out_of_range", "non_positive", "unknown_product", "duplicate"]
 
 
-def split_clean_sales(
-    t: SalesTables, start: dt.date = SPAN_START, end: dt.date = SPAN_END
-) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): valid rows once each, and every other row with its reason.
+def tag_sales(t: SalesTables, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
+    """Each distinct sales row once, with ``reason`` (NULL: valid) and its number of ``copies``.
 
     A row's reason is the first failing test in the order of
-    ``REJECT_REASONS``.  Valid rows are collapsed with their multiplicity;
-    every extra copy goes to quarantine as ``duplicate``, so clean plus
-    quarantined rows equal the input rows.  Known product codes are a
-    distinct list joined to the sales, never collected.
+    ``REJECT_REASONS``.  Known product codes are a distinct list joined to the
+    sales, never collected.
     """
     known = t.product.select("product_code").where(F.col("product_code").isNotNull()).distinct()
     flagged = salted_join(t.sales, known.withColumn("_known", F.lit(True)), ["product_code"], SALES_COLUMNS)
@@ -198,27 +195,35 @@ def split_clean_sales(
         .when(q <= 0, "non_positive")
         .when(F.col("_known").isNull(), "unknown_product")
     )
-    tagged = flagged.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    clean = valid.select(*SALES_COLUMNS)
+    return flagged.groupBy(*SALES_COLUMNS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def split_clean_sales(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of ``tag_sales``: valid rows once each, and every other row with its reason.
+
+    Extra copies of a valid row go to quarantine as ``duplicate``, so clean
+    plus quarantined rows equal the input rows.
+    """
+    valid = F.col("reason").isNull()
+    rejected = tagged.withColumn("_n", F.col("copies") - valid.cast("long")).where("_n > 0")
     # Copies are written out in runs, so a row repeated very often needs no huge array.
-    run = F.lit(COPIES_PER_RUN)
-    runs = valid.where(F.col("_n") > 1).select(*SALES_COLUMNS, "_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") - 1, run)).alias("_from"))
-    extra = runs.select(*SALES_COLUMNS, F.explode(F.sequence("_from", F.least(F.col("_from") + run - 1, F.col("_n") - 1))).alias("_copy"))
-    quarantine = (
-        tagged.where(F.col("reason").isNotNull())
-        .select(*SALES_COLUMNS, "reason")
-        .unionByName(extra.select(*SALES_COLUMNS, F.lit("duplicate").alias("reason")))
-    )
-    return clean, quarantine
+    run, columns = F.lit(COPIES_PER_RUN), [*SALES_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason")]
+    runs = rejected.select(*columns, "_n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), run)).alias("_from"))
+    copies = runs.select(*SALES_COLUMNS, "reason", F.explode(F.sequence("_from", F.least(F.col("_from") + run - 1, F.col("_n")))).alias("_copy"))
+    return tagged.where(valid).select(*SALES_COLUMNS), copies.drop("_copy")
 
 
 def sales_clean_write(
     spark: SparkSession, t: SalesTables, database: str = "sales", root: str | None = None
 ) -> DataFrame:
-    """Write ``sales_clean`` and ``sales_quarantine``; returns the clean table."""
+    """Write ``sales_clean`` and ``sales_quarantine``; returns the clean table.
+
+    The sales are read, joined and grouped once; both tables come from that written step.
+    """
     root = root or default_table_root(spark)
-    clean, quarantine = split_clean_sales(t)
+    path = new_run_dir(spark, "tagged-sales")
+    tag_sales(t).write.parquet(path)
+    clean, quarantine = split_clean_sales(spark.read.parquet(path))
     replace_table(quarantine, "sales_quarantine", database, root, partition_by=("reason",))
     return replace_table(clean, "sales_clean", database, root, partition_by=("fiscal_year",))
 
