@@ -9,7 +9,8 @@ stands.
 The dictionary of distinct phrases keeps each one's first place in the
 corpus; later copies of a phrase repeat it whole, so highly repetitive text
 costs one entry.  Only where several different phrases share a leader are
-their 100-byte strings compared one by one, in order of first place.
+they compared further: first in blocks of a few strings that lie equally far
+from the leader, and where such blocks agree in part, string by string.
 """
 
 from __future__ import annotations
@@ -27,27 +28,30 @@ from shelfwise.llm.word_batches import ranges
 
 LENGTH = 100
 LEADER = 32
+# Strings of a phrase that are compared together.
+BLOCK = 8
 
 
-def parse_phrases(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, leader hash, phrase hash, first start, number of starts) of each phrase.
+def parse_phrases(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """(text number, leader hash, phrase hash, first start, number of starts, bytes from there to the leader) of each phrase.
 
     A phrase covers its starts and the ``LENGTH`` bytes from each of them.
     """
     data, starts = H.joined_bytes(texts)
     n = len(data) - LENGTH
     if n <= 0:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     at = np.arange(len(data) - LEADER + 1)
     grams = H.range_hashes(data, at, at + LEADER)
-    bits = np.uint64(len(data).bit_length())
-    lowest = (grams >> bits << bits) | at.astype(np.uint64)
+    # Half of each number is the hash, half the place, so that ties fall to the first whatever stands around.
+    half = np.uint64(32)
+    lowest = (grams >> half << half) | at.astype(np.uint64)
     width, window = 1, LENGTH - LEADER + 1
     while width < window:
         step = min(width, window - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         width += step
-    leader = (lowest[:n] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    leader = (lowest[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     room = np.maximum(np.diff(starts) - 1 - LENGTH + 1, 0)  # starts within each text
     begin = ranges(starts[:-1], room)
     owner = np.repeat(np.arange(len(texts)), room)
@@ -58,39 +62,75 @@ def parse_phrases(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     count = np.diff(np.append(first, len(begin)))
     low, lead = begin[first], leader[first]
     phrase = H.mix(H.range_hashes(data, low, low + count - 1 + LENGTH) + (lead - low).astype(np.uint64))
-    return owner[first], grams[lead].view(np.int64), phrase.view(np.int64), low - starts[owner[first]], count
+    return owner[first], grams[lead].view(np.int64), phrase.view(np.int64), low - starts[owner[first]], count, lead - low
 
 
 def phrases(docs: DataFrame) -> DataFrame:
-    """(doc_id, leader, phrase, at, starts) for every phrase of every text."""
+    """(doc_id, leader, phrase, at, starts, ahead) for every phrase of every text; its leader is ``ahead`` bytes from ``at``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in H.text_slices(batch.column(1)):
                 owner, *columns = parse_phrases(texts)
                 ids = batch.column(0).slice(first, len(texts)).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "leader", "phrase", "at", "starts"])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "leader", "phrase", "at", "starts", "ahead"])
 
-    return docs.mapInArrow(parse, "doc_id long, leader long, phrase long, at long, starts long")
+    return docs.mapInArrow(parse, "doc_id long, leader long, phrase long, at long, starts long, ahead long")
 
 
-def _strings(docs: DataFrame) -> DataFrame:
-    """(string, doc_id, at) of each 100-byte string in the ``checks`` (at, starts) of ``docs``."""
+def phrase_blocks(docs: DataFrame) -> DataFrame:
+    """(leader, phrase, doc_id, at, strings): the phrases in ``checks`` (at, starts, ahead) of ``docs``, cut into blocks.
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A block is a smaller phrase of up to ``BLOCK`` starts.  It is led by the
+    bytes that all strings at these distances from the old leader have in
+    common.  ``strings`` holds a hash of each of its 100-byte strings.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in H.text_slices(batch.column(1)):
                 data, starts = H.joined_bytes(texts)
                 checks = batch.column(2).slice(first, len(texts))
                 owner = np.repeat(np.arange(len(texts)), np.diff(checks.offsets.to_numpy()))
-                at, count = (c.to_numpy() for c in checks.flatten().flatten())
-                begin = ranges(at + starts[owner], count)
-                rows = np.repeat(owner, count)
-                strings = H.range_hashes(data, begin, begin + LENGTH) if len(begin) else np.zeros(0, np.uint64)
-                ids = batch.column(0).slice(first, len(texts)).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(strings.view(np.int64)), ids, pa.array(begin - starts[rows])], names=["string", "doc_id", "at"])
-
-    return docs.mapInArrow(hashes, "string long, doc_id long, at long")
+                at, count, ahead = (c.to_numpy() for c in checks.flatten().flatten())
+                low = starts[owner] + at
+                inside = low + count - 1 + LENGTH < starts[owner + 1]  # another text under the same doc_id may be shorter
+                owner, low, count, ahead = owner[inside], low[inside], count[inside], ahead[inside]
+                nearest = (ahead - count + 1) // BLOCK
+                n_blocks = ahead // BLOCK - nearest + 1
+                of = np.repeat(np.arange(len(low)), n_blocks)
+                block = ranges(nearest, n_blocks)
+                lead = (low + ahead)[of]
+                core = lead - block * BLOCK
+                begin, end = np.maximum(low[of], core - BLOCK + 1), np.minimum((low + count)[of], core + 1)
+                leader = H.mix(H.range_hashes(data, core, core - BLOCK + 1 + LENGTH) + block.astype(np.uint64))
+                phrase = H.mix(H.range_hashes(data, begin, end - 1 + LENGTH) + (lead - begin).astype(np.uint64))
+                each = ranges(begin, end - begin)
+                bounds = np.concatenate([[0], np.cumsum(end - begin)])
+                strings = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(H.range_hashes(data, each, each + LENGTH).view(np.int64)))
+                ids = batch.column(0).slice(first, len(texts)).take(pa.array(owner[of]))
+                columns = [pa.array(leader.view(np.int64)), pa.array(phrase.view(np.int64)), ids, pa.array(begin - starts[owner[of]]), strings]
+                yield pa.RecordBatch.from_arrays(columns, names=["leader", "phrase", "doc_id", "at", "strings"])
+
+    return docs.mapInArrow(cut, "leader long, phrase long, doc_id long, at long, strings array<long>")
+
+
+def _dictionary(phrases: DataFrame, *more: str) -> DataFrame:
+    """Each distinct phrase at its first place, with the columns ``more`` from there."""
+    first = phrases.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "at", *more)).alias("first"))
+    return first.select("leader", "phrase", "first.*")
+
+
+def _copies(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(doc_id, at, starts) of the ``phrases`` that stand at their first place before."""
+    first = dictionary.select("leader", "phrase", F.col("doc_id").alias("first_doc"), F.col("at").alias("first_at"))
+    return phrases.join(first, ["leader", "phrase"]).where("doc_id <> first_doc OR at <> first_at").select("doc_id", "at", "starts")
+
+
+def _unsettled(dictionary: DataFrame) -> DataFrame:
+    """The phrases that share a leader with different ones."""
+    several = dictionary.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
+    return dictionary.join(several, "leader")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -99,18 +139,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     parsed = phrases(texts)
     shared = parsed.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
     found = stage(parsed.join(shared, "leader"), "phrases")
+    dictionary = stage(_dictionary(found, "starts", "ahead"), "dictionary")
 
-    entries = found.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.first("starts").alias("starts"))
-    dictionary = stage(entries.select("leader", "phrase", F.col("place.doc_id").alias("first_doc"), F.col("place.at").alias("first_at"), "starts"), "dictionary")
-    copies = found.join(dictionary.drop("starts"), ["leader", "phrase"]).where("doc_id <> first_doc OR at <> first_at")
-    whole = copies.select("doc_id", "at", (F.col("starts") + LENGTH - 1).alias("length"))
+    checks = _unsettled(dictionary).groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts", "ahead")).alias("checks"))
+    blocks = stage(phrase_blocks(texts.join(checks, "doc_id")), "blocks")
+    block_dictionary = stage(_dictionary(blocks, "strings"), "block-dictionary")
 
-    several = dictionary.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
-    checks = dictionary.join(several, "leader").groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_list(F.struct("first_at", "starts")).alias("checks"))
-    strings = stage(_strings(texts.dropDuplicates(["doc_id"]).join(stage(checks, "checks"), "doc_id")), "strings")
+    strings = stage(_unsettled(block_dictionary).select("doc_id", "at", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.col("at") + F.col("k")).alias("at")), "strings")
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n")).where("n > 1")
-    single = strings.join(earliest, "string").where("doc_id <> place.doc_id OR at <> place.at").select("doc_id", "at", F.lit(LENGTH).cast("long").alias("length"))
-    return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("at", "length")).alias("runs"))
+    single = strings.join(earliest, "string").where("doc_id <> place.doc_id OR at <> place.at").select("doc_id", "at", F.lit(1).alias("starts"))
+
+    sized_blocks = blocks.select("leader", "phrase", "doc_id", "at", F.size("strings").alias("starts"))
+    copies = _copies(found, dictionary).unionByName(_copies(sized_blocks, block_dictionary)).unionByName(single)
+    run = F.struct("at", (F.col("starts") + LENGTH - 1).cast("long").alias("length"))
+    return copies.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
