@@ -127,27 +127,29 @@ def _copies(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
     return phrases.join(first, ["leader", "phrase"]).where("doc_id <> first_doc OR at <> first_at").select("doc_id", "at", "starts")
 
 
-def _unsettled(dictionary: DataFrame) -> DataFrame:
-    """The phrases that share a leader with different ones."""
-    several = dictionary.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
-    return dictionary.join(several, "leader")
+def _sharing_leaders(phrases: DataFrame) -> DataFrame:
+    """The ``phrases`` whose leader more than one row has.
+
+    The leaders are written first.  Both sides of the join are then plain
+    tables, and adaptive execution can split the rows of a very common leader.
+    """
+    several = phrases.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
+    return phrases.join(stage(several, "leaders").hint("merge"), "leader")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, runs): (at, length) of runs whose every 100-byte string starts earlier too; runs may overlap."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    parsed = phrases(texts)
-    shared = parsed.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
-    found = stage(parsed.join(shared, "leader"), "phrases")
+    found = stage(_sharing_leaders(phrases(texts)), "phrases")
     dictionary = stage(_dictionary(found, "starts", "ahead"), "dictionary")
 
-    checks = _unsettled(dictionary).groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts", "ahead")).alias("checks"))
+    checks = _sharing_leaders(dictionary).groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts", "ahead")).alias("checks"))
     blocks = stage(phrase_blocks(texts.join(checks, "doc_id")), "blocks")
     block_dictionary = stage(_dictionary(blocks, "strings"), "block-dictionary")
 
-    strings = stage(_unsettled(block_dictionary).select("doc_id", "at", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.col("at") + F.col("k")).alias("at")), "strings")
+    strings = stage(_sharing_leaders(block_dictionary).select("doc_id", "at", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.col("at") + F.col("k")).alias("at")), "strings")
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n")).where("n > 1")
-    single = strings.join(earliest, "string").where("doc_id <> place.doc_id OR at <> place.at").select("doc_id", "at", F.lit(1).alias("starts"))
+    single = strings.join(stage(earliest.drop("n"), "shared-strings").hint("merge"), "string").where("doc_id <> place.doc_id OR at <> place.at").select("doc_id", "at", F.lit(1).alias("starts"))
 
     sized_blocks = blocks.select("leader", "phrase", "doc_id", "at", F.size("strings").alias("starts"))
     copies = _copies(found, dictionary).unionByName(_copies(sized_blocks, block_dictionary)).unionByName(single)
