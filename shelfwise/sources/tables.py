@@ -1,6 +1,6 @@
 """Reading, writing and naming tables.
 
-* ``load_typed``      - read a Parquet table under a declared schema
+* ``load_typed``      - read Parquet, CSV or JSON data under a declared schema
 * ``SalesTables`` / ``PromotionTables`` - the two bundles the reports take
 * ``replace_table``   - write a DataFrame as a named table, replacing it
 * ``publish_view``    - name SQL over the tables' places, read anew each time
@@ -23,8 +23,8 @@ from shelfwise.session import shared_dir
 from shelfwise.sources import schemas as S
 
 
-def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool = False) -> DataFrame:
-    """Read the Parquet data at ``path`` under the declared ``schema``.
+def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool = False, format: str = "parquet", **options: str) -> DataFrame:
+    """Read the data at ``path`` under the declared ``schema``.
 
     A declared column that the files lack is an error, never a column of
     NULLs; other columns of the files are not read.  The Parquet reader widens
@@ -32,14 +32,19 @@ def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool
     With ``cast=True`` every column is cast to its declared type instead, for
     files written with other types.  Nothing is dropped, trimmed or
     deduplicated either way.
+
+    ``format`` and ``options`` are those of Spark's reader.  CSV files need a
+    header (``header="true"``): their columns are found by name and cast, and
+    a value that does not fit its type is an error.
     """
-    found = spark.read.parquet(path)
+    reader = spark.read.format(format).options(**options)
+    found = reader.load(path)
     missing = [f.name for f in schema.fields if f.name not in found.columns]
     if missing:
         raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
-    if cast:
+    if cast or format == "csv":
         return found.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spark.read.schema(schema).parquet(path)
+    return reader.schema(schema).load(path)
 
 
 def table_path(root: str, name: str) -> str:

@@ -83,6 +83,17 @@ def test_a_missing_declared_column_stops_the_load(spark, tmp_path):
         load_typed(spark, path, S.SALES_SCHEMAS["dim_customer"])
 
 
+def test_text_deliveries_load_like_parquet(spark, tmp_path):
+    sales = _frame(spark, "fact_sales_monthly", [SALE, {**SALE, "sold_quantity": None}])
+    turned = sales.select(*reversed(sales.columns))
+    turned.write.option("header", "true").csv(str(tmp_path / "csv"))
+    turned.write.json(str(tmp_path / "json"))
+    schema = S.SALES_SCHEMAS["fact_sales_monthly"]
+    for loaded in (load_typed(spark, str(tmp_path / "csv"), schema, format="csv", header="true"), load_typed(spark, str(tmp_path / "json"), schema, format="json")):
+        assert loaded.dtypes == sales.dtypes
+        assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, sales.collect()), key=repr)
+
+
 def test_an_empty_campaign_id_stays_empty(spark, root):
     _add(spark, root, "fact_events", {"event_id": "2", "product_code": "P1", "campaign_id": ""})
     frames = PromotionTables.read(spark, root)
