@@ -102,7 +102,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = rows.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = totals.select("part", before.alias("offset"))
-    return rows.join(offsets, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
+    # One row per file written, so the offsets are small at any size of text.
+    return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
