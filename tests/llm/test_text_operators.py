@@ -82,6 +82,17 @@ def test_a_passage_pasted_into_several_texts_stays_in_the_first(docs, empty):
     assert paragraph_dedup.drop_repeated_paragraphs(empty).count() == 0
 
 
+def test_repeated_passages_go_from_their_first_word_to_their_last(spark):
+    rng, rows, sizes = random.Random(8), [], [51] * 20 + [60, 75, 100]
+    for n in sizes:
+        passage = " ".join(f"x{w}" for w in _prose(rng, n).split())  # no other word has an x
+        rows += [(len(rows) + k, f"{_prose(rng, rng.randint(1, 60))} {passage} {_prose(rng, rng.randint(1, 60))}") for k in range(3)]
+    found = _by_id(paragraph_dedup.drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        n = sizes[i // 3]
+        assert "x" not in found[i].text and n <= found[i].n_removed <= 1.25 * n if i % 3 else found[i].text == text
+
+
 def test_repeated_bytes_match_a_scan_of_all_strings(docs, empty):
     found, seen = _by_id(repeated_bytes.drop_repeated_bytes(docs)), set()
     for i, text in enumerate(_texts()):
