@@ -35,7 +35,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array, rows: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1).astype(np.float32) if rows else np.zeros((0, 1), np.float32)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1).astype(np.float64) if rows else np.zeros((0, 1))
 
 
 def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -48,17 +48,17 @@ def _nearest(ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.nda
     np.fill_diagonal(far, np.inf)
     k = min(k, len(ids) - 1)
     if k < 1:
-        return ids[:0], ids[:0], np.zeros(0, np.float32)
+        return ids[:0], ids[:0], np.zeros(0)
     near = np.argpartition(far, k - 1, axis=1)[:, :k]
     return np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(far, near, 1).ravel()
 
 
 def _pairs(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     a, b, d = (np.concatenate(x) for x in zip(*found))
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(d.astype(np.float32))], names=["node", "neighbour", "square"])
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(d)], names=["node", "neighbour", "square"])
 
 
-PAIRS = "node long, neighbour long, square float"
+PAIRS = "node long, neighbour long, square double"
 
 
 def _first_pairs(nodes: DataFrame, direction: int) -> DataFrame:
@@ -108,11 +108,9 @@ def _keep_nearest(pairs: DataFrame) -> DataFrame:
 def build_graph(nodes: DataFrame) -> DataFrame:
     """(node, neighbour, square): about the ``NEIGHBOURS`` nearest others of each of ``nodes`` (node, embedding).
 
-    Components are rounded to one byte, which is enough to choose neighbours
-    and makes the joins four times lighter; ``square`` is in those units.
+    Distances are taken between the vectors as they are, in double precision,
+    so a vector of any length leaves the links among the others unchanged.
     """
-    largest = nodes.agg(F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x))))).first()[0] or 1.0
-    nodes = stage(nodes.select("node", F.transform("embedding", lambda x: F.round(x * (127 / largest)).cast("tinyint")).alias("embedding")), "codes")
     first = _first_pairs(nodes, 0)
     for direction in range(1, DIRECTIONS):
         first = first.unionByName(_first_pairs(nodes, direction))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.neighbour_graph import nearest_rows
+from shelfwise.llm.neighbour_graph import build_graph, nearest_rows
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -29,6 +29,15 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert hits >= 54 and [i for i, _ in found[100]] == list(range(300, 310))
 
 
+def test_one_very_long_vector_leaves_the_graph_of_the_others_right(spark):
+    x = np.random.default_rng(3).normal(size=(600, 16)).astype(np.float32)
+    x[0] *= 1e30
+    links = {(r.node, r.neighbour) for r in build_graph(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, embedding array<float>")).collect()}
+    far = ((x[1:, None].astype(float) - x[None, 1:]) ** 2).sum(axis=2)
+    near = np.argsort(far, axis=1)[:, 1:11] + 1
+    assert np.mean([(i + 1, int(j)) in links for i, row in enumerate(near) for j in row]) > 0.9
+
+
 def test_few_or_no_vectors(spark):
     rows = [(100 * i, [float(i), 1.0], 0) for i in range(4)]
     assert nearest_rows(spark.createDataFrame(rows, SCHEMA), every=100).count() == 12
