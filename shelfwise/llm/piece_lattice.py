@@ -4,7 +4,8 @@ Texts are cut into parts that no piece crosses, such as words and runs of
 marks.  Each distinct part is encoded once, as tables: every substring up to
 the longest piece is joined to the piece table, the matches are the edges of
 the part's lattice, and a higher-order ``aggregate`` folds them to the path
-with the best total score.  A bounded number of frequent parts is sent to all
+with the best total score.  Long parts take the same path one character at a
+time, which needs no table of all their substrings.  A bounded number of frequent parts is sent to all
 tasks; all others are joined to the documents that hold them.  A text is the
 concatenation of its parts' ids.
 """
@@ -33,7 +34,7 @@ SPACE = "▁"
 PART = re.compile(rf"{SPACE}?[^\W\d_²]+|{SPACE}?(?:[^\w{SPACE}]|[\d_²])+|{SPACE}")
 # Frequent parts held by every task.
 FREQUENT_PARTS = 1 << 17
-# Longer parts are encoded in pieces of this many code points.
+# Parts of more code points are encoded without tables.
 LONGEST_PART = 64
 # Parts whose lattices one task holds in memory.
 PARTS_PER_TASK = 20_000
@@ -66,10 +67,28 @@ def split_words(text: str) -> list[str]:
 
 def split_parts(word: str) -> list[str]:
     """The parts of ``word``, which are encoded apart."""
-    parts = PART.findall(word)
-    if len(word) > LONGEST_PART:
-        return [p[i : i + LONGEST_PART] for p in parts for i in range(0, len(p), LONGEST_PART)]
-    return parts
+    return PART.findall(word)
+
+
+def best_path(word: str, pieces: dict[str, tuple[int, float]], byte_ids: list[int], longest: int, lowest: float) -> list[int]:
+    """The ids of the best path through the lattice of ``word``; of equal paths, the one with the longest last piece."""
+    scores, origins = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        best, origin = float("-inf"), end - 1
+        for start in range(max(0, end - longest), end):
+            piece = pieces.get(word[start:end])
+            if piece or start == end - 1:
+                score = scores[start] + (piece[1] if piece else lowest)
+                if score > best:
+                    best, origin = score, start
+        scores.append(best)
+        origins.append(origin)
+    path, end = [], len(word)
+    while end:
+        piece = pieces.get(word[origins[end] : end])
+        path.append([piece[0]] if piece else [byte_ids[b] for b in word[origins[end] : end].encode()])
+        end = origins[end]
+    return list(chain.from_iterable(reversed(path)))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -82,7 +101,15 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(spark.createDataFrame(model.pieces, "piece string, id int, score double"))
     longest, lowest = max(len(p) for p, _, _ in model.pieces), min(s for _, _, s in model.pieces) - 10
     n = F.char_length("word")
-    starts = words.where(n > 0).select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = {p: (i, score) for p, i, score in model.pieces}
+        for batch in batches:
+            ids = [best_path(w, table, model.byte_ids, longest, lowest) for w in batch.column(keys.index("word")).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*keys, "ids"])
+
+    long = words.where(n > LONGEST_PART).mapInArrow(walk, T.StructType([*words.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    starts = words.where((n > 0) & (n <= LONGEST_PART)).select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
     edges = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(pieces, "piece", "left")
     codes = F.hex(F.encode("piece", "UTF-8"))
@@ -99,7 +126,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         new, better = F.size(best) == e["end"], before["score"] + e["score"] > F.element_at(best, -1)["score"]
         return F.when(new, F.array_append(best, path)).when(better, F.array_append(F.slice(best, F.lit(1), F.size(best) - 1), path)).otherwise(best)
 
-    return lattice.select(*keys, F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    return lattice.select(*keys, F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids")).unionByName(long)
 
 
 def count_parts(docs: DataFrame) -> DataFrame:
@@ -132,7 +159,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     parts = stage(count_parts(docs), "parts")
     encoded = stage(encode_words(parts.repartition(parts.count() // PARTS_PER_TASK + 1, "word"), model), "encoded-parts")
     # Which parts are frequent only decides how their ids travel, not what they are.
-    frequent = encoded.orderBy(F.desc("n"), "word").limit(FREQUENT_PARTS).select("word", "ids").toArrow()
+    frequent = encoded.where(F.char_length("word") <= LONGEST_PART).orderBy(F.desc("n"), "word").limit(FREQUENT_PARTS).select("word", "ids").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast({w: _packed(ids) for w, ids in zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())})
     # Texts whose hashes agree by chance share one list of parts, which serves both.
     mark = F.xxhash64("text").alias("_mark")

@@ -184,6 +184,23 @@ def test_pieces_decode_to_the_text(docs, empty):
     assert piece_lattice.encode_documents(empty, model).count() == 0
 
 
+def test_long_runs_are_encoded_whole(spark):
+    model = piece_lattice.piece_model()
+    texts = ["-" * 80, "é☃" * 50, "abcab" * 40]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _by_id(piece_lattice.decode_documents(piece_lattice.encode_documents(rows, model), model))
+    assert len(found[0].ids) == 13 and [found[i].decoded for i in range(3)] == texts
+
+
+def test_a_walk_takes_the_path_of_the_lattice(spark):
+    model, rng = piece_lattice.piece_model(), random.Random(6)
+    words = ["".join(rng.choice("abeinst☃") for _ in range(rng.randint(1, 30))) for _ in range(60)]
+    table = {p: (i, score) for p, i, score in model.pieces}
+    longest, lowest = max(map(len, table)), min(s for _, s in table.values()) - 10
+    rows = piece_lattice.encode_words(spark.createDataFrame([(w,) for w in set(words)], "word string"), model).collect()
+    assert {r.word: r.ids for r in rows} == {w: piece_lattice.best_path(w, table, model.byte_ids, longest, lowest) for w in words}
+
+
 def test_no_piece_crosses_parts():
     pieces = [p for p, _, _ in piece_lattice.piece_model().pieces if p.strip(piece_lattice.SPACE)]
     assert all(piece_lattice.split_parts(p) == [p] for p in pieces)
