@@ -4,7 +4,7 @@ Equal vectors form one node.  A first, rough neighbour list comes from
 comparing nodes that lie next to each other along random directions.
 NN-descent then improves it: the neighbours of one node are likely neighbours
 of each other, so each turn joins every node with its neighbours' vectors and
-keeps the nearest pairs found.  Queries walk the finished graph, always
+keeps the nearest pairs found, until hardly any link changes.  Queries walk the finished graph, always
 opening the nearest nodes not yet opened.
 """
 
@@ -22,10 +22,10 @@ from shelfwise.llm.staging import read_table, stage
 NEIGHBOURS = 20
 DIRECTIONS = 4
 CHUNK = 256
-TURNS = 4
-# Nearest nodes that a query keeps in view, and how often it opens new ones.
+# The graph is settled when a turn replaces a smaller share of its links.
+SETTLED = 0.001
+# Nearest nodes that a query keeps in view.
 VIEW = 160
-HOPS = 8
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -100,8 +100,9 @@ def _improve(nodes: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def _keep_nearest(pairs: DataFrame) -> DataFrame:
+    """The ``NEIGHBOURS`` nearest of each node's ``pairs``; a pair is ``new`` if no row says otherwise."""
     order = Window.partitionBy("node").orderBy("square", "neighbour")
-    best = pairs.groupBy("node", "neighbour").agg(F.min("square").alias("square"))
+    best = pairs.groupBy("node", "neighbour").agg(F.min("square").alias("square"), F.min("new").alias("new"))
     return best.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= NEIGHBOURS).drop("turn")
 
 
@@ -114,17 +115,21 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     first = _first_pairs(nodes, 0)
     for direction in range(1, DIRECTIONS):
         first = first.unionByName(_first_pairs(nodes, direction))
-    graph = stage(_keep_nearest(first), "neighbours")
-    for _ in range(TURNS):
-        graph = stage(_keep_nearest(graph.unionByName(_improve(nodes, graph))), "neighbours")
-    return graph
+    graph = stage(_keep_nearest(first.withColumn("new", F.lit(True))), "neighbours")
+    while True:
+        known, found = graph.withColumn("new", F.lit(False)), _improve(nodes, graph).withColumn("new", F.lit(True))
+        graph = stage(_keep_nearest(known.unionByName(found)), "neighbours")
+        links, new = graph.agg(F.count("*"), F.count_if("new")).first()
+        if new <= SETTLED * links:
+            return graph.drop("new")
 
 
 def search_graph(nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
     """(query, node, distance): the nodes in view of each query when its walk ends.
 
     ``starts`` (query, target, node) gives each query's vector and a node to
-    begin at.  Distances are Euclidean, in double precision.
+    begin at.  A walk ends when all nodes in view are opened.  Distances are
+    Euclidean, in double precision.
     """
     links = graph.select("node", "neighbour").unionByName(graph.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))).distinct()
     links = stage(links, "links")
@@ -137,7 +142,7 @@ def search_graph(nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataF
         return pairs.join(nodes, "node").join(targets, "query").select("query", "node", distance.alias("distance"))
 
     view = stage(measured(starts.select("query", "node")).withColumn("opened", F.lit(False)), "view")
-    for _ in range(HOPS):
+    while not view.where("NOT opened").isEmpty():
         reached = view.where("NOT opened").join(links, "node").select("query", F.col("neighbour").alias("node")).distinct()
         new = measured(reached.join(view, ["query", "node"], "left_anti")).withColumn("opened", F.lit(False))
         seen = view.withColumn("opened", F.lit(True)).unionByName(new)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.neighbour_graph import build_graph, nearest_rows
+from shelfwise.llm.neighbour_graph import build_graph, nearest_rows, search_graph
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -38,6 +38,13 @@ def test_one_very_long_vector_leaves_the_graph_of_the_others_right(spark):
     assert np.mean([(i + 1, int(j)) in links for i, row in enumerate(near) for j in row]) > 0.9
 
 
+def test_a_walk_goes_on_until_it_has_opened_all_in_view(spark):
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(12)], "node long, embedding array<float>")
+    graph = spark.createDataFrame([(i, i + 1) for i in range(11)], "node long, neighbour long")
+    starts = spark.createDataFrame([(0, [11.0], 0)], "query long, target array<float>, node long")
+    assert {r.node: r.distance for r in search_graph(nodes, graph, starts).collect()} == {i: 11.0 - i for i in range(12)}
+
+
 def test_few_or_no_vectors(spark):
     rows = [(100 * i, [float(i), 1.0], 0) for i in range(4)]
     assert nearest_rows(spark.createDataFrame(rows, SCHEMA), every=100).count() == 12
