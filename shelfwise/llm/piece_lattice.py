@@ -200,20 +200,17 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def decode_ids(ids: list[int], model: PieceModel) -> str:
-    """The text of ``ids``, without the space that encoding put before it."""
-    parts = (bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in (model.texts[i] for i in ids))
-    return b"".join(parts).decode("utf-8", "replace")[1:]
-
-
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that its ``ids`` stand for."""
+    """``encoded`` with ``decoded``, the text that its ``ids`` stand for, without the space that encoding put before it."""
     names = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in model.texts]
         for batch in batches:
-            texts = pa.array([decode_ids(ids or [], model) for ids in batch.column(names.index("ids")).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*names, "decoded"])
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(first, TEXTS_AT_ONCE)
+                texts = [b"".join(map(parts.__getitem__, ids or [])).decode("utf-8", "replace")[1:] for ids in rows.column(names.index("ids")).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
@@ -224,6 +221,7 @@ def piece_model(path: str | None = None) -> PieceModel:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """(doc_id, ids, n_pieces) of the ``documents`` table."""
-    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), piece_model())
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"))
+    """(doc_id, ids, n_pieces, decoded) of the ``documents`` table; ``decoded`` is the text made from the ids."""
+    model = piece_model()
+    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    return decode_documents(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decoded")

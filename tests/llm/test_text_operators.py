@@ -184,6 +184,12 @@ def test_pieces_decode_to_the_text(docs, empty):
     assert piece_lattice.encode_documents(empty, model).count() == 0
 
 
+def test_the_documents_table_is_encoded_and_decoded(spark, docs, tmp_path):
+    docs.where("doc_id IS NOT NULL").write.parquet(str(tmp_path / "documents.parquet"))
+    found = _by_id(piece_lattice.document_pieces(spark, str(tmp_path)))
+    assert {i: r.decoded for i, r in found.items()} == {i: t or "" for i, t in enumerate(_texts())}
+
+
 def test_long_runs_are_encoded_whole(spark):
     model = piece_lattice.piece_model()
     texts = ["-" * 80, "é☃" * 50, "abcab" * 40]
