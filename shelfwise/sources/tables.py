@@ -23,28 +23,31 @@ from shelfwise.session import shared_dir
 from shelfwise.sources import schemas as S
 
 
-def load_typed(spark: SparkSession, path: str, schema: T.StructType, cast: bool = False, format: str = "parquet", **options: str) -> DataFrame:
+def load_typed(spark: SparkSession, path: str, schema: T.StructType, format: str = "parquet", **options: str) -> DataFrame:
     """Read the data at ``path`` under the declared ``schema``.
 
     A declared column that the files lack is an error, never a column of
-    NULLs; other columns of the files are not read.  The Parquet reader widens
-    compatible physical types (int to bigint, narrower decimals to wider).
-    With ``cast=True`` every column is cast to its declared type instead, for
-    files written with other types.  Nothing is dropped, trimmed or
-    deduplicated either way.
+    NULLs; other columns of the files are not read.  Values stored as another
+    type than the declared one (int for bigint, narrower decimals) are cast.
+    Nothing is dropped, trimmed or deduplicated.
 
     ``format`` and ``options`` are those of Spark's reader.  CSV files need a
-    header (``header="true"``): their columns are found by name and cast, and
-    a value that does not fit its type is an error.
+    header (``header="true"``), by which their columns are found.  A text value
+    that does not fit its type, and a broken or short record, stop the job that
+    reads it; ``deliveries.read_records`` sets such records aside instead.
     """
     reader = spark.read.format(format).options(**options)
     found = reader.load(path)
-    missing = [f.name for f in schema.fields if f.name not in found.columns]
+    kinds = {f.name: f.dataType for f in schema.fields}
+    missing = [name for name in kinds if name not in found.columns]
     if missing:
         raise ValueError(f"{path} lacks the declared columns {', '.join(missing)}")
-    if cast or format == "csv":
-        return found.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-    return reader.schema(schema).load(path)
+    if format in ("csv", "json"):
+        # CSV fields go by place, and all of them are read so that a short record shows.
+        placed = schema if format == "json" else T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in found.columns])
+        found = reader.options(mode="FAILFAST", columnPruning="false").schema(placed).load(path)
+    stored = {f.name: f.dataType for f in found.schema.fields}
+    return found.select(*[F.col(f"`{name}`") if stored[name] == kind else F.col(f"`{name}`").cast(kind).alias(name) for name, kind in kinds.items()])
 
 
 def table_path(root: str, name: str) -> str:
@@ -81,11 +84,11 @@ class _TableBundle:
         return self._frames[attr]
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, cast: bool = False):
+    def read(cls, spark: SparkSession, root: str):
         """The bundle of tables stored as ``root/<table>.parquet``, read lazily."""
 
         def load(name: str) -> DataFrame:
-            return load_typed(spark, table_path(root, name), cls._SCHEMAS[name], cast)
+            return load_typed(spark, table_path(root, name), cls._SCHEMAS[name])
 
         return cls(loader=load)
 
