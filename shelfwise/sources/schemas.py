@@ -92,6 +92,20 @@ FACT_EVENTS = _schema(
     ("quantity_sold_after_promo", T.IntegerType()),
 )
 
+CUSTOMER_DELIVERIES = _schema(
+    ("row_id", T.LongType()),
+    ("delivery_date", T.DateType()),
+    *((f.name, f.dataType) for f in DIM_CUSTOMER.fields),
+)
+
+SALES_CHANGES = _schema(
+    ("change_id", T.LongType()),
+    ("line_id", T.LongType()),
+    ("loaded_at", T.TimestampNTZType()),
+    ("cancelled", T.BooleanType()),
+    *((f.name, f.dataType) for f in FACT_SALES_MONTHLY.fields if f.name != "fiscal_year"),
+)
+
 SALES_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,

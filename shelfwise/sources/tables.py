@@ -3,6 +3,7 @@
 * ``load_typed``      - read Parquet, CSV or JSON data under a declared schema
 * ``SalesTables`` / ``PromotionTables`` - the two bundles the reports take
 * ``replace_table``   - write a DataFrame as a named table, replacing it
+* ``switch_table``    - the same in one step, for tables made from their own earlier rows
 * ``publish_view``    - name SQL over the tables' places, read anew each time
 * ``snapshot_table``  - freeze a result for the rest of the session
 
@@ -13,6 +14,7 @@ projection on top of the scan, which Catalyst keeps after pruning.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,6 +168,25 @@ def replace_table(
     return spark.table(full).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def switch_table(df: DataFrame, name: str, database: str, root: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``root`` and then point table ``name`` at it.
+
+    ``df`` may read the table itself.  Until the new rows are complete, and if
+    the job stops before, the table keeps its earlier rows.  Their folder is
+    not removed.
+    """
+    spark = df.sparkSession
+    full, path = f"`{database}`.`{name}`", f"{root.rstrip('/')}/{database}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(full):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full)
+    else:
+        spark.catalog.createTable(full, path, "parquet")
+    return spark.table(full)
+
+
 def default_table_root(spark: SparkSession) -> str:
     """Where jobs write their tables unless told otherwise: under ``spark.checkpoint.dir``."""
     return f"{shared_dir(spark)}/tables"

@@ -23,6 +23,9 @@ TABLES = [
     "dim_products",
     "dim_stores",
     "fact_events",
+    "customer_deliveries",
+    "sales_changes",
+    "store_receipts",
 ]
 
 
