@@ -1,7 +1,8 @@
 """Named views of three reports, which show the tables as they are at each read.
 
 Each view is SQL over the tables' own folders, so every read lists the files
-anew and sees rows added since it was published.
+anew and sees rows added since it was published.  Facts are summed to their
+join keys before they meet prices and names.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from shelfwise.sources.tables import publish_view
 
 # {table} stands for the place of that table.
 MONTHLY_PRODUCT_REVENUE_VIEW = """
-SELECT s.date, s.product_code, p.product,
-       CAST(sum(CAST(s.sold_quantity AS BIGINT) * g.gross_price) AS DECIMAL(38,4)) AS revenue
-FROM {fact_sales_monthly} s
-JOIN {fact_gross_price} g ON s.product_code = g.product_code AND s.fiscal_year = g.fiscal_year
-JOIN {dim_product} p ON s.product_code = p.product_code
-GROUP BY s.date, s.product_code, p.product
+SELECT s.date, product_code, p.product, CAST(sum(s.units * g.price) AS DECIMAL(38,4)) AS revenue
+FROM (SELECT date, product_code, fiscal_year, sum(CAST(sold_quantity AS BIGINT)) AS units
+      FROM {fact_sales_monthly} GROUP BY date, product_code, fiscal_year) s
+JOIN (SELECT product_code, fiscal_year, sum(gross_price) AS price
+      FROM {fact_gross_price} GROUP BY product_code, fiscal_year) g USING (product_code, fiscal_year)
+JOIN {dim_product} p USING (product_code)
+GROUP BY s.date, product_code, p.product
 """
 
 CUSTOMER_SALES_REGION_VIEW = """
@@ -27,14 +29,13 @@ FROM {fact_sales_monthly} s JOIN {dim_customer} c ON s.customer_code = c.custome
 """
 
 PRODUCT_CAMPAIGN_SUMMARY_VIEW = """
-SELECT min(p.product_name) AS product_name, min(c.campaign_name) AS campaign_name,
-       sum(CAST(e.quantity_sold_before_promo AS BIGINT)) AS before_qty,
-       sum(CAST(e.quantity_sold_after_promo AS BIGINT)) AS after_qty,
-       sum(CAST(e.quantity_sold_after_promo AS BIGINT)) - sum(CAST(e.quantity_sold_before_promo AS BIGINT)) AS uplift,
-       CAST(sum(CAST(e.base_price AS DECIMAL(20,0)) * e.quantity_sold_after_promo) AS DECIMAL(38,2)) AS revenue_after
-FROM {fact_events} e
-JOIN {dim_products} p ON e.product_code = p.product_code
-JOIN {dim_campaigns} c ON e.campaign_id = c.campaign_id
+SELECT min(p.product_name) AS product_name, min(c.campaign_name) AS campaign_name, sum(e.before) AS before_qty, sum(e.after) AS after_qty,
+       sum(e.after) - sum(e.before) AS uplift, CAST(sum(e.revenue) AS DECIMAL(38,2)) AS revenue_after
+FROM (SELECT product_code, campaign_id, sum(CAST(quantity_sold_before_promo AS BIGINT)) AS before,
+             sum(CAST(quantity_sold_after_promo AS BIGINT)) AS after, sum(CAST(base_price AS DECIMAL(20,0)) * quantity_sold_after_promo) AS revenue
+      FROM {fact_events} GROUP BY product_code, campaign_id) e
+JOIN {dim_products} p USING (product_code)
+JOIN {dim_campaigns} c USING (campaign_id)
 GROUP BY collate(p.product_name, 'UNICODE_CI_AI'), collate(c.campaign_name, 'UNICODE_CI_AI')
 """
 

@@ -106,6 +106,16 @@ SALES_CHANGES = _schema(
     *((f.name, f.dataType) for f in FACT_SALES_MONTHLY.fields if f.name != "fiscal_year"),
 )
 
+STORE_RECEIPTS = _schema(
+    ("line_id", T.LongType()),
+    ("store_id", T.StringType()),
+    ("product_code", T.StringType()),
+    ("quantity", T.IntegerType()),
+    ("unit_price", T.IntegerType()),
+    ("sold_at", T.TimestampNTZType()),
+    ("received_at", T.TimestampNTZType()),
+)
+
 SALES_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,

@@ -11,15 +11,19 @@ import pytest
 
 from conftest import duck_for
 from rowcheck import diff_rows
-from shelfwise.plans import bundles, demand, filled_rates, revenue_drivers, sales_cube, segments
+from shelfwise.plans import bundles, demand, filled_rates, market_months, price_response, receipts, revenue_drivers, sales_cube, segments, stock_classes
 from shelfwise.sources import schemas as S
-from shelfwise.sources.tables import SalesTables
+from shelfwise.sources.tables import PromotionTables, SalesTables
 
 JOBS = {
     "filled": (filled_rates.sales_rates_filled_write, filled_rates.SALES_RATES_FILLED_WRITE_SQL),
     "cube": (sales_cube.sales_cube_write, sales_cube.SALES_CUBE_WRITE_SQL),
     "bundles": (bundles.product_bundle_pairs, bundles.PRODUCT_BUNDLE_PAIRS_SQL),
     "drivers": (revenue_drivers.revenue_change_drivers, revenue_drivers.REVENUE_CHANGE_DRIVERS_SQL),
+    "months": (market_months.market_unusual_months, market_months.MARKET_UNUSUAL_MONTHS_SQL),
+    "response": (price_response.product_price_response, price_response.PRODUCT_PRICE_RESPONSE_SQL),
+    "classes": (stock_classes.product_stock_classes, stock_classes.PRODUCT_STOCK_CLASSES_SQL),
+    "events": (receipts.campaign_events_build, receipts.CAMPAIGN_EVENTS_BUILD_SQL),
 }
 
 
@@ -123,3 +127,36 @@ def test_few_different_accounts_give_few_segments(spark):
     assert _segments(spark, [(1, 5, 1, 1)]) == {1: 1}
     assert set(_segments(spark, [(i, 5, 1, 1) for i in range(90)] + [(90, 6, 1, 1), (91, 7, 1, 1), (92, 8, 2, 1)]).values()) == {1, 2, 3, 4}
     assert _segments(spark, []) == {}
+
+
+def test_a_planted_jump_is_unusual_and_steady_markets_are_not(spark):
+    customer = [(c, "x", "p", "c", m, "r") for c, m in enumerate(["India", "USA", None, "Peru"])]
+    month = lambda k: dt.date(2019 + (8 + k) // 12, (8 + k) % 12 + 1, 1 + k % 5)
+    season = lambda k: 3 if month(k).month == 12 else 1
+    sales = [_sale(2020, "A", c, (10 + 90 * c) * season(k) * (9 if (c, k) == (1, 7) else 1) + k % 3, month(k)) for c in range(3) for k in range(24)]
+    found = market_months.unusual_months(_tables(spark, sales=[*sales, _sale(2020, "A", 3)], customer=customer)).collect()
+    assert len(found) == 72 and [(r.market, r.month) for r in found if r.unusual] == [("USA", dt.date(2020, 4, 1))]
+
+
+def test_price_response_is_the_least_squares_line(spark):
+    event = lambda product, price, promo, before, after: ("E", "S", "C", product, price, promo, before, after)
+    events = [event("A", 100, "50% OFF", 10, 40), event("A", 100, "BOGOF", 10, 40), event("B", 7, None, 3, 900), event("B", 7, "x", 4, 900), event("C", 400, "500 Cashback", 5, 9), event("D", 8, "25% OFF", 6, 6), event("E", 0, "BOGOF", 6, 6)]
+    found = {r.product_code: tuple(r)[1:] for r in price_response.price_response(PromotionTables(events=spark.createDataFrame(events, S.FACT_EVENTS))).collect()}
+    assert found["A"] == pytest.approx((4, -2.0, 1.0)) and found["B"] == (2, None, None) and found["C"] == (1, None, None)
+    assert found["D"] == (2, pytest.approx(0), None) and len(found) == 4
+
+
+def test_products_of_equal_revenue_share_a_class(spark):
+    revenue = [("A", 70), ("B", 10), ("C", 5), ("D", 5), ("E", 5), ("F", 5)]
+    classes = stock_classes.stock_classes(spark.createDataFrame([(p, Decimal(r)) for p, r in revenue], "product_code string, revenue decimal(38,4)"))
+    assert {r.product_code: (r.share_above, r.stock_class) for r in classes.collect()} == {"A": (0, "A"), "B": (0.7, "A"), **{p: (0.8, "B") for p in "CDEF"}}
+    assert stock_classes.stock_classes(classes.select("product_code", "revenue").limit(0)).count() == 0
+
+
+def test_receipts_count_once_and_for_every_campaign_of_their_day(spark):
+    at = lambda day, hour=12: dt.datetime(2024, 1, day, hour)
+    line = lambda n, day, units, received=1: (n, "S", "P", units, 5, at(day, 23), dt.datetime(2024, 2, received))
+    sales = [line(1, 10, 2), line(1, 10, 2, 3), line(2, 10, -1), line(3, 3, 4), line(4, 2, 9), line(5, 16, 1), line(6, 17, 50)]
+    campaigns = [("C1", "x", dt.date(2024, 1, 10), dt.date(2024, 1, 16)), ("C2", "y", dt.date(2024, 1, 17), dt.date(2024, 1, 16))]
+    found = receipts.campaign_events(spark.createDataFrame(sales, S.STORE_RECEIPTS), spark.createDataFrame(campaigns, S.DIM_CAMPAIGNS)).collect()
+    assert {tuple(r) for r in found} == {("S", "C1", "P", 4, 2, 20, 10), ("S", "C2", "P", 2, 0, 10, 0)}
