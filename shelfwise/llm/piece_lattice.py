@@ -1,13 +1,10 @@
-"""SentencePiece encoding by a relational lattice, and decoding.
-
-Texts are cut into parts that no piece crosses, such as words and runs of
-marks.  Each distinct part is encoded once, as tables: every substring up to
-the longest piece is joined to the piece table, the matches are the edges of
-the part's lattice, and a higher-order ``aggregate`` folds them to the path
-with the best total score.  Long parts take the same path one character at a
-time, which needs no table of all their substrings.  A bounded number of frequent parts is sent to all
-tasks; all others are joined to the documents that hold them.  A text is the
-concatenation of its parts' ids.
+"""SentencePiece encoding by a lattice of pieces, and decoding.
+
+The edges of a word's lattice are its substrings that are pieces.  The scores
+of a BPE model say in which order characters are merged; they don't add up to
+a best path.  So a piece is only accepted if the merges would leave it and the
+piece before it apart.  That leaves one path, and its ids are exactly those of
+the SentencePiece library.  Each task remembers the words it has encoded.
 """
 
 from __future__ import annotations
@@ -15,10 +12,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,201 +22,178 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.staging import read_table, stage
+from shelfwise.llm.staging import read_table
 
 SPACE = "▁"
-# Letters or other characters, with the space before them: no piece mixes the two ("²" goes with the others).
-PART = re.compile(rf"{SPACE}?[^\W\d_²]+|{SPACE}?(?:[^\w{SPACE}]|[\d_²])+|{SPACE}")
-# Frequent parts held by every task.
-FREQUENT_PARTS = 1 << 17
-# Parts of more code points are encoded without tables.
-LONGEST_PART = 64
-# Parts whose lattices one task holds in memory.
-PARTS_PER_TASK = 20_000
+# A word with the spaces before it; no piece has a space after another character.
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words whose ids a task remembers, and texts it handles at a time.
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 18
 TEXTS_AT_ONCE = 500
+_NEVER = (float("inf"), 0)
 
 
-class PieceModel(NamedTuple):
-    """What a SentencePiece model file says about its pieces."""
+class PieceModel:
+    """The pieces of a BPE model file and the order of its merges.
 
-    pieces: list[tuple[str, int, float]]  # piece, id, score
-    byte_ids: list[int]
-    texts: list[str | int]  # by id: the piece, or the byte it stands for
+    A merge's time is (when both its parts are there, its own rank): the
+    merge of the lowest rank goes first, but not before its parts exist.
+    """
 
-    @classmethod
-    def load(cls, path: str) -> PieceModel:
+    def __init__(self, path: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         bytes_of = {i: int(model.id_to_piece(i)[3:5], 16) for i in ids if model.is_byte(i)}
         normal = [i for i in ids if not (i in bytes_of or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        texts = [bytes_of.get(i, model.id_to_piece(i)) for i in ids]
-        return cls([(model.id_to_piece(i), i, model.get_score(i)) for i in normal], sorted(bytes_of, key=bytes_of.get), texts)
+        # By id: the piece, or the byte it stands for.
+        self.texts = [bytes_of.get(i, model.id_to_piece(i)) for i in ids]
+        self.byte_ids = sorted(bytes_of, key=bytes_of.get)
+        self.ids = {model.id_to_piece(i): i for i in normal}
+        self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in normal}
+        self._times: dict[str, tuple[float, float]] = {}
+        # What stands at a piece's right and left end while it is being merged, and until when.
+        self._right: dict[str, list[tuple[str, tuple[float, float]]]] = {}
+        self._left: dict[str, list[tuple[str, tuple[float, float]]]] = {}
+        for piece in sorted(self.ids, key=len):
+            parts = self._merge(piece)
+            if len(parts) == 1:
+                self._times[piece] = (0, 0) if len(piece) == 1 else self._time(*parts[0])
+                self._right[piece] = [(piece, _NEVER), *self._ends(self._right, parts[0][1], piece)]
+                self._left[piece] = [(piece, _NEVER), *self._ends(self._left, parts[0][0], piece)]
+        # Lengths of the pieces with the same last two characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self._right:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self._lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
+        self._apart: dict[tuple[str, str], bool] = {}
+
+    def _ends(self, ends: dict, half: str, piece: str) -> list[tuple[str, tuple[float, float]]]:
+        """The ends of ``half``, which is there until ``piece`` is merged; none for a single character."""
+        return [(half, self._times[piece]), *ends[half][1:]] if half else []
+
+    def _time(self, left: str, right: str) -> tuple[float, float]:
+        rank = self._ranks[left + right]
+        return max(rank, self._times[left][0], self._times[right][0]), rank
+
+    def _merge(self, piece: str) -> list[tuple[str, str]]:
+        """What the merges make of ``piece``: (left, right) halves of each part that remains."""
+        parts = [("", c) for c in piece]
+        while len(parts) > 1:
+            texts = ["".join(p) for p in parts]
+            ranks = [(self._ranks[a + b], k) for k, (a, b) in enumerate(zip(texts, texts[1:])) if a + b in self._ranks]
+            if not ranks:
+                break
+            k = min(ranks)[1]
+            parts[k : k + 2] = [(texts[k], texts[k + 1])]
+        return [("", "")] if len(piece) == 1 else parts
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether the merges leave ``before`` and ``piece`` as they are, side by side."""
+        for left, left_until in self._right[before]:
+            for right, right_until in self._left[piece]:
+                if left + right in self._ranks:
+                    time = self._time(left, right)
+                    # Of equal merges the leftmost goes first.
+                    if time < left_until and time <= right_until:
+                        return False
+        return True
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of ``word`` as 32-bit numbers; a character that no piece covers becomes its bytes."""
+        last: list[str | None] = [None] * (len(word) + 1)
+        origin = list(range(-1, len(word)))
+        pieces, apart, lengths = self._right, self._apart, self._lengths
+        for end in range(1, len(word) + 1):
+            found = lengths.get(word[end - 2 : end], ()) if end > 1 else ()
+            for length in (*found, 1):
+                start = end - length
+                if start < 0:
+                    continue
+                piece = word[start:end]
+                if piece in pieces:
+                    before = last[start]
+                    if before is None:
+                        fits = True
+                    else:
+                        fits = apart.get((before, piece))
+                        if fits is None:
+                            fits = apart[before, piece] = self._stay_apart(before, piece)
+                    if fits:
+                        last[end], origin[end] = piece, start
+                        break
+        path, end = [], len(word)
+        while end:
+            path.append([self.ids[last[end]]] if last[end] else [self.byte_ids[b] for b in word[origin[end] : end].encode()])
+            end = origin[end]
+        return array("i", chain.from_iterable(reversed(path))).tobytes()
+
+    def forget(self) -> None:
+        """Drop what was remembered about pairs of pieces."""
+        self._apart.clear()
 
 
 def split_words(text: str) -> list[str]:
-    """Words of ``text`` with the space before them, and line breaks; some may be empty."""
-    return f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ")
-
-
-def split_parts(word: str) -> list[str]:
-    """The parts of ``word``, which are encoded apart."""
-    return PART.findall(word)
-
-
-def best_path(word: str, pieces: dict[str, tuple[int, float]], byte_ids: list[int], longest: int, lowest: float) -> list[int]:
-    """The ids of the best path through the lattice of ``word``; of equal paths, the one with the longest last piece."""
-    scores, origins = [0.0], [0]
-    for end in range(1, len(word) + 1):
-        best, origin = float("-inf"), end - 1
-        for start in range(max(0, end - longest), end):
-            piece = pieces.get(word[start:end])
-            if piece or start == end - 1:
-                score = scores[start] + (piece[1] if piece else lowest)
-                if score > best:
-                    best, origin = score, start
-        scores.append(best)
-        origins.append(origin)
-    path, end = [], len(word)
-    while end:
-        piece = pieces.get(word[origins[end] : end])
-        path.append([piece[0]] if piece else [byte_ids[b] for b in word[origins[end] : end].encode()])
-        end = origins[end]
-    return list(chain.from_iterable(reversed(path)))
-
-
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` (word and key columns, each row once) with ``ids``, the best path through the word's lattice.
-
-    A character that no piece covers becomes its bytes, at a score below every piece.
-    """
-    spark, keys = words.sparkSession, words.columns
-    # The piece table has one row per piece of the model file, a few tens of thousands.
-    pieces = F.broadcast(spark.createDataFrame(model.pieces, "piece string, id int, score double"))
-    longest, lowest = max(len(p) for p, _, _ in model.pieces), min(s for _, _, s in model.pieces) - 10
-    n = F.char_length("word")
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {p: (i, score) for p, i, score in model.pieces}
-        for batch in batches:
-            ids = [best_path(w, table, model.byte_ids, longest, lowest) for w in batch.column(keys.index("word")).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*keys, "ids"])
-
-    long = words.where(n > LONGEST_PART).mapInArrow(walk, T.StructType([*words.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
-    starts = words.where((n > 0) & (n <= LONGEST_PART)).select("*", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest))).alias("end"))
-    edges = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))).join(pieces, "piece", "left")
-    codes = F.hex(F.encode("piece", "UTF-8"))
-    byte_ids = F.array(*map(F.lit, model.byte_ids))
-    as_bytes = F.transform(F.sequence(F.lit(1), F.length(codes), F.lit(2)), lambda i: F.element_at(byte_ids, F.conv(F.substring(codes, i, F.lit(2)), 16, 10).cast("int") + 1))
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes)
-    edge = F.struct("end", "start", F.coalesce("score", F.lit(lowest)).alias("score"), ids.alias("ids"))
-    lattice = edges.where("id IS NOT NULL OR end = start + 1").groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-
-    def step(best, e):
-        before = F.element_at(best, e["start"] + 1)
-        path = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], e["ids"]).alias("ids"))
-        new, better = F.size(best) == e["end"], before["score"] + e["score"] > F.element_at(best, -1)["score"]
-        return F.when(new, F.array_append(best, path)).when(better, F.array_append(F.slice(best, F.lit(1), F.size(best) - 1), path)).otherwise(best)
-
-    return lattice.select(*keys, F.aggregate("edges", origin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids")).unionByName(long)
-
-
-def count_parts(docs: DataFrame) -> DataFrame:
-    """(word, n): every distinct part of all texts, and how often it occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column(0):
-                words.update(split_words(text.as_py() or ""))
-            parts: Counter[str] = Counter()
-            for word, n in words.items():
-                for part in split_parts(word):
-                    parts[part] += n
-            yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.string()), pa.array(list(parts.values()), pa.int64())], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """The words of ``text``, each with the spaces before it; a space comes before the first, none are in an empty text."""
+    return WORD.findall(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``docs`` with ``ids``, the piece ids of each whole ``text`` (NULL and empty: those of the empty text).
+    """``docs`` with ``ids``, SentencePiece's ids of each whole ``text`` (none for a NULL or empty one).
 
-    As in SentencePiece, a space comes before the text and spaces are part of
-    the word after them.  Pieces never cross from one word into the next.
-    Rows with equal texts share the work.  A column ``ids`` that ``docs``
-    already has is replaced; all others pass through.
+    A column ``ids`` that ``docs`` already has is replaced; all others pass
+    through.  A task holds one text and its words at a time, about 15 times the
+    text's size, besides a bounded number of remembered words.
     """
     docs = docs.drop("ids")
     names, text_at = docs.columns, docs.columns.index("text")
-    parts = stage(count_parts(docs), "parts")
-    encoded = stage(encode_words(parts.repartition(parts.count() // PARTS_PER_TASK + 1, "word"), model), "encoded-parts")
-    # Which parts are frequent only decides how their ids travel, not what they are.
-    frequent = encoded.where(F.char_length("word") <= LONGEST_PART).orderBy(F.desc("n"), "word").limit(FREQUENT_PARTS).select("word", "ids").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast({w: _packed(ids) for w, ids in zip(frequent["word"].to_pylist(), frequent["ids"].to_pylist())})
-    # Texts whose hashes agree by chance share one list of parts, which serves both.
-    mark = F.xxhash64("text").alias("_mark")
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.slice(first, TEXTS_AT_ONCE)
-                found = [{p for w in set(split_words(t or "")) if w not in known for p in split_parts(w) if p not in known} for t in rows.column(1).to_pylist()]
-                at = pa.array([i for i, parts in enumerate(found) for _ in parts], pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.column(0).take(at), pa.array(list(chain.from_iterable(found)), pa.string())], names=["_mark", "word"])
-
-    others = docs.select(mark, "text").mapInArrow(rare, "_mark long, word string")
-    by_text = others.join(encoded.drop("n"), "word").groupBy("_mark").agg(F.collect_list(F.struct("word", "ids")).alias("_parts"))
-    joined = docs.select(F.struct(*names).alias("_row"), mark).join(by_text, "_mark", "left").select("_row.*", "_parts")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, remembered = shared.value, {}
+        pieces, known = shared.value, {}
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows, ids = batch.slice(first, TEXTS_AT_ONCE), []
-                if len(remembered) > REMEMBERED_WORDS:
-                    remembered.clear()
-                for text, own in zip(rows.column(text_at).to_pylist(), rows.column(len(names)).to_pylist()):
-                    table, words = {p["word"]: p["ids"] for p in own or ()}, split_words(text or "")
-                    for word in set(words).difference(remembered):
-                        remembered[word] = b"".join([known[p] if p in known else _packed(table[p]) for p in split_parts(word)])
-                    ids.append(b"".join(map(remembered.__getitem__, words)))
+                for text in rows.column(text_at):
+                    words = split_words(text.as_py() or "")
+                    if len(known) > REMEMBERED_WORDS:
+                        known.clear()
+                        pieces.forget()
+                    for word in set(words).difference(known):
+                        known[word] = pieces.encode_word(word)
+                    ids.append(b"".join(map(known.__getitem__, words)))
                 bounds = pa.array([0, *accumulate(len(packed) // 4 for packed in ids)], pa.int32())
                 lists = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.RecordBatch.from_arrays([*rows.columns[: len(names)], lists], names=[*names, "ids"])
-
-    return joined.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*names, "ids"])
 
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``encoded`` with ``decoded``, the text that its ``ids`` stand for, without the space that encoding put before it."""
-    names = encoded.columns
+    """``encoded`` with ``decoded``, the text that its ``ids`` stand for, without the space that encoding put before it.
+
+    A column ``decoded`` that ``encoded`` already has is replaced.
+    """
+    encoded = encoded.drop("decoded")
+    names, texts = encoded.columns, model.texts
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in model.texts]
+        parts = [bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in texts]
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.slice(first, TEXTS_AT_ONCE)
-                texts = [b"".join(map(parts.__getitem__, ids or [])).decode("utf-8", "replace")[1:] for ids in rows.column(names.index("ids")).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
+                found = [b"".join(map(parts.__getitem__, ids or [])).decode("utf-8", "replace")[1:] for ids in rows.column(names.index("ids")).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.string())], names=[*names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
 def piece_model(path: str | None = None) -> PieceModel:
     """The model at ``path``, by default ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
-    return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return PieceModel(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, ids, n_pieces, decoded) of the ``documents`` table; ``decoded`` is the text made from the ids."""
     model = piece_model()
-    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), model)
     return decode_documents(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decoded")

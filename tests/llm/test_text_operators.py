@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from shelfwise.llm import near_duplicates as near
@@ -190,27 +191,19 @@ def test_the_documents_table_is_encoded_and_decoded(spark, docs, tmp_path):
     assert {i: r.decoded for i, r in found.items()} == {i: t or "" for i, t in enumerate(_texts())}
 
 
-def test_long_runs_are_encoded_whole(spark):
-    model = piece_lattice.piece_model()
-    texts = ["-" * 80, "é☃" * 50, "abcab" * 40]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = _by_id(piece_lattice.decode_documents(piece_lattice.encode_documents(rows, model), model))
-    assert len(found[0].ids) == 13 and [found[i].decoded for i in range(3)] == texts
-
-
-def test_a_walk_takes_the_path_of_the_lattice(spark):
-    model, rng = piece_lattice.piece_model(), random.Random(6)
-    words = ["".join(rng.choice("abeinst☃") for _ in range(rng.randint(1, 30))) for _ in range(60)]
-    table = {p: (i, score) for p, i, score in model.pieces}
-    longest, lowest = max(map(len, table)), min(s for _, s in table.values()) - 10
-    rows = piece_lattice.encode_words(spark.createDataFrame([(w,) for w in set(words)], "word string"), model).collect()
-    assert {r.word: r.ids for r in rows} == {w: piece_lattice.best_path(w, table, model.byte_ids, longest, lowest) for w in words}
+def test_ids_are_those_of_the_sentencepiece_library(spark, docs):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abeinst☃ é²\t\nA1_-") for _ in range(rng.randint(1, 60))) for _ in range(300)]
+    texts += ["-" * 80, "é☃" * 50, "abcab" * 40, "  a   b ", " " * 40, " ", "▁ x▁", "a\x00b\r\n", "thethethe" * 2000, *_texts()]
+    rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    found = _by_id(piece_lattice.decode_documents(piece_lattice.encode_documents(rows, piece_lattice.piece_model()), piece_lattice.piece_model()))
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert [found[i].ids for i in range(len(texts))] == [library.encode(t or "") for t in texts]
+    assert all(found[i].decoded == (t or "").replace("▁", " ") for i, t in enumerate(texts))
 
 
-def test_no_piece_crosses_parts():
-    pieces = [p for p, _, _ in piece_lattice.piece_model().pieces if p.strip(piece_lattice.SPACE)]
-    assert all(piece_lattice.split_parts(p) == [p] for p in pieces)
-    assert "".join(piece_lattice.split_parts("▁a1_▁▁.é½²\t" * 9)) == "▁a1_▁▁.é½²\t" * 9
+def test_no_piece_crosses_words():
+    assert not [p for p in piece_lattice.piece_model().ids if len(piece_lattice.WORD.findall(p)) != 1]
 
 
 def test_mix_meets_the_targets(spark, docs, empty):
