@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
 import numpy as np
@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 from shelfwise.llm.staging import read_table
 
 SPACE = "▁"
-# A word with the spaces before it; no piece has a space after another character.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Parts of a text that no piece of a model crosses: letters or other characters with the
+# spaces before them ("²" goes with the others), else everything up to the next space.
+PARTS = [re.compile(rf"{SPACE}*[^\W\d_²]+|{SPACE}*(?:[^\w{SPACE}]|[\d_²])+|{SPACE}+"), re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")]
 # Words whose ids a task remembers, and texts it handles at a time.
 REMEMBERED_WORDS = 1 << 18
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 _NEVER = (float("inf"), 0)
 
 
@@ -49,27 +50,28 @@ class PieceModel:
         self.texts = [bytes_of.get(i, model.id_to_piece(i)) for i in ids]
         self.byte_ids = sorted(bytes_of, key=bytes_of.get)
         self.ids = {model.id_to_piece(i): i for i in normal}
+        self._part = next((p for p in PARTS if all(len(p.findall(piece)) == 1 for piece in self.ids)), re.compile("(?s).+"))
         self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in normal}
         self._times: dict[str, tuple[float, float]] = {}
-        # What stands at a piece's right and left end while it is being merged, and until when.
-        self._right: dict[str, list[tuple[str, tuple[float, float]]]] = {}
-        self._left: dict[str, list[tuple[str, tuple[float, float]]]] = {}
+        self._halves: dict[str, tuple[str, str]] = {}
+        # Lengths of the pieces with the same last two characters, longest first.
+        self._lengths: dict[str, tuple[int, ...]] = {}
         for piece in sorted(self.ids, key=len):
             parts = self._merge(piece)
             if len(parts) == 1:
                 self._times[piece] = (0, 0) if len(piece) == 1 else self._time(*parts[0])
-                self._right[piece] = [(piece, _NEVER), *self._ends(self._right, parts[0][1], piece)]
-                self._left[piece] = [(piece, _NEVER), *self._ends(self._left, parts[0][0], piece)]
-        # Lengths of the pieces with the same last two characters, longest first.
-        lengths: dict[str, set[int]] = {}
-        for piece in self._right:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        self._lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
-        self._apart: dict[tuple[str, str], bool] = {}
-
-    def _ends(self, ends: dict, half: str, piece: str) -> list[tuple[str, tuple[float, float]]]:
-        """The ends of ``half``, which is there until ``piece`` is merged; none for a single character."""
-        return [(half, self._times[piece]), *ends[half][1:]] if half else []
+                self._halves[piece] = parts[0]
+                if len(piece) > 1:
+                    found = self._lengths.get(piece[-2:], ())
+                    self._lengths[piece[-2:]] = found if len(piece) in found else (len(piece), *found)
+        self.forget()
+
+    def _ends(self, piece: str, side: int) -> Iterator[tuple[str, tuple[float, float]]]:
+        """What stands at the left (0) or right (1) end of ``piece`` while it is being merged, and until when."""
+        until = _NEVER
+        while piece:
+            yield piece, until
+            until, piece = self._times[piece], self._halves[piece][side]
 
     def _time(self, left: str, right: str) -> tuple[float, float]:
         rank = self._ranks[left + right]
@@ -89,8 +91,9 @@ class PieceModel:
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether the merges leave ``before`` and ``piece`` as they are, side by side."""
-        for left, left_until in self._right[before]:
-            for right, right_until in self._left[piece]:
+        starts = list(self._ends(piece, 0))
+        for left, left_until in self._ends(before, 1):
+            for right, right_until in starts:
                 if left + right in self._ranks:
                     time = self._time(left, right)
                     # Of equal merges the leftmost goes first.
@@ -98,43 +101,65 @@ class PieceModel:
                         return False
         return True
 
-    def encode_word(self, word: str) -> bytes:
-        """The ids of ``word`` as 32-bit numbers; a character that no piece covers becomes its bytes."""
-        last: list[str | None] = [None] * (len(word) + 1)
-        origin = list(range(-1, len(word)))
-        pieces, apart, lengths = self._right, self._apart, self._lengths
-        for end in range(1, len(word) + 1):
-            found = lengths.get(word[end - 2 : end], ()) if end > 1 else ()
-            for length in (*found, 1):
-                start = end - length
-                if start < 0:
-                    continue
-                piece = word[start:end]
-                if piece in pieces:
-                    before = last[start]
-                    if before is None:
-                        fits = True
-                    else:
-                        fits = apart.get((before, piece))
+    def split(self, text: str) -> list[str]:
+        """``text`` in parts that are encoded apart; a space comes before the first, and an empty text has none."""
+        return self._part.findall(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
+
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids as 32-bit numbers; a character that no piece covers becomes its bytes.
+
+        What the lattice says up to a character depends only on what comes
+        before it, so in sorted order each word starts where it parts from the last.
+        """
+        pieces, apart, lengths, ids = self._halves, self._apart, self._lengths, self.ids
+        last: list[str | None] = [None]
+        origin = [0]
+        former = ""
+        for word in sorted(words):
+            shared = 0
+            for one, other in zip(former, word):
+                if one != other:
+                    break
+                shared += 1
+            del last[shared + 1 :], origin[shared + 1 :]
+            former = word
+            for end in range(shared + 1, len(word) + 1):
+                best, begin = None, end - 1
+                for length in (*lengths.get(word[end - 2 : end], ()), 1) if end > 1 else (1,):
+                    start = end - length
+                    if start < 0:
+                        continue
+                    piece = word[start:end]
+                    if piece in pieces:
+                        before = last[start]
+                        if before is None:
+                            best, begin = piece, start
+                            break
+                        known = apart.get(before)
+                        if known is None:
+                            known = apart[before] = {}
+                        fits = known.get(piece)
                         if fits is None:
-                            fits = apart[before, piece] = self._stay_apart(before, piece)
-                    if fits:
-                        last[end], origin[end] = piece, start
-                        break
-        path, end = [], len(word)
-        while end:
-            path.append([self.ids[last[end]]] if last[end] else [self.byte_ids[b] for b in word[origin[end] : end].encode()])
-            end = origin[end]
-        return array("i", chain.from_iterable(reversed(path))).tobytes()
+                            fits = known[piece] = self._stay_apart(before, piece)
+                        if fits:
+                            best, begin = piece, start
+                            break
+                last.append(best)
+                origin.append(begin)
+            path, end = [], len(word)
+            while end:
+                piece = last[end]
+                if piece is None:
+                    path.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
+                else:
+                    path.append(ids[piece])
+                end = origin[end]
+            path.reverse()
+            yield word, array("i", path).tobytes()
 
     def forget(self) -> None:
         """Drop what was remembered about pairs of pieces."""
-        self._apart.clear()
-
-
-def split_words(text: str) -> list[str]:
-    """The words of ``text``, each with the spaces before it; a space comes before the first, none are in an empty text."""
-    return WORD.findall(f"{SPACE}{text}".replace(" ", SPACE)) if text else []
+        self._apart: dict[str, dict[str, bool]] = {}
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -153,13 +178,12 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows, ids = batch.slice(first, TEXTS_AT_ONCE), []
-                for text in rows.column(text_at):
-                    words = split_words(text.as_py() or "")
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                        pieces.forget()
-                    for word in set(words).difference(known):
-                        known[word] = pieces.encode_word(word)
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                    pieces.forget()
+                texts = [pieces.split(text.as_py() or "") for text in rows.column(text_at)]
+                known.update(pieces.encode_words(set(chain.from_iterable(texts)).difference(known)))
+                for words in texts:
                     ids.append(b"".join(map(known.__getitem__, words)))
                 bounds = pa.array([0, *accumulate(len(packed) // 4 for packed in ids)], pa.int32())
                 lists = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))

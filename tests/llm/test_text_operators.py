@@ -202,8 +202,10 @@ def test_ids_are_those_of_the_sentencepiece_library(spark, docs):
     assert all(found[i].decoded == (t or "").replace("▁", " ") for i, t in enumerate(texts))
 
 
-def test_no_piece_crosses_words():
-    assert not [p for p in piece_lattice.piece_model().ids if len(piece_lattice.WORD.findall(p)) != 1]
+def test_no_piece_crosses_parts():
+    model = piece_lattice.piece_model()
+    assert not [p for p in model.ids if p.strip("▁") and len(model.split(p.removeprefix("▁").replace("▁", " "))) != 1]
+    assert "".join(model.split("a1_  .é½²\t" * 9)) == "▁" + "a1_▁▁.é½²\t" * 9
 
 
 def test_mix_meets_the_targets(spark, docs, empty):
