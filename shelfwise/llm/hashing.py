@@ -8,6 +8,7 @@ text or loops over words in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 # Bytes of text hashed at a time; a longer text is hashed alone and whole.
 SLICE_BYTES = 1 << 21
+LONG_WORD = 256
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,6 +90,15 @@ def range_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case
     return run_hashes((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data], begin, end)
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """``range_hashes`` of words.  Its sums wrap, and long runs of few different letters can share one, so long words get a digest."""
+    hashes = range_hashes(data, begin, end, fold_case)
+    for k in np.flatnonzero(end - begin > LONG_WORD).tolist():
+        word = data[begin[k] : end[k]].tobytes()
+        hashes[k] = int.from_bytes(blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
+    return hashes
+
+
 def words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start byte and end byte of each word, and each text's first word number (one more entry than texts).
 
@@ -98,7 +109,7 @@ def words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndar
     inside[1:] = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
     begin, end = edges[0::2], edges[1::2]
-    return range_hashes(data, begin, end, fold_case), begin, end, np.searchsorted(begin, starts)
+    return word_hashes(data, begin, end, fold_case), begin, end, np.searchsorted(begin, starts)
 
 
 def shingles(hashes: np.ndarray, first_word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

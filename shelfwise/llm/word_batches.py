@@ -41,7 +41,7 @@ def space_separated(texts: pa.Array) -> Words:
     end = np.flatnonzero(cut)
     begin = np.concatenate([[0], end[:-1] + 1]).astype(np.int64) if len(end) else end
     bounds = np.searchsorted(begin, starts)
-    hashes = H.range_hashes(data, begin, end)
+    hashes = H.word_hashes(data, begin, end)
     hashes[bounds[:-1]] ^= np.uint64(0x5851F42D4C957F2D)
     return Words(data, begin, end, hashes, bounds)
 

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,15 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_very_long_words_of_two_letters_keep_their_own_ids():
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    texts = [one, one.translate(str.maketrans("ab", "ba"))]
+    ids, lengths = token_files.byte_level_encoder(Path(TOKENIZER).read_text(encoding="utf-8"))(pa.array(texts))
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    want = [[*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID] for text in texts]
+    assert ids.tolist() == want[0] + want[1] and lengths.tolist() == [*map(len, want)]
+
+
 def test_outlier_statistics_match_plain_counts(docs, empty):
     found = _by_id(outlier_rules.flag_outliers(docs))
     for i, text in enumerate(_texts()):
