@@ -30,17 +30,20 @@ LENGTH = 100
 LEADER = 32
 # Strings of a phrase that are compared together.
 BLOCK = 8
+# A phrase's place is one number, which keeps its rows short and sorts by the first:
+# 256 * 256 * its first start + 256 * its number of starts + bytes from there to the leader.
+AT, STARTS = "place div 65536", "place div 256 % 256"
 
 
 def parse_phrases(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """(text number, leader hash, phrase hash, first start, number of starts, bytes from there to the leader) of each phrase.
+    """(text number, leader hash, phrase hash, place) of each phrase.
 
     A phrase covers its starts and the ``LENGTH`` bytes from each of them.
     """
     data, starts = H.joined_bytes(texts)
     n = len(data) - LENGTH
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     at = np.arange(len(data) - LEADER + 1)
     grams = H.range_hashes(data, at, at + LEADER)
     # Half of each number is the hash, half the place, so that ties fall to the first whatever stands around.
@@ -62,24 +65,24 @@ def parse_phrases(texts: pa.Array) -> tuple[np.ndarray, ...]:
     count = np.diff(np.append(first, len(begin)))
     low, lead = begin[first], leader[first]
     phrase = H.mix(H.range_hashes(data, low, low + count - 1 + LENGTH) + (lead - low).astype(np.uint64))
-    return owner[first], grams[lead].view(np.int64), phrase.view(np.int64), low - starts[owner[first]], count, lead - low
+    return owner[first], grams[lead].view(np.int64), phrase.view(np.int64), (low - starts[owner[first]] << 16) + (count << 8) + lead - low
 
 
 def phrases(docs: DataFrame) -> DataFrame:
-    """(doc_id, leader, phrase, at, starts, ahead) for every phrase of every text; its leader is ``ahead`` bytes from ``at``."""
+    """(doc_id, leader, phrase, place) for every phrase of every text."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in H.text_slices(batch.column(1)):
                 owner, *columns = parse_phrases(texts)
                 ids = batch.column(0).slice(first, len(texts)).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "leader", "phrase", "at", "starts", "ahead"])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "leader", "phrase", "place"])
 
-    return docs.mapInArrow(parse, "doc_id long, leader long, phrase long, at long, starts long, ahead long")
+    return docs.mapInArrow(parse, "doc_id long, leader long, phrase long, place long")
 
 
 def phrase_blocks(docs: DataFrame) -> DataFrame:
-    """(leader, phrase, doc_id, at, strings): the phrases in ``checks`` (at, starts, ahead) of ``docs``, cut into blocks.
+    """(leader, phrase, doc_id, place, strings): the phrases at the places in ``checks`` of ``docs``, cut into blocks.
 
     A block is a smaller phrase of up to ``BLOCK`` starts.  It is led by the
     bytes that all strings at these distances from the old leader have in
@@ -92,7 +95,8 @@ def phrase_blocks(docs: DataFrame) -> DataFrame:
                 data, starts = H.joined_bytes(texts)
                 checks = batch.column(2).slice(first, len(texts))
                 owner = np.repeat(np.arange(len(texts)), np.diff(checks.offsets.to_numpy()))
-                at, count, ahead = (c.to_numpy() for c in checks.flatten().flatten())
+                place = checks.flatten().to_numpy()
+                at, count, ahead = place >> 16, place >> 8 & 255, place & 255
                 low = starts[owner] + at
                 inside = low + count - 1 + LENGTH < starts[owner + 1]  # another text under the same doc_id may be shorter
                 owner, low, count, ahead = owner[inside], low[inside], count[inside], ahead[inside]
@@ -109,22 +113,22 @@ def phrase_blocks(docs: DataFrame) -> DataFrame:
                 bounds = np.concatenate([[0], np.cumsum(end - begin)])
                 strings = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(H.range_hashes(data, each, each + LENGTH).view(np.int64)))
                 ids = batch.column(0).slice(first, len(texts)).take(pa.array(owner[of]))
-                columns = [pa.array(leader.view(np.int64)), pa.array(phrase.view(np.int64)), ids, pa.array(begin - starts[owner[of]]), strings]
-                yield pa.RecordBatch.from_arrays(columns, names=["leader", "phrase", "doc_id", "at", "strings"])
+                columns = [pa.array(leader.view(np.int64)), pa.array(phrase.view(np.int64)), ids, pa.array((begin - starts[owner[of]] << 16) + (end - begin << 8)), strings]
+                yield pa.RecordBatch.from_arrays(columns, names=["leader", "phrase", "doc_id", "place", "strings"])
 
-    return docs.mapInArrow(cut, "leader long, phrase long, doc_id long, at long, strings array<long>")
+    return docs.mapInArrow(cut, "leader long, phrase long, doc_id long, place long, strings array<long>")
 
 
 def _dictionary(phrases: DataFrame, *more: str) -> DataFrame:
     """Each distinct phrase at its first place, with the columns ``more`` from there."""
-    first = phrases.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "at", *more)).alias("first"))
+    first = phrases.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "place", *more)).alias("first"))
     return first.select("leader", "phrase", "first.*")
 
 
 def _copies(phrases: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(doc_id, at, starts) of the ``phrases`` that stand at their first place before."""
-    first = dictionary.select("leader", "phrase", F.col("doc_id").alias("first_doc"), F.col("at").alias("first_at"))
-    return phrases.join(first, ["leader", "phrase"]).where("doc_id <> first_doc OR at <> first_at").select("doc_id", "at", "starts")
+    first = dictionary.select("leader", "phrase", F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"))
+    return phrases.join(first, ["leader", "phrase"]).where("doc_id <> first_doc OR place <> first_place").selectExpr("doc_id", f"{AT} AS at", f"{STARTS} AS starts")
 
 
 def _sharing_leaders(phrases: DataFrame) -> DataFrame:
@@ -141,18 +145,17 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, runs): (at, length) of runs whose every 100-byte string starts earlier too; runs may overlap."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     found = stage(_sharing_leaders(phrases(texts)), "phrases")
-    dictionary = stage(_dictionary(found, "starts", "ahead"), "dictionary")
+    dictionary = stage(_dictionary(found), "dictionary")
 
-    checks = _sharing_leaders(dictionary).groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts", "ahead")).alias("checks"))
+    checks = _sharing_leaders(dictionary).groupBy("doc_id").agg(F.collect_list("place").alias("checks"))
     blocks = stage(phrase_blocks(texts.join(checks, "doc_id")), "blocks")
     block_dictionary = stage(_dictionary(blocks, "strings"), "block-dictionary")
 
-    strings = stage(_sharing_leaders(block_dictionary).select("doc_id", "at", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.col("at") + F.col("k")).alias("at")), "strings")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n")).where("n > 1")
-    single = strings.join(stage(earliest.drop("n"), "shared-strings").hint("merge"), "string").where("doc_id <> place.doc_id OR at <> place.at").select("doc_id", "at", F.lit(1).alias("starts"))
+    strings = stage(_sharing_leaders(block_dictionary).select("doc_id", "place", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.expr(AT) + F.col("k")).alias("at")), "strings")
+    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    single = strings.join(stage(earliest.drop("n"), "shared-strings").hint("merge"), "string").where("doc_id <> first.doc_id OR at <> first.at").select("doc_id", "at", F.lit(1).alias("starts"))
 
-    sized_blocks = blocks.select("leader", "phrase", "doc_id", "at", F.size("strings").alias("starts"))
-    copies = _copies(found, dictionary).unionByName(_copies(sized_blocks, block_dictionary)).unionByName(single)
+    copies = _copies(found, dictionary).unionByName(_copies(blocks, block_dictionary)).unionByName(single)
     run = F.struct("at", (F.col("starts") + LENGTH - 1).cast("long").alias("length"))
     return copies.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
