@@ -119,9 +119,9 @@ def phrase_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "leader long, phrase long, doc_id long, place long, strings array<long>")
 
 
-def _dictionary(phrases: DataFrame, *more: str) -> DataFrame:
-    """Each distinct phrase at its first place, with the columns ``more`` from there."""
-    first = phrases.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "place", *more)).alias("first"))
+def _dictionary(phrases: DataFrame) -> DataFrame:
+    """Each distinct phrase at its first place."""
+    first = phrases.groupBy("leader", "phrase").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     return first.select("leader", "phrase", "first.*")
 
 
@@ -149,9 +149,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     checks = _sharing_leaders(dictionary).groupBy("doc_id").agg(F.collect_list("place").alias("checks"))
     blocks = stage(phrase_blocks(texts.join(checks, "doc_id")), "blocks")
-    block_dictionary = stage(_dictionary(blocks, "strings"), "block-dictionary")
+    block_dictionary = stage(_dictionary(blocks), "block-dictionary")
 
-    strings = stage(_sharing_leaders(block_dictionary).select("doc_id", "place", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.expr(AT) + F.col("k")).alias("at")), "strings")
+    # Most blocks need no further comparison, so the hashes of their strings are not written again.
+    compared = _sharing_leaders(block_dictionary).join(blocks, ["leader", "phrase", "doc_id", "place"])
+    strings = stage(compared.select("doc_id", "place", F.posexplode("strings").alias("k", "string")).select("string", "doc_id", (F.expr(AT) + F.col("k")).alias("at")), "strings")
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = strings.join(stage(earliest.drop("n"), "shared-strings").hint("merge"), "string").where("doc_id <> first.doc_id OR at <> first.at").select("doc_id", "at", F.lit(1).alias("starts"))
 
