@@ -1,10 +1,11 @@
 """Nearest neighbours by NN-descent and greedy graph search.
 
-Equal vectors form one node.  A first, rough neighbour list comes from
-comparing nodes that lie next to each other along random directions.
-NN-descent then improves it: the neighbours of one node are likely neighbours
-of each other, so each turn joins every node with its neighbours' vectors and
-keeps the nearest pairs found, until hardly any link changes.  Queries walk the finished graph, always
+Equal vectors form one node.  A first neighbour list comes from comparing
+nodes that random directions leave together: slabs along one direction, split
+further within each task.  NN-descent then improves it: the neighbours of one
+node are likely neighbours of each other.  Each turn compares only pairs with
+a neighbour that is new since the turn before, and only around nodes that have
+one, until hardly any link changes.  Queries walk the finished graph, always
 opening the nearest nodes not yet opened.
 """
 
@@ -21,6 +22,8 @@ from shelfwise.llm.staging import read_table, stage
 
 NEIGHBOURS = 20
 DIRECTIONS = 4
+# Times that each slab of nodes is split anew, and the most nodes left together.
+SPLITS = 6
 CHUNK = 256
 # The graph is settled when a turn replaces a smaller share of its links.
 SETTLED = 0.001
@@ -42,36 +45,53 @@ def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1)[None] - 2 * x @ y.T, 0)
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(node, neighbour, squared distance) of the ``k`` nearest others of each row."""
-    far = _squares(x, x)
-    np.fill_diagonal(far, np.inf)
-    k = min(k, len(ids) - 1)
-    if k < 1:
-        return ids[:0], ids[:0], np.zeros(0)
-    near = np.argpartition(far, k - 1, axis=1)[:, :k]
-    return np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(far, near, 1).ravel()
-
-
-def _pairs(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    a, b, d = (np.concatenate(x) for x in zip(*found))
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(d)], names=["node", "neighbour", "square"])
+def _split(x: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+    """The row numbers of ``x``, halved along random directions until at most ``CHUNK`` are together."""
+    waiting, parts = [np.arange(len(x))], []
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= CHUNK:
+            parts.append(rows)
+            continue
+        one, other = x[random.choice(rows, 2, replace=False)]
+        order, half = np.argpartition(x[rows] @ (one - other), len(rows) // 2), len(rows) // 2
+        waiting += [rows[order[:half]], rows[order[half:]]]
+    return parts
+
+
+def _nearest_together(x: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """(row numbers, squared distances) of the nearest others that each row of ``x`` meets in ``SPLITS`` splits."""
+    k = min(NEIGHBOURS, len(x) - 1)
+    near, far = np.zeros((len(x), SPLITS * k), np.int64), np.zeros((len(x), SPLITS * k))
+    for turn in range(0, SPLITS * k, k):
+        for rows in _split(x, random):
+            squares = _squares(x[rows], x[rows])
+            np.fill_diagonal(squares, np.inf)
+            best = np.argpartition(squares, k - 1, axis=1)[:, :k]
+            near[rows, turn : turn + k], far[rows, turn : turn + k] = rows[best], np.take_along_axis(squares, best, 1)
+    order = np.argsort(near, axis=1)
+    near, far = np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
+    far[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf  # met more than once
+    best = np.argpartition(far, k - 1, axis=1)[:, :k]
+    return np.take_along_axis(near, best, 1), np.take_along_axis(far, best, 1)
+
+
+def _pairs(node: np.ndarray, neighbour: np.ndarray, square: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(neighbour), pa.array(square)], names=["node", "neighbour", "square"])
 
 
 PAIRS = "node long, neighbour long, square double"
 
 
 def _first_pairs(nodes: DataFrame, direction: int) -> DataFrame:
-    """Nearest nodes within runs of ``CHUNK`` along one random direction."""
+    """Near pairs within slabs of nodes along one random direction."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for first in range(0, len(batch), CHUNK):  # a short last run takes in some rows before it
-                rows = batch.slice(max(0, min(first, len(batch) - CHUNK)), CHUNK)
-                found.append(_nearest(rows.column(0).to_numpy(), _matrix(rows.column(1), len(rows)), NEIGHBOURS))
-            if found:
-                yield _pairs(found)
+            if len(batch) > 1:
+                ids = batch.column(0).to_numpy()
+                near, far = _nearest_together(_matrix(batch.column(1), len(batch)), np.random.default_rng(direction))
+                yield _pairs(np.repeat(ids, near.shape[1]), ids[near].ravel(), far.ravel())
 
     sign = lambda x, i: F.when(F.xxhash64(i, F.lit(direction)) % 2 == 0, x.cast("double")).otherwise(-x.cast("double"))
     along = F.aggregate(F.transform("embedding", sign), F.lit(0.0), lambda s, x: s + x)
@@ -79,30 +99,41 @@ def _first_pairs(nodes: DataFrame, direction: int) -> DataFrame:
 
 
 def _improve(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Near pairs among the neighbours of each node."""
+    """Pairs among the neighbours of each node that are nearer than what one of the two has in ``graph``.
+
+    Pairs of neighbours that were both there a turn before have been compared then.
+    """
 
     def join_local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
             bounds = batch.column(0).offsets.to_numpy()
-            ids, vectors = batch.column(0).flatten().flatten()
-            ids, x = ids.to_numpy(), _matrix(vectors, len(vectors))
+            ids, new, reach, vectors = batch.column(0).flatten().flatten()
+            ids, new, reach = (c.to_numpy(zero_copy_only=False) for c in (ids, new, reach))
             for a, b in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0]):
-                found.append(_nearest(ids[a:b], x[a:b], NEIGHBOURS // 2))
-            if found:
-                yield _pairs(found)
+                x = _matrix(vectors.slice(a, b - a), b - a)
+                nearer = (_squares(x, x) < reach[a:b, None]) & (new[a:b, None] | new[a:b])
+                np.fill_diagonal(nearer, False)
+                one, other = np.nonzero(nearer)
+                gap = x[one] - x[other]
+                found.append((ids[a + one], ids[a + other], np.einsum("ij,ij->i", gap, gap)))
+            yield _pairs(*(np.concatenate(c) for c in zip(*found)))
 
     back = Window.partitionBy("neighbour").orderBy("square", "node")
     reverse = graph.withColumn("turn", F.row_number().over(back)).where(F.col("turn") <= NEIGHBOURS)
-    around = graph.select(F.col("node").alias("centre"), F.col("neighbour").alias("node")).unionByName(reverse.select(F.col("neighbour").alias("centre"), "node")).distinct()
-    lists = around.join(nodes, "node").groupBy("centre").agg(F.collect_list(F.struct("node", "embedding")).alias("around"))
-    return lists.select("around").mapInArrow(join_local, PAIRS)
+    around = graph.select(F.col("node").alias("centre"), F.col("neighbour").alias("node"), "new").unionByName(reverse.select(F.col("neighbour").alias("centre"), "node", "new"))
+    around = around.repartition("centre").groupBy("centre", "node").agg(F.min("new").alias("new"))
+    lists = around.groupBy("centre").agg(F.collect_list(F.struct("node", "new")).alias("around")).where(F.exists("around", lambda n: n["new"]))
+    full = F.when(F.count("*") >= NEIGHBOURS, F.max("square")).otherwise(float("inf"))
+    known = nodes.join(graph.groupBy("node").agg(full.alias("reach")), "node")
+    met = lists.select("centre", F.inline("around")).join(known, "node")
+    return met.groupBy("centre").agg(F.collect_list(F.struct("node", "new", "reach", "embedding")).alias("around")).select("around").mapInArrow(join_local, PAIRS)
 
 
 def _keep_nearest(pairs: DataFrame) -> DataFrame:
     """The ``NEIGHBOURS`` nearest of each node's ``pairs``; a pair is ``new`` if no row says otherwise."""
     order = Window.partitionBy("node").orderBy("square", "neighbour")
-    best = pairs.groupBy("node", "neighbour").agg(F.min("square").alias("square"), F.min("new").alias("new"))
+    best = pairs.repartition("node").groupBy("node", "neighbour").agg(F.min("square").alias("square"), F.min("new").alias("new"))
     return best.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= NEIGHBOURS).drop("turn")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.neighbour_graph import build_graph, nearest_rows, search_graph
+from shelfwise.llm.neighbour_graph import _improve, build_graph, nearest_rows, search_graph
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -45,6 +45,13 @@ def test_a_walk_goes_on_until_it_has_opened_all_in_view(spark):
     assert {r.node: r.distance for r in search_graph(nodes, graph, starts).collect()} == {i: 11.0 - i for i in range(12)}
 
 
+def test_a_turn_compares_only_pairs_with_a_new_neighbour(spark):
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(4)], "node long, embedding array<float>")
+    links = lambda *new: spark.createDataFrame([(0, 1, 1.0, 1 in new), (0, 2, 4.0, 2 in new), (0, 3, 9.0, 3 in new)], "node long, neighbour long, square double, new boolean")
+    found = lambda *new: {(r.node, r.neighbour) for r in _improve(nodes, links(*new)).collect() if 0 not in r[:2]}
+    assert found() == set() and found(3) == {(1, 3), (3, 1), (2, 3), (3, 2)}
+
+
 def test_few_or_no_vectors(spark):
     rows = [(100 * i, [float(i), 1.0], 0) for i in range(4)]
     assert nearest_rows(spark.createDataFrame(rows, SCHEMA), every=100).count() == 12
