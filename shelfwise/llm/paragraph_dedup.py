@@ -8,8 +8,9 @@ places wherever it stands, and its inner paragraphs come out equal.
 Three one-value bands of the MinHash signature are tuned for recall: two
 paragraphs at the threshold of 0.8 share one with probability 0.992.  Most
 collisions are equal shingle sets, which need no further check; the others
-are checked by the exact Jaccard similarity of their sets.  Components of the
-links form clusters, and each cluster stays only in its smallest ``doc_id``.
+are checked by the exact Jaccard similarity of their sets: first against one
+paragraph of the band, then against those that this left in other clusters.
+Components of the links form clusters, and each cluster stays only in its smallest ``doc_id``.
 
 Paragraphs seldom end where a repeated passage ends.  So runs of ``RUN_WORDS``
 words are compared too: first those that begin at close, content-chosen
@@ -131,6 +132,32 @@ def _paragraph_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "paragraph long, shingles array<long>")
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingles share ``percent`` of their union."""
+    both = F.size(F.array_intersect("one", "two"))
+    return (
+        pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("one")), "a")
+        .join(sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("two")), "b")
+        .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
+        .select("a", "b")
+    )
+
+
+def _apart(found: DataFrame, clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): paragraphs that share a band's key but no cluster yet, and can reach ``percent``.
+
+    Two sets that do share one of their first shingles in any fixed order, so
+    only paragraphs with such a shingle in common meet.
+    """
+    placed = found.select("key", "paragraph").distinct().join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    first = F.slice(F.array_sort("shingles"), 1, F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1)
+    parts = placed.join(several, "key").join(sets, "paragraph").select("key", F.explode(first).alias("part"), "paragraph", "component", F.size("shingles").alias("n"))
+    one, two = (parts.select("key", "part", *[F.col(c).alias(f"{c}_{side}") for c in ("paragraph", "component", "n")]) for side in ("a", "b"))
+    met = one.join(two, ["key", "part"]).where(f"component_a < component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    return met.select(F.col("paragraph_a").alias("a"), F.col("paragraph_b").alias("b")).distinct()
+
+
 def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, paragraphs): fingerprints of each document's paragraphs that an earlier document holds too."""
     members = paragraph_keys(docs)
@@ -144,13 +171,12 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     carriers = stage(first.join(wanted, "paragraph", "left_semi").select("doc_id").distinct(), "carriers")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
     sets = stage(_paragraph_sets(texts).join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"]), "sets")
-    both = F.size(F.array_intersect("one", "two"))
-    similar = (
-        unequal.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("two")), "b")
-        .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
-    )
-    clusters = connected_components(similar.select("a", "b")).withColumnRenamed("node", "paragraph")
+    similar = stage(_alike(unequal, sets, percent), "similar")
+    clusters = connected_components(similar)
+    more = stage(_alike(_apart(found, clusters, sets, percent), sets, percent), "similar")
+    if not more.isEmpty():
+        clusters = connected_components(similar.unionByName(more))
+    clusters = clusters.withColumnRenamed("node", "paragraph")
 
     placed = found.select("doc_id", "paragraph").distinct().join(clusters, "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
     keeper = placed.groupBy("component").agg(F.min("doc_id").alias("keeper"))

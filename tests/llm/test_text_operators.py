@@ -234,3 +234,11 @@ def test_mix_meets_the_targets(spark, docs, empty):
 
 def test_features_of_no_texts():
     assert quality_ranking.text_features(pa.array(["", None, "a b"], pa.string())).shape[0] == 3
+
+
+def test_paragraphs_alike_only_to_their_neighbours_form_one_cluster(spark):
+    # Made up for the test: each text shares 29 of its 31 to 33 shingles with the next one, and too few with all others.
+    words = [f"b{i * 7919 % 1009}" for i in range(110)]
+    docs = [(i, " ".join(words[2 * i : 2 * i + 35])) for i in range(36)]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(1, 36))
