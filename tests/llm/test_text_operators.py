@@ -16,6 +16,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfwise.llm import near_duplicates as near
 from shelfwise.llm import outlier_rules, paragraph_dedup, piece_counts, piece_lattice, quality_ranking, repeated_bytes, source_mix, token_files
 
@@ -242,3 +243,11 @@ def test_paragraphs_alike_only_to_their_neighbours_form_one_cluster(spark):
     docs = [(i, " ".join(words[2 * i : 2 * i + 35])) for i in range(36)]
     found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string"))
     assert {r.doc_id for r in found.collect()} == set(range(1, 36))
+
+
+def test_the_passage_stage_cuts_paragraphs_linked_through_others(spark):
+    # Made up for the test, as above.
+    words = [f"c{i * 7919 % 1009}" for i in range(110)]
+    docs = [(i, " ".join(words[2 * i : 2 * i + 35]), 0) for i in range(36)]
+    kept = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(docs, "doc_id long, text string, n_chars int"), "")
+    assert {r.doc_id for r in kept.where("text <> ''").collect()} == {0}
