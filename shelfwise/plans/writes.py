@@ -75,22 +75,31 @@ def load_promotion_tables(
     return _row_counts(spark, database, list(p.as_dict()), "table_name")
 
 
+def _rate_lists(rates: DataFrame, code: str, year: str, rate: str) -> DataFrame:
+    """(code, list named like ``rate``): all rows of each code as (year, rate)."""
+    return rates.groupBy(code).agg(F.collect_list(F.struct(F.col(year).alias("year"), F.col(rate).alias("rate"))).alias(rate))
+
+
+def _of_its_year(sales: DataFrame, rate: str) -> DataFrame:
+    """``sales`` with the list ``rate`` replaced by its rates of the sale's year, one row for each; NULL if there is none."""
+    same = F.filter(rate, lambda r: r["year"] == F.col("fiscal_year"))
+    return sales.withColumn(rate, F.explode_outer(F.transform(same, lambda r: r["rate"])))
+
+
 def enrich_sales(t: SalesTables) -> DataFrame:
     """Every sales row with customer, product and year-matched rates attached.
 
-    Left joins keep every sale; a rate key with k rows repeats the sale k
-    times.  All joins are salted, because one account or product may hold a
-    large share of the rows.
+    Every sale is kept; a rate key with k rows repeats the sale k times.  What
+    belongs to an account or a product, yearly rates included, is brought
+    together first, so the sales are joined twice and not once per table.
     """
-    joined = t.sales
-    for dim, keys in (
-        (t.customer.select("customer_code", "customer", "channel", "market"), ["customer_code"]),
-        (t.product.select("product_code", "product", "division", "segment"), ["product_code"]),
-        (t.price.select("product_code", "fiscal_year", "gross_price"), ["product_code", "fiscal_year"]),
-        (t.cost.select("product_code", F.col("cost_year").alias("fiscal_year"), "manufacturing_cost"), ["product_code", "fiscal_year"]),
-        (t.discount.select("customer_code", "fiscal_year", "pre_invoice_discount_pct"), ["customer_code", "fiscal_year"]),
-    ):
-        joined = salted_join(joined, dim, keys, SALES_COLUMNS)
+    discounts = _rate_lists(t.discount, "customer_code", "fiscal_year", "pre_invoice_discount_pct")
+    accounts = t.customer.select("customer_code", "customer", "channel", "market").join(discounts, "customer_code", "full")
+    products = t.product.select("product_code", "product", "division", "segment")
+    for rates in (_rate_lists(t.price, "product_code", "fiscal_year", "gross_price"), _rate_lists(t.cost, "product_code", "cost_year", "manufacturing_cost")):
+        products = products.join(rates, "product_code", "full")
+    joined = _of_its_year(t.sales.join(accounts, "customer_code", "left"), "pre_invoice_discount_pct").join(products, "product_code", "left")
+    joined = _of_its_year(_of_its_year(joined, "gross_price"), "manufacturing_cost")
     return joined.select(
         *SALES_COLUMNS,
         "customer",
