@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.plans.writes import enrich_sales
-
+from shelfwise.plans.filled_rates import fill_rates
+from shelfwise.plans.writes import enrich_sales, tag_sales
+from shelfwise.session import tune
 from shelfwise.sources.tables import SalesTables
 
 
@@ -26,5 +28,21 @@ def sales_shuffles(df) -> list[str]:
     return [columns for columns in found if "sold_quantity" in columns]
 
 
+def test_a_task_reads_few_megabytes_of_a_large_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.range(4_000_000, numPartitions=1).select(F.xxhash64("id").alias("x")).write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "t"))
+    assert tune(session).read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() >= 4
+
+
 def test_enriched_sales_are_shuffled_once_for_accounts_and_once_for_products(plain_session, small_dir):
     assert len(sales_shuffles(enrich_sales(SalesTables.read(plain_session, small_dir)))) == 2
+
+
+def test_filled_sales_move_with_one_rate_and_not_with_lists_of_them(plain_session, small_dir):
+    moved = sales_shuffles(fill_rates(SalesTables.read(plain_session, small_dir)))
+    assert len(moved) == 2 and not any("prices" in columns or "costs" in columns for columns in moved)
+
+
+def test_tagged_sales_are_grouped_where_they_were_joined(plain_session, small_dir):
+    assert len(sales_shuffles(tag_sales(SalesTables.read(plain_session, small_dir)))) == 1
