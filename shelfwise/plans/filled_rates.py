@@ -37,8 +37,10 @@ def fill_rates(t: SalesTables) -> DataFrame:
     prices = yearly_rates(t.price, "product_code", "fiscal_year", "gross_price", "prices")
     costs = yearly_rates(t.cost, "product_code", "cost_year", "manufacturing_cost", "costs")
     discounts = yearly_rates(t.discount, "customer_code", "fiscal_year", "pre_invoice_discount_pct", "discounts")
-    rated = t.sales.join(prices.join(costs, "product_code", "full"), "product_code", "left").join(discounts, "customer_code", "left")
-    picked = rated.select(*SALES_COLUMNS, *[nearest_rate(name, "fiscal_year").alias(name) for name in ("prices", "costs", "discounts")])
+    # Each list is cut to the sale's rate before the next join moves the sales again.
+    discounted = t.sales.join(discounts, "customer_code", "left").select(*SALES_COLUMNS, nearest_rate("discounts", "fiscal_year").alias("discounts"))
+    rated = discounted.join(prices.join(costs, "product_code", "full"), "product_code", "left")
+    picked = rated.select(*SALES_COLUMNS, "discounts", *[nearest_rate(name, "fiscal_year").alias(name) for name in ("prices", "costs")])
     return picked.select(
         *SALES_COLUMNS,
         F.col("prices.rate").alias("gross_price"),
