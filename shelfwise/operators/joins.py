@@ -33,14 +33,16 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
     return anti.where((null_keys == 0) & (F.col(key).isNotNull() | (rows == 0)))
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int = 8) -> DataFrame:
+def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int = 8, keep_salt: bool = False) -> DataFrame:
     """``fact.join(dim, keys, "left")`` with each key's rows spread over ``salts`` tasks.
 
     Each fact row gets a salt from its ``spread_by`` columns, and each ``dim``
     row is repeated once per salt, so every pair meets exactly once.  A
     dominant key, or the rows without one, then never land in a single task.
-    Meant for a ``dim`` that is much smaller than ``fact``.
+    Meant for a ``dim`` that is much smaller than ``fact``.  With ``keep_salt``
+    the salt stays as column ``_salt``.
     """
     salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    joined = salted.join(repeated, [*keys, "_salt"], "left")
+    return joined if keep_salt else joined.drop("_salt")

@@ -196,7 +196,7 @@ def tag_sales(t: SalesTables, start: dt.date = SPAN_START, end: dt.date = SPAN_E
     sales, never collected.
     """
     known = t.product.select("product_code").where(F.col("product_code").isNotNull()).distinct()
-    flagged = salted_join(t.sales, known.withColumn("_known", F.lit(True)), ["product_code"], SALES_COLUMNS)
+    flagged = salted_join(t.sales, known.withColumn("_known", F.lit(True)), ["product_code"], SALES_COLUMNS, keep_salt=True)
     d, q = F.col("date"), F.col("sold_quantity")
     reason = (
         F.when(any_null(*SALES_COLUMNS), "null_field")
@@ -204,7 +204,8 @@ def tag_sales(t: SalesTables, start: dt.date = SPAN_START, end: dt.date = SPAN_E
         .when(q <= 0, "non_positive")
         .when(F.col("_known").isNull(), "unknown_product")
     )
-    return flagged.groupBy(*SALES_COLUMNS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("copies"))
+    # Equal rows have one salt, so with it the rows are grouped where the join has put them.
+    return flagged.groupBy(*SALES_COLUMNS, "_salt", reason.alias("reason")).agg(F.count(F.lit(1)).alias("copies")).drop("_salt")
 
 
 def split_clean_sales(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
