@@ -125,7 +125,7 @@ def _improve(nodes: DataFrame, graph: DataFrame) -> DataFrame:
     around = around.repartition("centre").groupBy("centre", "node").agg(F.min("new").alias("new"))
     lists = around.groupBy("centre").agg(F.collect_list(F.struct("node", "new")).alias("around")).where(F.exists("around", lambda n: n["new"]))
     full = F.when(F.count("*") >= NEIGHBOURS, F.max("square")).otherwise(float("inf"))
-    known = nodes.join(graph.groupBy("node").agg(full.alias("reach")), "node")
+    known = nodes.join(graph.groupBy("node").agg(full.alias("reach")), "node", "left").fillna(float("inf"), "reach")
     met = lists.select("centre", F.inline("around")).join(known, "node")
     return met.groupBy("centre").agg(F.collect_list(F.struct("node", "new", "reach", "embedding")).alias("around")).select("around").mapInArrow(join_local, PAIRS)
 
