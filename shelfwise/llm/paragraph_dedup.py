@@ -5,12 +5,12 @@ Texts are cut into paragraphs at places that the words themselves choose
 passage pasted into the middle of other text is therefore cut at the same
 places wherever it stands, and its inner paragraphs come out equal.
 
-Three one-value bands of the MinHash signature are tuned for recall: two
-paragraphs at the threshold of 0.8 share one with probability 0.992.  Most
-collisions are equal shingle sets, which need no further check; the others
-are checked by the exact Jaccard similarity of their sets: first against one
-paragraph of the band, then against those that this left in other clusters.
-Components of the links form clusters, and each cluster stays only in its smallest ``doc_id``.
+A paragraph's bands are the smallest MinHash values of its shingles, as many
+as it takes for any two paragraphs at the threshold to share one.  Equal
+paragraphs need no further check; the others are checked by the exact Jaccard
+similarity of their sets: first against one paragraph of the band, then
+against those that this left in other clusters.  Components of the links form
+clusters, and each cluster stays only in its smallest ``doc_id``.
 
 Paragraphs seldom end where a repeated passage ends.  So runs of ``RUN_WORDS``
 words are compared too: first those that begin at close, content-chosen
@@ -33,7 +33,6 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.staging import read_table, stage
 
 SHINGLE_WORDS = 5
-BANDS = 3
 # Any run of this many words holds a cut; the mean paragraph has about half as many words.
 CUT_WINDOW = 40
 # Shorter paragraphs are stock phrases rather than passages and are only removed inside a removed run.
@@ -48,8 +47,10 @@ def paragraph_bounds(hashes: np.ndarray, first_word: np.ndarray, window: int = C
     """First word of each paragraph (and the end), and each text's first paragraph (and the end)."""
     starts = [first_word[:-1][np.diff(first_word) > 0]]
     if len(hashes) >= window:
-        follow = np.concatenate([hashes, np.zeros(2, np.uint64)])
-        local = H.mix(follow[:-2] + H.mix(follow[1:-1] + H.mix(follow[2:])))
+        second, third = (np.append(hashes[k:], np.zeros(k, np.uint64)) for k in (1, 2))
+        ends = first_word[1:]
+        second[ends - 1] = third[ends - 1] = third[ends - 2] = 0  # words of the next text have no say
+        local = H.mix(hashes + H.mix(second + H.mix(third)))
         bits = np.uint64(int(len(local)).bit_length())
         lowest = (local >> bits << bits) | np.arange(len(local), dtype=np.uint64)
         at = np.uint64((1 << int(bits)) - 1)
@@ -105,20 +106,29 @@ class _Paragraphs:
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.first))
 
 
-def paragraph_keys(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, key): one row per band of each paragraph of ``LEAST_WORDS`` or more words."""
+def paragraph_bands(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, paragraph, n, bits, bands): one row per paragraph of ``LEAST_WORDS`` or more words.
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``n`` counts its distinct shingles, and ``bands`` holds the smallest of
+    their hashes: one more than ``percent`` allows to be missing from a similar
+    paragraph.  Each bit of ``bits`` is the parity of a 64th of the shingles.
+    """
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in H.text_slices(batch.column(1)):
                 p = _Paragraphs(texts)
                 long = np.flatnonzero(p.words >= LEAST_WORDS)
                 owner = batch.column(0).slice(first, len(texts)).take(pa.array(p.owner[long]))
-                for band in range(BANDS):
-                    lowest = np.minimum.reduceat(H.mix(p.values + np.uint64(977 * band + 1)), p.sets[:-1]) if len(p.words) else p.prints
-                    yield pa.RecordBatch.from_arrays([owner, pa.array(p.prints[long]), pa.array(lowest[long].view(np.int64))], names=["doc_id", "paragraph", "key"])
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (p.values & np.uint64(63)), p.sets[:-1]) if len(p.words) else p.values
+                n = np.diff(p.sets)[long]
+                ends = np.append(0, np.cumsum(n * (100 - percent) // 100 + 1))
+                at = np.arange(ends[-1]) + np.repeat(p.sets[long] - ends[:-1], np.diff(ends))
+                lowest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(p.values[at].view(np.int64)))
+                columns = [owner, pa.array(p.prints[long]), pa.array(n, pa.int32()), pa.array(bits[long].view(np.int64)), lowest]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "paragraph", "n", "bits", "bands"])
 
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "doc_id long, paragraph long, key long")
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(bands, "doc_id long, paragraph long, n int, bits long, bands array<long>")
 
 
 def _paragraph_sets(docs: DataFrame) -> DataFrame:
@@ -143,44 +153,54 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _apart(found: DataFrame, clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): paragraphs that share a band's key but no cluster yet, and can reach ``percent``.
+def _meeting(members: DataFrame, percent: int, how: str, condition: str) -> DataFrame:
+    """Join ``members`` (band, paragraph, n, bits, ...) that share a band and may reach ``percent``, as columns ending in _a and _b.
 
-    Two sets that do share one of their first shingles in any fixed order, so
-    only paragraphs with such a shingle in common meet.
+    Two sets differ in at least as many shingles as their ``bits`` differ in
+    places, so no pair that reaches ``percent`` is lost.
     """
-    placed = found.select("key", "paragraph").distinct().join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    first = F.slice(F.array_sort("shingles"), 1, F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1)
-    parts = placed.join(several, "key").join(sets, "paragraph").select("key", F.explode(first).alias("part"), "paragraph", "component", F.size("shingles").alias("n"))
-    one, two = (parts.select("key", "part", *[F.col(c).alias(f"{c}_{side}") for c in ("paragraph", "component", "n")]) for side in ("a", "b"))
-    met = one.join(two, ["key", "part"]).where(f"component_a < component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    return met.select(F.col("paragraph_a").alias("a"), F.col("paragraph_b").alias("b")).distinct()
+    one, two = (members.select(*[F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in ("a", "b"))
+    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND {100 + percent} * bit_count(bits_a ^ bits_b) <= {100 - percent} * (n_a + n_b)"
+    return one.join(two, F.expr(f"band_a = band_b AND {condition} AND {fits}"), how)
 
 
-def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(doc_id, paragraphs): fingerprints of each document's paragraphs that an earlier document holds too."""
-    members = paragraph_keys(docs)
-    shared = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    found = stage(members.join(shared, "key").distinct(), "paragraphs")
-
-    hubs = found.groupBy("key").agg(F.min("paragraph").alias("a"), F.max("paragraph").alias("other")).where("a < other").select("key", "a")
-    unequal = stage(found.join(hubs, "key").where("a <> paragraph").select("a", F.col("paragraph").alias("b")).distinct(), "pairs")
-    wanted = unequal.select(F.explode(F.array("a", "b")).alias("paragraph")).distinct()
-    first = found.groupBy("paragraph").agg(F.min("doc_id").alias("doc_id"))
-    carriers = stage(first.join(wanted, "paragraph", "left_semi").select("doc_id").distinct(), "carriers")
+def _similar_paragraphs(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(paragraph, component) of all unequal paragraphs of ``rows`` (see ``paragraph_bands``) that are linked."""
+    members = rows.select(F.explode("bands").alias("band"), "paragraph", "n", "bits")
+    shared = stage(members.groupBy("band").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low < high").select("band"), "shared")
+    found = stage(members.join(shared, "band").distinct(), "bands")
+    near = _meeting(found, percent, "left_semi", "paragraph_a <> paragraph_b")
+    near = stage(near.select(*[F.col(f"{c}_a").alias(c) for c in found.columns]), "near")
+
+    wanted = stage(near.select("paragraph").distinct(), "wanted")
+    carriers = stage(rows.join(wanted, "paragraph").groupBy("paragraph").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "carriers")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
     sets = stage(_paragraph_sets(texts).join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"]), "sets")
-    similar = stage(_alike(unequal, sets, percent), "similar")
+
+    # Each band's hub is drawn anew, so that one odd paragraph is not the hub of all.
+    hubs = near.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "paragraph"), "paragraph")).alias("hub")).select("band", F.col("hub.paragraph").alias("a"))
+    spokes = near.join(hubs, "band").where("a <> paragraph").select(F.least("a", "paragraph").alias("a"), F.greatest("a", "paragraph").alias("b")).distinct()
+    similar = stage(_alike(spokes, sets, percent), "similar")
     clusters = connected_components(similar)
-    more = stage(_alike(_apart(found, clusters, sets, percent), sets, percent), "similar")
+
+    placed = near.join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
+    apart = _meeting(placed, percent, "inner", "component_a < component_b").select(F.col("paragraph_a").alias("a"), F.col("paragraph_b").alias("b")).distinct()
+    more = stage(_alike(apart, sets, percent), "similar")
     if not more.isEmpty():
         clusters = connected_components(similar.unionByName(more))
-    clusters = clusters.withColumnRenamed("node", "paragraph")
+    return clusters.select(F.col("node").alias("paragraph"), "component").unionByName(clusters.select(F.col("component").alias("paragraph"), "component").distinct())
+
 
-    placed = found.select("doc_id", "paragraph").distinct().join(clusters, "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
-    keeper = placed.groupBy("component").agg(F.min("doc_id").alias("keeper"))
-    return placed.join(keeper, "component").where("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("paragraph").alias("paragraphs"))
+def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(doc_id, paragraphs): fingerprints of each document's paragraphs that an earlier document holds too."""
+    rows = stage(paragraph_bands(docs, percent), "paragraphs")
+    clusters = _similar_paragraphs(rows, docs, percent)
+    reach = rows.groupBy("paragraph").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).join(clusters, "paragraph", "left")
+    reach = stage(reach.where("low < high OR component IS NOT NULL").withColumn("component", F.coalesce("component", "paragraph")), "reach")
+    keeper = reach.groupBy("component").agg(F.min("low").alias("keeper"))
+    # Written first, so that the rows of a very common paragraph can be split in the join.
+    later = stage(reach.join(keeper, "component").where("high > keeper").select("paragraph", "keeper"), "later")
+    return rows.select("doc_id", "paragraph").join(later, "paragraph").where("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("paragraph").alias("paragraphs"))
 
 
 def _run_starts(docs: DataFrame) -> DataFrame:

@@ -251,3 +251,16 @@ def test_the_passage_stage_cuts_paragraphs_linked_through_others(spark):
     docs = [(i, " ".join(words[2 * i : 2 * i + 35]), 0) for i in range(36)]
     kept = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(docs, "doc_id long, text string, n_chars int"), "")
     assert {r.doc_id for r in kept.where("text <> ''").collect()} == {0}
+
+
+def test_no_pair_of_similar_paragraphs_is_left_out(spark):
+    # Made up for the test: texts 2i and 2i + 1 share 25 of their 31 shingles.
+    docs = [(2 * i + k, " ".join(f"d{i}x{j}" for j in range(3 * k, 3 * k + 32))) for i in range(1000) for k in (0, 1)]
+    found = paragraph_dedup.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(1, 2000, 2))
+
+
+def test_paragraphs_do_not_depend_on_the_next_text():
+    texts = [" ".join(f"f{i}x{j}" for j in range(45)) for i in range(100)]
+    together = paragraph_dedup._Paragraphs(pa.array(texts)).prints.tolist()
+    assert together == [x for text in texts for x in paragraph_dedup._Paragraphs(pa.array([text])).prints.tolist()]
