@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from shelfwise.llm.staging import read_table, stage
 
 NEIGHBOURS = 20
 DIRECTIONS = 4
+# Nodes of a slab, which one task splits and compares.
+SLAB = 8192
 # Times that each slab of nodes is split anew, and the most nodes left together.
 SPLITS = 6
 CHUNK = 256
@@ -83,19 +86,24 @@ def _pairs(node: np.ndarray, neighbour: np.ndarray, square: np.ndarray) -> pa.Re
 PAIRS = "node long, neighbour long, square double"
 
 
-def _first_pairs(nodes: DataFrame, direction: int) -> DataFrame:
-    """Near pairs within slabs of nodes along one random direction."""
+def _first_pairs(nodes: DataFrame, slabs: int, direction: int) -> DataFrame:
+    """Near pairs within ``slabs`` equal slabs of nodes along one random direction."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch) > 1:
-                ids = batch.column(0).to_numpy()
-                near, far = _nearest_together(_matrix(batch.column(1), len(batch)), np.random.default_rng(direction))
-                yield _pairs(np.repeat(ids, near.shape[1]), ids[near].ravel(), far.ravel())
+            for i in range(len(batch)):
+                ids, vectors = batch.column(0).slice(i, 1).flatten().flatten()
+                if len(ids) > 1:
+                    near, far = _nearest_together(_matrix(vectors, len(ids)), np.random.default_rng(direction))
+                    yield _pairs(np.repeat(ids.to_numpy(), near.shape[1]), ids.to_numpy()[near].ravel(), far.ravel())
 
     sign = lambda x, i: F.when(F.xxhash64(i, F.lit(direction)) % 2 == 0, x.cast("double")).otherwise(-x.cast("double"))
     along = F.aggregate(F.transform("embedding", sign), F.lit(0.0), lambda s, x: s + x)
-    return nodes.withColumn("along", along).repartitionByRange("along").sortWithinPartitions("along").select("node", "embedding").mapInArrow(compare, PAIRS)
+    placed = nodes.withColumn("along", along).withColumn("slab", F.lit(0.0))
+    if slabs > 1:
+        cut = QuantileDiscretizer(numBuckets=slabs, inputCol="along", outputCol="slab", relativeError=0.1 / slabs)
+        placed = cut.fit(placed.drop("slab")).transform(placed.drop("slab"))
+    return placed.groupBy("slab").agg(F.array_sort(F.collect_list(F.struct("node", "embedding"))).alias("members")).select("members").mapInArrow(compare, PAIRS)
 
 
 def _improve(nodes: DataFrame, graph: DataFrame) -> DataFrame:
@@ -112,8 +120,11 @@ def _improve(nodes: DataFrame, graph: DataFrame) -> DataFrame:
             ids, new, reach = (c.to_numpy(zero_copy_only=False) for c in (ids, new, reach))
             for a, b in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0]):
                 x = _matrix(vectors.slice(a, b - a), b - a)
-                nearer = (_squares(x, x) < reach[a:b, None]) & (new[a:b, None] | new[a:b])
+                squares = _squares(x, x)
+                nearer = (squares < reach[a:b, None]) & (new[a:b, None] | new[a:b])
                 np.fill_diagonal(nearer, False)
+                if b - a > NEIGHBOURS + 1:  # no node can keep more than its nearest of these
+                    nearer &= squares <= np.partition(squares, NEIGHBOURS, axis=1)[:, NEIGHBOURS, None]
                 one, other = np.nonzero(nearer)
                 gap = x[one] - x[other]
                 found.append((ids[a + one], ids[a + other], np.einsum("ij,ij->i", gap, gap)))
@@ -143,9 +154,10 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     Distances are taken between the vectors as they are, in double precision,
     so a vector of any length leaves the links among the others unchanged.
     """
-    first = _first_pairs(nodes, 0)
+    slabs = -(-nodes.count() // SLAB)
+    first = _first_pairs(nodes, slabs, 0)
     for direction in range(1, DIRECTIONS):
-        first = first.unionByName(_first_pairs(nodes, direction))
+        first = first.unionByName(_first_pairs(nodes, slabs, direction))
     graph = stage(_keep_nearest(first.withColumn("new", F.lit(True))), "neighbours")
     while True:
         known, found = graph.withColumn("new", F.lit(False)), _improve(nodes, graph).withColumn("new", F.lit(True))

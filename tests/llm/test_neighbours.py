@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.neighbour_graph import _improve, build_graph, nearest_rows, search_graph
+from shelfwise.llm.neighbour_graph import _first_pairs, _improve, build_graph, nearest_rows, search_graph
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -52,6 +52,14 @@ def test_a_turn_compares_only_pairs_with_a_new_neighbour(spark):
     assert found() == set() and found(3) == {(1, 3), (3, 1), (2, 3), (3, 2)}
 
 
+def test_first_neighbours_do_not_depend_on_the_number_of_shuffle_parts(spark):
+    x = np.random.default_rng(5).normal(size=(600, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, embedding array<float>").repartition(40)
+    found = {r[:2] for r in _first_pairs(nodes, 1, 0).collect()}
+    assert len(found) == 600 * 20 and found == {r[:2] for r in _first_pairs(nodes.coalesce(1), 1, 0).collect()}
+    assert {r.node for r in _first_pairs(nodes, 3, 0).collect()} == set(range(600))
+
+
 def test_few_or_no_vectors(spark):
     rows = [(100 * i, [float(i), 1.0], 0) for i in range(4)]
     assert nearest_rows(spark.createDataFrame(rows, SCHEMA), every=100).count() == 12
