@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text hashed at a time; a longer text is hashed alone and whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 LONG_WORD = 256
 
 _rng = np.random.default_rng(20240229)

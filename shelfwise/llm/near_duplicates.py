@@ -35,6 +35,8 @@ SIGNATURE_SIZE = 256
 BLOCK_ROWS = 1024
 # Signature pairs compared at a time within a task.
 PAIRS_AT_ONCE = 1 << 16
+# Members of cells whose signatures are unpacked at a time within a task.
+MEMBERS_AT_ONCE = 1 << 12
 
 
 def profile_texts(docs: DataFrame, width: int) -> DataFrame:
@@ -56,11 +58,29 @@ def profile_texts(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-@lru_cache(maxsize=512)
-def _pairs_within(n: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=64)
+def _few_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
 
+def _pairs_within(n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of ``n`` rows, about ``PAIRS_AT_ONCE`` at a time."""
+    if n <= 64:
+        yield _few_pairs(n)
+        return
+    step = max(1, PAIRS_AT_ONCE // n)
+    for first in range(0, n - 1, step):
+        i, j = np.triu_indices(min(step, n - first), 1, n - first)
+        yield i + first, j + first
+
+
+def _cell_runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first, count) of runs of cells with about ``MEMBERS_AT_ONCE`` members."""
+    run = (np.cumsum(sizes) - sizes) // MEMBERS_AT_ONCE
+    edges = np.flatnonzero(np.diff(run, prepend=-1, append=-1)).tolist()
+    yield from ((a, b - a) for a, b in zip(edges[:-1], edges[1:]))
+
+
 def _signature_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One byte of each of the ``SIGNATURE_SIZE`` SuperMinHash places of every set."""
     places = H.mix(H.superminhash(values, bounds, SIGNATURE_SIZE)).astype(np.uint8)
@@ -94,8 +114,8 @@ def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                yield from compare_cells(batch.slice(first, 256))
+            for first, count in _cell_runs(np.diff(batch.column(2).offsets.to_numpy())):
+                yield from compare_cells(batch.slice(first, count))
 
     def compare_cells(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         band, crossing = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
@@ -126,16 +146,16 @@ def candidate_pairs(classes: DataFrame, percent: int, rows: int, hubs_only: bool
 
         count = 0
         for cell in range(len(sizes)):
-            i, j = _pairs_within(int(sizes[cell]))
-            i, j = i + starts[cell], j + starts[cell]
-            fits = (component[i] != component[j]) & (np.minimum(n[i], n[j]) * 100 >= percent * np.maximum(n[i], n[j]))
-            if crossing[cell]:
-                fits &= block[i] != block[j]
-            waiting.append((i[fits], j[fits], np.full(int(fits.sum()), cell)))
-            count += int(fits.sum())
-            if count >= PAIRS_AT_ONCE:
-                test()
-                count = 0
+            for i, j in _pairs_within(int(sizes[cell])):
+                i, j = i + starts[cell], j + starts[cell]
+                fits = (component[i] != component[j]) & (np.minimum(n[i], n[j]) * 100 >= percent * np.maximum(n[i], n[j]))
+                if crossing[cell]:
+                    fits &= block[i] != block[j]
+                waiting.append((i[fits], j[fits], np.full(int(fits.sum()), cell)))
+                count += int(fits.sum())
+                if count >= PAIRS_AT_ONCE:
+                    test()
+                    count = 0
         test()
         if not found:
             return

@@ -264,3 +264,10 @@ def test_paragraphs_do_not_depend_on_the_next_text():
     texts = [" ".join(f"f{i}x{j}" for j in range(45)) for i in range(100)]
     together = paragraph_dedup._Paragraphs(pa.array(texts)).prints.tolist()
     assert together == [x for text in texts for x in paragraph_dedup._Paragraphs(pa.array([text])).prints.tolist()]
+
+
+def test_pairs_of_a_large_cell_come_in_small_runs():
+    runs = list(near._pairs_within(2048))
+    assert max(len(i) for i, _ in runs) <= near.PAIRS_AT_ONCE
+    assert all((np.concatenate(c) == whole).all() for c, whole in zip(zip(*runs), np.triu_indices(2048, 1)))
+    assert list(near._cell_runs(np.array([3000, 2000, 1, 9000, 2]))) == [(0, 2), (2, 2), (4, 1)]
