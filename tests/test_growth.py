@@ -35,6 +35,14 @@ def test_a_task_reads_few_megabytes_of_a_large_file(spark, tmp_path):
     assert tune(session).read.parquet(str(tmp_path / "t")).rdd.getNumPartitions() >= 4
 
 
+def test_grouped_rows_are_spread_over_more_tasks_when_they_grow(spark):
+    session = spark.newSession()
+    for key, value in {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}.items():
+        session.conf.set(key, value)
+    parts = [tune(session).range(n).groupBy(F.xxhash64("id")).count().rdd.getNumPartitions() for n in (50_000, 400_000)]
+    assert parts[1] >= 4 * parts[0] > 0
+
+
 def test_enriched_sales_are_shuffled_once_for_accounts_and_once_for_products(plain_session, small_dir):
     assert len(sales_shuffles(enrich_sales(SalesTables.read(plain_session, small_dir)))) == 2
 
