@@ -21,20 +21,17 @@ def revenue_drivers(t: SalesTables, before: int = 2020, after: int = 2021) -> Da
     or, negative, ``dropped_products``.
     """
     sold = t.sales.where(F.col("fiscal_year").isin(before, after) & F.col("sold_quantity").isNotNull())
-    units = sum_quantities(sold, ["product_code", "customer_code", "fiscal_year"])
+    placed = sold.join(t.customer.select("customer_code", "market"), "customer_code")
+    units = sum_quantities(placed, ["market", "product_code", "fiscal_year"])
     priced = join_rate_totals(units, t.price, {"product_code": "product_code", "fiscal_year": "fiscal_year"}, "gross_price", "price").where("price_valued > 0")
     money = "decimal(38,4)"
     in_year = lambda year, amount: F.coalesce(F.sum(F.when(F.col("fiscal_year") == year, amount)), F.lit(0))
     pieces, revenue = F.col("qty") * F.col("price_valued"), F.col("qty") * F.col("price_sum")
-    products = (
-        priced.join(t.customer.select("customer_code", "market"), "customer_code")
-        .groupBy("market", "product_code")
-        .agg(
-            in_year(before, pieces).alias("u0"),
-            in_year(after, pieces).alias("u1"),
-            in_year(before, revenue).cast(money).alias("r0"),
-            in_year(after, revenue).cast(money).alias("r1"),
-        )
+    products = priced.groupBy("market", "product_code").agg(
+        in_year(before, pieces).alias("u0"),
+        in_year(after, pieces).alias("u1"),
+        in_year(before, revenue).cast(money).alias("r0"),
+        in_year(after, revenue).cast(money).alias("r1"),
     )
     change = (F.col("r1") - F.col("r0")).cast("double")
     new, dropped = F.col("u0") <= 0, (F.col("u0") > 0) & (F.col("u1") <= 0)

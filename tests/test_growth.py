@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans.filled_rates import fill_rates
+from shelfwise.plans.revenue_drivers import revenue_drivers
 from shelfwise.plans.writes import enrich_sales, tag_sales
 from shelfwise.session import tune
 from shelfwise.sources.tables import SalesTables
@@ -43,6 +44,10 @@ def test_grouped_rows_are_spread_over_more_tasks_when_they_grow(spark):
     assert parts[1] >= 4 * parts[0] > 0
 
 
+def test_changes_of_revenue_shuffle_single_sales_once(plain_session, small_dir):
+    assert len(sales_shuffles(revenue_drivers(SalesTables.read(plain_session, small_dir)))) == 1
+
+
 def test_enriched_sales_are_shuffled_once_for_accounts_and_once_for_products(plain_session, small_dir):
     assert len(sales_shuffles(enrich_sales(SalesTables.read(plain_session, small_dir)))) == 2
 
