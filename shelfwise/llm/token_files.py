@@ -31,6 +31,8 @@ from shelfwise.session import new_run_dir
 END_ID = 2
 # White space before a space is one piece for the tokenizer, so such texts are not cut at spaces.
 SPACE_RUN = r"[\s\x{b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}] "
+# New words that are handed to the tokenizer as one text, since each call and each text costs time.
+JOINED_WORDS = 50
 
 
 class ByteLevelEncoder:
@@ -39,11 +41,33 @@ class ByteLevelEncoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._words = WordCache(lambda words, first: self._ids([w if f else f" {w}" for w, f in zip(words, first)]))
+        # A space is the byte-level letter "\u0120"; only the first piece of a word holds one.
+        self._openers = frozenset(i for piece, i in self._tokenizer.get_vocab().items() if piece.startswith("\u0120"))
+        self._words = WordCache(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str], first: list[bool]) -> list[list[int]]:
+        """Ids of each word, with the space before it unless it is a text's ``first``."""
+        found: list[list[int]] = [[]] * len(words)
+        # The tokenizer joins white space, so words that are empty or end in it are encoded apart.
+        inner = [k for k, (word, f) in enumerate(zip(words, first)) if not f and word and word[-1].isprintable()]
+        apart = np.ones(len(words), bool)
+        apart[inner] = False
+        groups = [inner[k : k + JOINED_WORDS] for k in range(0, len(inner), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([" " + " ".join([words[k] for k in group]) for group in groups])):
+            cuts = [at for at, i in enumerate(ids) if i in self._openers]
+            if len(cuts) == len(group) and cuts[0] == 0:
+                for k, a, b in zip(group, cuts, [*cuts[1:], len(ids)]):
+                    found[k] = ids[a:b]
+            else:
+                apart[group] = True
+        rest = np.flatnonzero(apart).tolist()
+        for k, ids in zip(rest, self._ids([words[k] if first[k] else f" {words[k]}" for k in rest])):
+            found[k] = ids
+        return found
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids of each text), each text closed by ``END_ID``; NULL counts as empty."""
         texts = pc.fill_null(texts, "")

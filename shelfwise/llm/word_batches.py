@@ -9,6 +9,7 @@ batch to batch, so only new words are ever decoded or tokenized.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -81,7 +82,7 @@ class WordCache:
             slots.update(zip(distinct[new].tolist(), range(len(slots), len(slots) + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self._lengths = np.concatenate([self._lengths, lengths])
-            self._flat = [np.concatenate([*self._flat, np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))])]
+            self._flat = [np.concatenate([*self._flat, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))])]
         slot = np.fromiter(map(slots.__getitem__, keys), np.int64, len(keys))[codes]
         starts = np.cumsum(self._lengths) - self._lengths
         return self._flat[0], starts[slot], self._lengths[slot]

@@ -133,6 +133,20 @@ def test_very_long_words_of_two_letters_keep_their_own_ids():
     assert ids.tolist() == want[0] + want[1] and lengths.tolist() == [*map(len, want)]
 
 
+def test_new_words_are_tokenized_many_at_a_time(monkeypatch):
+    rng = random.Random(5)
+    ends = ["", "'s", "\u0120", "<|endoftext|>", "\u00e9\u4e2d", "7", "--"]
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) + rng.choice(ends) for _ in range(300)) + tail for tail in ("", " ", "\n", "\n\n", "\u200b", " a\tb\u3000")]
+    definition, calls = Path(TOKENIZER).read_text(encoding="utf-8"), []
+    encoder = token_files.ByteLevelEncoder(definition)
+    plain = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda given: calls.extend(given) or plain(given))
+    ids, lengths = encoder(pa.array(texts))
+    want = [[*e.ids, token_files.END_ID] for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == [i for one in want for i in one] and lengths.tolist() == [*map(len, want)]
+    assert len(calls) < 100
+
+
 def test_outlier_statistics_match_plain_counts(docs, empty):
     found = _by_id(outlier_rules.flag_outliers(docs))
     for i, text in enumerate(_texts()):
