@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,9 @@ LEAST_WORDS = 8
 # A passage of RUN_WORDS + RUN_STEP or more words always holds a compared run.
 RUN_WORDS = 20
 RUN_STEP = 16
+# A band's paragraphs are compared with this many of them, this often, before those still apart are compared in pairs.
+HUBS = 16
+HUB_TURNS = 2
 
 
 def paragraph_bounds(hashes: np.ndarray, first_word: np.ndarray, window: int = CUT_WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -153,23 +156,39 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _meeting(members: DataFrame, percent: int, how: str, condition: str) -> DataFrame:
-    """Join ``members`` (band, paragraph, n, bits, ...) that share a band and may reach ``percent``, as columns ending in _a and _b.
+def _meeting(members: DataFrame, others: DataFrame, percent: int, how: str, condition: str) -> DataFrame:
+    """Join ``members`` and ``others`` (band, left, paragraph, n, bits, ...) that share a band and may reach ``percent``, as columns ending in _a and _b.
 
-    Two sets differ in at least as many shingles as their ``bits`` differ in
-    places, so no pair that reaches ``percent`` is lost.
+    From the first shingle that two sets share, they have no more in common
+    than either has ``left``; and they differ in at least as many shingles as
+    their ``bits`` differ in places.  So no pair that reaches ``percent`` is lost.
     """
-    one, two = (members.select(*[F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in ("a", "b"))
-    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND {100 + percent} * bit_count(bits_a ^ bits_b) <= {100 - percent} * (n_a + n_b)"
+    one, two = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]) for rows, side in ((members, "a"), (others, "b")))
+    fits = f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b) AND {100 + percent} * bit_count(bits_a ^ bits_b) <= {100 - percent} * (n_a + n_b)"
     return one.join(two, F.expr(f"band_a = band_b AND {condition} AND {fits}"), how)
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(band, left, paragraph): as many of each set's rarest shingles as it takes for similar sets to share one.
+
+    ``left`` counts the set's shingles from this one on, rarest first.
+
+    Variants of one text have most shingles in common, so that by those all
+    would meet; by the rare ones only variants with the same changes do.
+    """
+    each = sets.select("paragraph", F.explode("shingles").alias("band"))
+    ranked = each.join(each.groupBy("band").agg(F.count("*").alias("held")), "band").groupBy("paragraph").agg(F.sort_array(F.collect_list(F.struct("held", "band"))).alias("all"))
+    least = F.expr(f"slice(all, 1, size(all) * {100 - percent} div 100 + 1)")
+    placed = ranked.select("paragraph", F.size("all").alias("n"), F.posexplode(least).alias("at", "rare"))
+    return placed.where("rare.held > 1").select("rare.band", (F.col("n") - F.col("at")).alias("left"), "paragraph")
+
+
 def _similar_paragraphs(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """(paragraph, component) of all unequal paragraphs of ``rows`` (see ``paragraph_bands``) that are linked."""
-    members = rows.select(F.explode("bands").alias("band"), "paragraph", "n", "bits")
+    members = rows.select(F.posexplode("bands").alias("at", "band"), "paragraph", "n", "bits").select("band", (F.col("n") - F.col("at")).alias("left"), "paragraph", "n", "bits")
     shared = stage(members.groupBy("band").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low < high").select("band"), "shared")
     found = stage(members.join(shared, "band").distinct(), "bands")
-    near = _meeting(found, percent, "left_semi", "paragraph_a <> paragraph_b")
+    near = _meeting(found, found, percent, "left_semi", "paragraph_a <> paragraph_b")
     near = stage(near.select(*[F.col(f"{c}_a").alias(c) for c in found.columns]), "near")
 
     wanted = stage(near.select("paragraph").distinct(), "wanted")
@@ -177,17 +196,24 @@ def _similar_paragraphs(rows: DataFrame, docs: DataFrame, percent: int) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(carriers, "doc_id", "left_semi")
     sets = stage(_paragraph_sets(texts).join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"]), "sets")
 
-    # Each band's hub is drawn anew, so that one odd paragraph is not the hub of all.
-    hubs = near.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "paragraph"), "paragraph")).alias("hub")).select("band", F.col("hub.paragraph").alias("a"))
-    spokes = near.join(hubs, "band").where("a <> paragraph").select(F.least("a", "paragraph").alias("a"), F.greatest("a", "paragraph").alias("b")).distinct()
-    similar = stage(_alike(spokes, sets, percent), "similar")
-    clusters = connected_components(similar)
-
-    placed = near.join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
-    apart = _meeting(placed, percent, "inner", "component_a < component_b").select(F.col("paragraph_a").alias("a"), F.col("paragraph_b").alias("b")).distinct()
-    more = stage(_alike(apart, sets, percent), "similar")
-    if not more.isEmpty():
-        clusters = connected_components(similar.unionByName(more))
+    near = stage(_rarest(sets, percent).join(near.select("paragraph", "n", "bits").distinct(), "paragraph"), "rare")
+    similar = clusters = None
+    for turn in range(HUB_TURNS + 1):
+        placed = near.withColumn("component", F.col("paragraph"))
+        if clusters is not None:
+            placed = near.join(clusters.withColumnRenamed("node", "paragraph"), "paragraph", "left").withColumn("component", F.coalesce("component", "paragraph"))
+        if turn < HUB_TURNS:
+            # Hubs come from different clusters and are drawn anew, so that one odd paragraph is not the hub of all.
+            drawn = placed.groupBy("band", "component").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "band", "paragraph").alias("draw"), "left", "paragraph", "n", "bits")).alias("hub"))
+            first = drawn.withColumn("place", F.row_number().over(Window.partitionBy("band").orderBy("hub.draw", "component"))).where(f"place <= {HUBS}")
+            pairs = _meeting(placed, first.select("band", "component", "hub.left", "hub.paragraph", "hub.n", "hub.bits"), percent, "inner", "component_a <> component_b")
+        else:
+            pairs = _meeting(placed, placed, percent, "inner", "component_a < component_b")
+        pairs = pairs.select(F.least("paragraph_a", "paragraph_b").alias("a"), F.greatest("paragraph_a", "paragraph_b").alias("b")).distinct()
+        more = stage(_alike(pairs, sets, percent), "similar")
+        if clusters is None or not more.isEmpty():
+            similar = more if similar is None else similar.unionByName(more)
+            clusters = connected_components(similar)
     return clusters.select(F.col("node").alias("paragraph"), "component").unionByName(clusters.select(F.col("component").alias("paragraph"), "component").distinct())
 
 

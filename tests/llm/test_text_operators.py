@@ -285,3 +285,19 @@ def test_pairs_of_a_large_cell_come_in_small_runs():
     assert max(len(i) for i, _ in runs) <= near.PAIRS_AT_ONCE
     assert all((np.concatenate(c) == whole).all() for c, whole in zip(zip(*runs), np.triu_indices(2048, 1)))
     assert list(near._cell_runs(np.array([3000, 2000, 1, 9000, 2]))) == [(0, 2), (2, 2), (4, 1)]
+
+
+def test_variants_of_one_paragraph_are_not_all_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts: one sentence with one word of its own in each copy, too few equal shingles to be similar.
+    sentence = [f"w{k}" for k in range(34)]
+    texts = [(i, " ".join([*sentence[: 8 + i % 18], f"own{i}", *sentence[9 + i % 18 :]])) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    compared, alike = [], paragraph_dedup._alike
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return alike(pairs, sets, percent)
+
+    monkeypatch.setattr(paragraph_dedup, "_alike", counted)
+    paragraph_dedup.repeated_paragraphs(docs).collect()
+    assert sum(compared) <= 5 * len(texts)
