@@ -17,6 +17,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,12 +202,20 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     names, texts = encoded.columns, model.texts
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in texts]
+        parts = pa.array([bytes([p]) if isinstance(p, int) else p.replace(SPACE, " ").encode() for p in texts], pa.large_binary())
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.slice(first, TEXTS_AT_ONCE)
-                found = [b"".join(map(parts.__getitem__, ids or [])).decode("utf-8", "replace")[1:] for ids in rows.column(names.index("ids")).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.string())], names=[*names, "decoded"])
+                ids = rows.column(names.index("ids"))
+                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                pieces = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts, dtype=np.int64))), parts.take(ids.flatten()))
+                joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+                try:
+                    found = joined.cast(pa.large_string())
+                except pa.ArrowInvalid:  # ids that end within a character
+                    found = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.large_string())
+                found = pc.utf8_slice_codeunits(found, 1).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, found], names=[*names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 

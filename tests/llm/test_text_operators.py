@@ -301,3 +301,13 @@ def test_variants_of_one_paragraph_are_not_all_compared_in_pairs(spark, monkeypa
     monkeypatch.setattr(paragraph_dedup, "_alike", counted)
     paragraph_dedup.repeated_paragraphs(docs).collect()
     assert sum(compared) <= 5 * len(texts)
+
+
+def test_pieces_decode_as_the_library_does_for_missing_and_broken_ids(spark):
+    model = piece_lattice.piece_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    whole, rare = library.encode("two  words"), library.encode("a 𓀀")
+    # Made up for the test: the last ids end within a character.
+    rows = [(1, whole), (2, None), (3, []), (4, rare), (5, rare[:-1])]
+    found = {r.doc_id: r.decoded for r in piece_lattice.decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1), model).collect()}
+    assert found == {1: "two  words", 2: "", 3: "", 4: "a 𓀀", 5: "a �"}
